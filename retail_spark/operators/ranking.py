@@ -26,22 +26,26 @@ def _bucket(value: Column, bounds: list[float]) -> Column:
 
 
 def competition_rank(df: DataFrame, value: str, out: str, group: str | None = None,
-                     buckets: int | None = None) -> DataFrame:
-    """Add ``out`` = 1 + the number of rows (within ``group`` when given) whose ``value`` is strictly larger.
+                     then: tuple[str, ...] = (), buckets: int | None = None) -> DataFrame:
+    """Add ``out`` = 1 + the number of rows (within ``group`` when given) ordered strictly before each row.
 
+    Rows are ordered by ``value`` descending (NULLs last), then by the ``then``
+    columns ascending. With ``then`` naming a unique key the rank is a row number.
     NULL values rank after all others; a NULL group is one group of its own.
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     gcols = [group] if group else []
 
-    counts = df.groupBy(*gcols, value).agg(F.count(F.lit(1)).alias("_n"))
+    tcols = list(then)
+    counts = df.groupBy(*gcols, value, *tcols).agg(F.count(F.lit(1)).alias("_n"))
     probs = [i / n for i in range(1, n)]
     bounds = sorted(set(counts.filter(F.col(value).isNotNull()).approxQuantile(value, probs, 0.001))) if n > 1 else []
     counts = counts.withColumn("_b", _bucket(F.col(value), bounds))
 
     # Rows of the same group in higher buckets (larger values) come first.
-    local_w = (Window.partitionBy(*gcols, "_b").orderBy(F.col(value).desc_nulls_last())
+    local_w = (Window.partitionBy(*gcols, "_b").orderBy(F.col(value).desc_nulls_last(),
+                                                          *[F.col(c).asc_nulls_last() for c in tcols])
                .rowsBetween(Window.unboundedPreceding, -1))
     local = counts.withColumn("_before", F.coalesce(F.sum("_n").over(local_w), F.lit(0)))
     totals = counts.groupBy(*gcols, "_b").agg(F.sum("_n").alias("_tot"))
@@ -49,9 +53,9 @@ def competition_rank(df: DataFrame, value: str, out: str, group: str | None = No
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_tot").over(off_w), F.lit(0))).drop("_tot")
 
     ranked = (local.join(offsets, _null_safe(local, offsets, [*gcols, "_b"]), "inner")
-              .select(*[local[c] for c in gcols], local[value],
+              .select(*[local[c] for c in gcols], local[value], *[local[c] for c in tcols],
                       (offsets["_offset"] + local["_before"] + 1).cast("long").alias(out)))
-    keys = [*gcols, value]
+    keys = [*gcols, value, *tcols]
     renamed = ranked.withColumnsRenamed({c: f"_r_{c}" for c in keys})
     cond = None
     for c in keys:

@@ -83,16 +83,19 @@ def calendar(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date
     )
 
 
-def sales_fact(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+def sales_fact(items: DataFrame, orders: DataFrame, products: DataFrame,
+               order_extra: tuple[str, ...] = (), product_extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct order line whose order and product exist; every status kept.
 
     ``orders`` is the raw order extract (all versions); the latest version of
-    each order is used.
+    each order is used. ``order_extra`` and ``product_extra`` name further order
+    and product columns to carry along (appended after the fact columns), so
+    reports need no second join on the same keys.
     """
     lines = items.repartition("order_id").dropDuplicates(["order_id", "order_item_id"])
     current = current_orders(orders).select(
-        "order_id", "customer_id", "order_date", "status", "payment_method", "created_at")
-    prods = distinct_by_key(products, "product_id").select("product_id", "cost")
+        "order_id", "customer_id", "order_date", "status", "payment_method", "created_at", *order_extra)
+    prods = distinct_by_key(products, "product_id").select("product_id", "cost", *product_extra)
     joined = lines.join(current, "order_id").join(prods, "product_id")
     cost_amount = F.col("cost") * F.col("quantity")
     return joined.select(
@@ -103,7 +106,7 @@ def sales_fact(items: DataFrame, orders: DataFrame, products: DataFrame) -> Data
         F.col("line_total").alias("gross_amount"),
         amount(cost_amount).alias("cost_amount"),
         amount(F.col("line_total") - cost_amount).alias("profit_amount"),
-        "order_date", "created_at",
+        "order_date", "created_at", *order_extra, *product_extra,
     )
 
 
@@ -123,8 +126,9 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*FACT_COLUMNS)
 
 
-def fact_from_raw(raw: Raw) -> DataFrame:
-    return sales_fact(raw.order_items, raw.order_headers, raw.products)
+def fact_from_raw(raw: Raw, order_extra: tuple[str, ...] = (), product_extra: tuple[str, ...] = ()) -> DataFrame:
+    """The sales fact built from a folder of raw extracts."""
+    return sales_fact(raw.order_items, raw.order_headers, raw.products, order_extra, product_extra)
 
 
 # Jobs over a folder of raw extracts.
