@@ -15,14 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _bucket(value: Column, bounds: list[float]) -> Column:
-    """Index of the bucket holding ``value``: the number of bounds below it; NULL goes below all."""
-    if not bounds:
-        return F.when(value.isNull(), F.lit(-1)).otherwise(F.lit(0))
-    arr = F.array(*[F.lit(float(b)) for b in bounds])
-    v = value.cast("double")
-    return F.when(value.isNull(), F.lit(-1)).otherwise(F.size(F.filter(arr, lambda b: b < v)))
+from retail_spark.operators.buckets import quantile_bounds, with_bucket
 
 
 def competition_rank(df: DataFrame, value: str, out: str, group: str | None = None,
@@ -39,9 +32,7 @@ def competition_rank(df: DataFrame, value: str, out: str, group: str | None = No
 
     tcols = list(then)
     counts = df.groupBy(*gcols, value, *tcols).agg(F.count(F.lit(1)).alias("_n"))
-    probs = [i / n for i in range(1, n)]
-    bounds = sorted(set(counts.filter(F.col(value).isNotNull()).approxQuantile(value, probs, 0.001))) if n > 1 else []
-    counts = counts.withColumn("_b", _bucket(F.col(value), bounds))
+    counts = with_bucket(counts, value, quantile_bounds(counts, value, n), "_b")
 
     # Rows of the same group in higher buckets (larger values) come first.
     local_w = (Window.partitionBy(*gcols, "_b").orderBy(F.col(value).desc_nulls_last(),
