@@ -16,38 +16,48 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_spark.operators.buckets import quantile_bounds, with_bucket
+from retail_spark.session import checkpoint_root
 
 
-def competition_rank(df: DataFrame, value: str, out: str, group: str | None = None,
-                     then: tuple[str, ...] = (), buckets: int | None = None) -> DataFrame:
-    """Add ``out`` = 1 + the number of rows (within ``group`` when given) ordered strictly before each row.
+def rank_table(df: DataFrame, value: str, out: str, group: str | None = None,
+               then: tuple[str, ...] = (), buckets: int | None = None,
+               rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """Ranks of the distinct (group, value, then) combinations of ``df``: those columns plus ``out``.
 
     Rows are ordered by ``value`` descending (NULLs last), then by the ``then``
-    columns ascending. With ``then`` naming a unique key the rank is a row number.
-    NULL values rank after all others; a NULL group is one group of its own.
+    columns ascending; ``out`` = 1 + the number of rows of the same group ordered
+    strictly before. The number of value ranges grows with the row count (about
+    ``rows_per_bucket`` rows each, at most ``buckets``), so no task sorts more
+    than a bounded slice. ``df`` is read more than once, so pass a stored or
+    checkpointed table.
     """
     spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    limit = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     gcols = [group] if group else []
-
     tcols = list(then)
     counts = df.groupBy(*gcols, value, *tcols).agg(F.count(F.lit(1)).alias("_n"))
+    n = min(limit, -(-df.count() // rows_per_bucket)) if limit > 1 else 1
+    order = [F.col(value).desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in tcols]]
+    if n <= 1:
+        w = Window.partitionBy(*gcols).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return counts.select(*gcols, value, *tcols,
+                             (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("long").alias(out))
     counts = with_bucket(counts, value, quantile_bounds(counts, value, n), "_b")
 
     # Rows of the same group in higher buckets (larger values) come first.
-    local_w = (Window.partitionBy(*gcols, "_b").orderBy(F.col(value).desc_nulls_last(),
-                                                          *[F.col(c).asc_nulls_last() for c in tcols])
-               .rowsBetween(Window.unboundedPreceding, -1))
+    local_w = Window.partitionBy(*gcols, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = counts.withColumn("_before", F.coalesce(F.sum("_n").over(local_w), F.lit(0)))
     totals = counts.groupBy(*gcols, "_b").agg(F.sum("_n").alias("_tot"))
     off_w = Window.partitionBy(*gcols).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_tot").over(off_w), F.lit(0))).drop("_tot")
+    return (local.join(offsets, _null_safe(local, offsets, [*gcols, "_b"]), "inner")
+            .select(*[local[c] for c in gcols], local[value], *[local[c] for c in tcols],
+                    (offsets["_offset"] + local["_before"] + 1).cast("long").alias(out)))
 
-    ranked = (local.join(offsets, _null_safe(local, offsets, [*gcols, "_b"]), "inner")
-              .select(*[local[c] for c in gcols], local[value], *[local[c] for c in tcols],
-                      (offsets["_offset"] + local["_before"] + 1).cast("long").alias(out)))
-    keys = [*gcols, value, *tcols]
-    renamed = ranked.withColumnsRenamed({c: f"_r_{c}" for c in keys})
+
+def join_ranks(df: DataFrame, ranks: DataFrame, keys: list[str]) -> DataFrame:
+    """Attach a rank table to the rows it was computed from (NULL-safe on every key)."""
+    renamed = ranks.withColumnsRenamed({c: f"_r_{c}" for c in keys})
     cond = None
     for c in keys:
         e = df[c].eqNullSafe(renamed[f"_r_{c}"])
@@ -55,6 +65,21 @@ def competition_rank(df: DataFrame, value: str, out: str, group: str | None = No
     return df.join(renamed, cond, "inner").drop(*[f"_r_{c}" for c in keys])
 
 
+def competition_rank(df: DataFrame, value: str, out: str, group: str | None = None,
+                     then: tuple[str, ...] = (), buckets: int | None = None,
+                     rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """Add ``out`` = 1 + the number of rows (within ``group`` when given) ordered strictly before each row.
+
+    With ``then`` naming a unique key the rank is a row number. NULL values rank
+    after all others; a NULL group is one group of its own. The input is
+    checkpointed first, so its plan runs once however often the ranking reads it.
+    """
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint()
+    ranks = rank_table(df, value, out, group, then, buckets, rows_per_bucket)
+    return join_ranks(df, ranks, [*([group] if group else []), value, *then])
+
+
 def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     cond = None
     for c in cols:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_spark.operators.buckets import quantile_bounds, with_bucket
+from retail_spark.session import checkpoint_root
 
 _TWO_53 = float(2 ** 53)
 
@@ -46,7 +47,9 @@ def running_total(df: DataFrame, order_col: str, weight: Column | str, out: str,
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     w = F.col(weight) if isinstance(weight, str) else weight
-    df = df.withColumn("_w", w.cast("long"))
+    # The rows are read for the quantiles, the local sums and the totals: store them once.
+    checkpoint_root(spark)
+    df = df.withColumn("_w", w.cast("long")).checkpoint()
     df = with_bucket(df, order_col, quantile_bounds(df, order_col, n), "_b")
     local = df.withColumn("_local", F.coalesce(F.sum("_w").over(
         Window.partitionBy("_b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))

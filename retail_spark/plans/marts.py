@@ -18,11 +18,12 @@ from retail_spark.functions.labels import (
     purchase_frequency_segment, recency_segment, value_segment,
 )
 from retail_spark.functions.money import amount, ratio, zero_amount
-from retail_spark.operators.ranking import competition_rank
+from retail_spark.operators.ranking import join_ranks, rank_table
 from retail_spark.plans.sqltext import FACT_CTE, money_ratio, percent_ratio
 from retail_spark.plans.warehouse import (
     DEFAULT_AS_OF, calendar, customer_dimension, fact_from_raw, product_dimension,
 )
+from retail_spark.session import checkpoint_root
 from retail_spark.sources.raw import Raw
 
 EXCLUDED_STATUSES = ("cancelled", "returned")
@@ -114,10 +115,15 @@ def product_performance(products_dim: DataFrame, fact: DataFrame) -> DataFrame:
         ratio(F.col("profit"), F.col("rev"), percent=True).alias("profit_margin_pct"),
         "first_sale_date", "last_sale_date",
     )
-    out = competition_rank(out, "total_revenue", "revenue_rank_in_category", group="category_name")
-    out = competition_rank(out, "total_units_sold", "units_rank_in_category", group="category_name")
-    out = competition_rank(out, "total_revenue", "overall_revenue_rank")
-    out = competition_rank(out, "total_units_sold", "overall_units_rank")
+    # One row per product, stored once; the four rank tables are computed from it and joined back.
+    checkpoint_root(out.sparkSession)
+    out = out.checkpoint()
+    for value, name, group in [("total_revenue", "revenue_rank_in_category", "category_name"),
+                               ("total_units_sold", "units_rank_in_category", "category_name"),
+                               ("total_revenue", "overall_revenue_rank", None),
+                               ("total_units_sold", "overall_units_rank", None)]:
+        keys = [group, value] if group else [value]
+        out = join_ranks(out, rank_table(out, value, name, group), keys)
     return out.select(
         "product_id", "sku", "product_name", "category_id", "category_name", "price", "cost", "price_tier",
         "stock_quantity", "stock_status", "is_active", "total_orders", "total_units_sold", "total_revenue",
