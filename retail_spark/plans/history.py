@@ -18,7 +18,7 @@ from retail_spark.operators.history import apply_extracts, version_at
 from retail_spark.plans.marts import kept_sales
 from retail_spark.plans.sqltext import FACT_CTE
 from retail_spark.plans.warehouse import fact_from_raw
-from retail_spark.sources import versioned
+from retail_spark.sources import history_store
 from retail_spark.sources.raw import CUSTOMERS, PRODUCTS, Raw
 
 # Columns whose change opens a new version.
@@ -41,10 +41,12 @@ def product_history(feed: DataFrame, history: DataFrame | None = None) -> DataFr
 
 
 def refresh_history(spark: SparkSession, feed: DataFrame, base: str, name: str, build) -> DataFrame:
-    """Apply ``feed`` to the stored history ``base/name`` and store the result as its next version."""
-    current = versioned.read_current(spark, base, name)
-    path = versioned.write_version(build(feed, current), base, name)
-    return spark.read.parquet(path)
+    """Apply ``feed`` to the stored history ``base/name`` and return the whole stored history.
+
+    Only the open versions are read back in; the run appends the versions it
+    closes and stores the new set of open versions.
+    """
+    return history_store.apply_run(spark, base, name, lambda open_rows: build(feed, open_rows))
 
 
 def attributes_as_of(history: DataFrame, at) -> DataFrame:

@@ -22,7 +22,7 @@ from retail_spark.plans.quality import check_results
 from retail_spark.plans.warehouse import (
     DEFAULT_AS_OF, calendar, customer_dimension, product_dimension, sales_fact,
 )
-from retail_spark.sources import versioned
+from retail_spark.sources import history_store, versioned
 from retail_spark.sources.raw import Raw
 
 # Tables each table is built from.
@@ -83,9 +83,10 @@ def build(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.date = DEF
             broken.add(name)
             report.append(("build", name, "skipped", None, "upstream:" + ",".join(blocked)))
             return
-        prior = versioned.read_current(spark, out_dir, name) if name.startswith("snap_") else None
-        path = versioned.write_version(make(prior) if name.startswith("snap_") else make(), out_dir, name)
-        df = spark.read.parquet(path)
+        if name.startswith("snap_"):
+            df = history_store.apply_run(spark, out_dir, name, make)
+        else:
+            df = spark.read.parquet(versioned.write_version(make(), out_dir, name))
         stored[name] = df
         failed = failed_checks(name, df)
         if failed:

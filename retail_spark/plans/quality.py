@@ -333,3 +333,9 @@ UNION ALL
 SELECT 'date_key', strftime(date_key, '%Y-%m-%d'), count(*) FROM fact
 WHERE date_key IS NOT NULL AND (date_key < DATE '2023-01-01' OR date_key > DATE '2026-12-31')
 GROUP BY date_key"""
+
+DUPLICATE_EMAILS_SQL = r"""
+WITH k AS (SELECT DISTINCT lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS email_key, customer_id
+           FROM customers WHERE email IS NOT NULL)
+SELECT email_key, count(*) AS customers, list_sort(list(customer_id)) AS customer_ids
+FROM k GROUP BY email_key HAVING count(*) >= 2"""

@@ -250,6 +250,23 @@ def synth_products(spark: SparkSession, data_dir: str, n: int = 200, seed: int =
     return synth_product_table(Raw(spark, data_dir).categories, n, seed, run_ts)
 
 
+def synth_customers(spark: SparkSession, data_dir: str, seed: int = 42,
+                    run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Synthetic customers, as many as the distinct customers of ``data_dir``."""
+    n = Raw(spark, data_dir).customers.agg(F.count_distinct("customer_id")).first()[0]
+    return synth_customer_table(spark, int(n), seed, run_ts)
+
+
+def synth_order_totals(spark: SparkSession, data_dir: str, seed: int = 42,
+                       run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Synthetic orders for the customers of ``data_dir`` (one per current order), priced from their baskets."""
+    raw = Raw(spark, data_dir)
+    n = raw.order_headers.agg(F.count_distinct("order_id")).first()[0]
+    orders = synth_order_table(raw.customers, int(n), seed, run_ts)
+    lines = price_basket_lines(fill_baskets(orders, raw.customers, raw.products, seed), raw.products)
+    return order_totals(orders, lines, seed)
+
+
 def weighted_sample(spark: SparkSession, data_dir: str, n: int = 5000, seed: int = 42) -> DataFrame:
     """Customers of ``n`` orders drawn with replacement by segment weight."""
     return draw_customers(Raw(spark, data_dir).customers, n, seed)

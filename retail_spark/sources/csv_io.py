@@ -53,3 +53,7 @@ def export_tables_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     from retail_spark.session import fresh_warehouse_path
     paths = export_tables(spark, data_dir, out_dir or fresh_warehouse_path(spark, "csv_export"))
     return read_csv(spark, paths["customers"], "customers")
+
+
+# The customers table read back from CSV must reproduce the stored table exactly.
+EXPORT_TABLES_CSV_SQL = "SELECT * FROM customers"

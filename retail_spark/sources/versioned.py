@@ -41,13 +41,19 @@ def current_version(spark: SparkSession, base: str, name: str) -> str | None:
     return versions[-1] if versions else None
 
 
-def new_version_path(base: str, name: str) -> str:
-    return f"{base.rstrip('/')}/{name}/v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def new_version_name() -> str:
+    """A version folder name that sorts after every earlier one."""
+    return f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_version(df: DataFrame, base: str, name: str, partition_by: str | None = None) -> str:
-    """Write ``df`` as the next version of ``name``; returns the version folder."""
-    path = new_version_path(base, name)
+def new_version_path(base: str, name: str, version: str | None = None) -> str:
+    return f"{base.rstrip('/')}/{name}/{version or new_version_name()}"
+
+
+def write_version(df: DataFrame, base: str, name: str, partition_by: str | None = None,
+                  version: str | None = None) -> str:
+    """Write ``df`` as the next version of ``name`` (optionally under a given version name); returns its folder."""
+    path = new_version_path(base, name, version)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)

@@ -32,10 +32,10 @@ def test_matches_reference_sql(spark, job, sql, folder):
 def test_snapshots_match_reference_sql(spark, folder, tmp_dir):
     d = os.path.join(data_root(), folder)
     snap = H.snapshot_customers(spark, d, base=tmp_dir)
-    assert_matches_sql(snap.drop("scd_id"), d, f"SELECT * EXCLUDE (scd_id) FROM ({H.SNAPSHOT_CUSTOMERS_SQL})")
+    assert_matches_sql(snap, d, H.SNAPSHOT_CUSTOMERS_SQL)
     assert snap.select("customer_id", "valid_from").distinct().count() == snap.select("scd_id").distinct().count()
     prod = H.snapshot_products(spark, d, base=tmp_dir)
-    assert_matches_sql(prod.drop("scd_id"), d, f"SELECT * EXCLUDE (scd_id) FROM ({H.SNAPSHOT_PRODUCTS_SQL})")
+    assert_matches_sql(prod, d, H.SNAPSHOT_PRODUCTS_SQL)
 
 
 def test_rerun_changes_nothing_and_increments_equal_replay(spark, sf0001, tmp_dir):
@@ -66,3 +66,19 @@ def test_check_rules_on_built_extracts(spark):
     got = sorted((r.k, r.valid_from, r.valid_to, r.note) for r in out.collect())
     assert got == [(1, t[0], t[2], "x"), (1, t[2], t[3], "y"), (1, t[3], None, "y"),
                    (2, t[0], t[2], "z"), (2, t[2], None, "z")]
+
+
+def test_store_appends_closed_versions_and_ignores_unfinished_runs(spark, sf0001, tmp_dir):
+    from retail_spark.sources import history_store, versioned
+    feed = spark.read.parquet(os.path.join(sf0001, "customer_feed.parquet"))
+    times = sorted(r[0] for r in feed.select("extracted_at").distinct().collect())
+    cut = times[len(times) // 2]
+    H.refresh_history(spark, feed.filter(F.col("extracted_at") <= F.lit(cut)), tmp_dir, "h", H.customer_history)
+    # A run that wrote its closed rows but stopped before committing its open versions.
+    versioned.write_version(H.customer_history(feed).filter("valid_to IS NOT NULL"), tmp_dir, "h/closed")
+    after = H.refresh_history(spark, feed, tmp_dir, "h", H.customer_history)
+    whole = H.customer_history(feed)
+    assert sorted(rows_of_spark(after), key=str) == sorted(rows_of_spark(whole), key=str)
+    again = H.refresh_history(spark, feed, tmp_dir, "h", H.customer_history)
+    assert sorted(rows_of_spark(again), key=str) == sorted(rows_of_spark(whole), key=str)
+    assert history_store.read_open(spark, tmp_dir, "h").filter("valid_to IS NOT NULL").count() == 0

@@ -15,7 +15,8 @@ def test_build_writes_every_table(spark, sf0001, tmp_dir):
     report = {r.table_name: r for r in pipeline.build(spark, sf0001, tmp_dir).collect()}
     for name in pipeline.DEPENDS_ON:
         assert report[name].status == "built", report[name]
-        assert versioned.current_version(spark, tmp_dir, name) is not None
+        stored = f"{name}/open" if name.startswith("snap_") else name
+        assert versioned.current_version(spark, tmp_dir, stored) is not None
     daily = spark.read.parquet(versioned.current_version(spark, tmp_dir, "mart_sales_daily"))
     fact = spark.read.parquet(versioned.current_version(spark, tmp_dir, "fact_sales"))
     assert daily.agg(F.sum("gross_revenue")).first()[0] == fact.agg(F.sum("gross_amount")).first()[0]

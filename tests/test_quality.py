@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
 from retail_spark.operators import checks
 from retail_spark.plans import quality
+from tests.conftest import data_root
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -22,12 +24,15 @@ CASES = [
     (quality.order_totals_reconciliation, quality.ORDER_TOTALS_RECONCILIATION_SQL),
     (quality.category_name_mismatches, quality.CATEGORY_NAME_MISMATCHES_SQL),
     (quality.check_fact_relationships, quality.CHECK_FACT_RELATIONSHIPS_SQL),
+    (quality.duplicate_emails, quality.DUPLICATE_EMAILS_SQL),
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
-    assert_matches_sql(job(spark, sf001), sf001, sql)
+def test_matches_reference_sql(spark, job, sql, folder):
+    d = os.path.join(data_root(), folder)
+    assert_matches_sql(job(spark, d), d, sql)
 
 
 def test_check_operators_on_built_rows(spark):

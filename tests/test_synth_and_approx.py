@@ -140,3 +140,17 @@ def test_stratified_sample_is_reproducible(spark, sf001):
     n = a.count()
     total = orders.select("order_id").distinct().count()
     assert abs(n / total - 0.1) < 0.02
+
+
+def test_synth_customers_shares_and_order_totals(spark, sf001):
+    cust = synth.synth_customer_table(spark, 50_000, seed=2)
+    shares = {r.segment: r.c / 50_000 for r in cust.groupBy("segment").agg(F.count("*").alias("c")).collect()}
+    for seg, share in synth.SEGMENT_SHARES:
+        assert abs(shares[seg] - share) < 0.01
+    assert abs(cust.filter("is_active").count() / 50_000 - 0.9) < 0.01
+    assert cust.filter(F.col("created_at").cast("date") != F.col("registration_date")).count() == 0
+    orders = synth.synth_order_totals(spark, sf001)
+    bad = orders.filter((F.col("total") != F.col("subtotal") + F.col("shipping") + F.col("tax"))
+                        | ((F.col("subtotal") >= 50) & (F.col("shipping") != 0))
+                        | (F.col("tax") != F.round(F.col("subtotal") * F.lit(0.08), 2)))
+    assert bad.count() == 0
