@@ -56,10 +56,21 @@ def load_stats(df: DataFrame, table: str) -> DataFrame:
                        F.coalesce(F.sum(bad), F.lit(0)).cast("long").alias("violating_rows"))
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def load_tables(spark: SparkSession, data_dir: str, warehouse_dir: str, tables=RAW_TABLES) -> DataFrame:
     """Load each raw extract into ``warehouse_dir`` if it is clean; report status and counts per table."""
     report = []
     for table in tables:
+        if not _exists(spark, f"{data_dir.rstrip('/')}/{table}.parquet"):
+            # A missing extract leaves its table as it was.
+            stored = versioned.read_current(spark, warehouse_dir, table)
+            report.append((table, "missing", 0, 0, int(stored.count()) if stored is not None else 0))
+            continue
         df = Raw(spark, data_dir).table(table)
         stats = load_stats(df, table).first()
         status = "failed"
@@ -105,3 +116,15 @@ def _length_sql(table: str) -> str:
 
 
 LOAD_VIOLATIONS_SQL = "\nUNION ALL\n".join(_length_sql(t) for t in RAW_TABLES)
+
+
+def _load_report_sql(table: str) -> str:
+    key = KEYS[table]
+    bad = [f"{key} IS NULL", f"{key} IN (SELECT {key} FROM {table} GROUP BY {key} HAVING count(*) > 1)"]
+    bad += [f"length({c}) > {n}" for c, n in LENGTH_LIMITS[table].items()]
+    return (f"SELECT '{table}' AS table_name, CASE WHEN v = 0 THEN 'loaded' ELSE 'failed' END AS status, "
+            f"n AS rows_read, v AS violating_rows, CASE WHEN v = 0 THEN n ELSE 0 END AS row_count FROM "
+            f"(SELECT count(*) AS n, count(*) FILTER (WHERE {' OR '.join(bad)}) AS v FROM {table})")
+
+
+LOAD_RAW_TABLES_SQL = "\nUNION ALL\n".join(_load_report_sql(t) for t in RAW_TABLES)

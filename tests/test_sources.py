@@ -32,6 +32,10 @@ def test_load_keeps_failed_tables_and_replaces_clean_ones(spark, tmp_dir):
     assert len(versioned.committed_versions(spark, wh, "categories")) == 1
 
 
+def test_load_report_matches_reference_sql(spark, sf001):
+    assert_matches_sql(load.load_raw_tables(spark, sf001), sf001, load.LOAD_RAW_TABLES_SQL)
+
+
 def test_load_raw_tables_reports_each_table(spark, sf0001):
     rows = {r.table_name: r for r in load.load_raw_tables(spark, sf0001).collect()}
     assert set(rows) == {"customers", "products", "categories", "order_headers", "order_items"}
@@ -67,3 +71,26 @@ def test_jdbc_round_trip_replaces_rows(spark, sf0001):
     assert Counter(rows_of_spark(first)) == expected
     assert Counter(rows_of_spark(second)) == expected
     assert second.dtypes == fact_from_raw(Raw(spark, sf0001)).dtypes
+
+
+def test_missing_extract_leaves_table_untouched(spark, tmp_dir):
+    data = os.path.join(tmp_dir, "in")
+    os.makedirs(data)
+    row = load.load_tables(spark, data, os.path.join(tmp_dir, "wh"), tables=("categories",)).first()
+    assert (row.status, row.rows_read, row.row_count) == ("missing", 0, 0)
+
+
+def test_layers_are_created_once(spark, tmp_dir):
+    from retail_spark.sources import catalog
+    first = catalog.create_layers(spark)
+    again = catalog.create_layers(spark)
+    assert first == again == [f"raw.{t}" for t in ("customers", "products", "categories", "order_headers",
+                                                   "order_items")]
+    assert spark.table("raw.order_items").count() == 0
+    assert [f.name for f in spark.table("raw.customers").schema.fields][:2] == ["customer_id", "email"]
+    dbs = {d.name for d in spark.catalog.listDatabases()}
+    assert {"staging", "warehouse", "analytics", "snapshots"} <= dbs
+    name = catalog.publish(spark.range(3), "staging.tiny", kind="view")
+    assert spark.table(name).count() == 3
+    catalog.publish(spark.range(4), "warehouse.tiny")
+    assert spark.table("warehouse.tiny").count() == 4
