@@ -91,6 +91,30 @@ def price_changes(history: DataFrame) -> DataFrame:
         F.min("valid_from").alias("first_valid_from"))
 
 
+def price_at_order_time(items: DataFrame, orders: DataFrame, history: DataFrame) -> DataFrame:
+    """Distinct order lines whose unit price differs from the product price valid when the order was placed.
+
+    Each line meets only the versions of its own product (a key-equal join with
+    a time-range condition, so at most one version matches); lines of orders
+    placed before the product's first version, or with a NULL price on either
+    side, are not judged. A hot product's lines are split across tasks by
+    adaptive skew handling.
+    """
+    from retail_spark.plans.staging import current_orders
+    lines = items.repartition("order_id").dropDuplicates(["order_id", "order_item_id"])
+    cur = current_orders(orders).select("order_id", "order_date")
+    placed = lines.join(cur, "order_id").select("order_item_id", "order_id", "product_id", "unit_price", "order_date")
+    v = history.select(F.col("product_id").alias("_p"), F.col("price").alias("version_price"), "valid_from",
+                       "valid_to")
+    cond = ((placed["product_id"] == v["_p"]) & (v["valid_from"] <= placed["order_date"])
+            & (v["valid_to"].isNull() | (placed["order_date"] < v["valid_to"])))
+    return (placed.join(v, cond, "inner")
+            .filter(F.col("unit_price").isNotNull() & F.col("version_price").isNotNull()
+                    & (F.col("unit_price") != F.col("version_price")))
+            .select("order_item_id", "order_id", "product_id", "order_date", "unit_price", "version_price",
+                    "valid_from"))
+
+
 # Jobs over a folder of raw extracts.
 
 def snapshot_customers(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
@@ -125,6 +149,12 @@ def customer_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_migration(customer_history(Raw(spark, data_dir).customer_feed))
 
 
+def price_at_order_time_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines priced differently from the product's price at the order time."""
+    raw = Raw(spark, data_dir)
+    return price_at_order_time(raw.order_items, raw.order_headers, product_history(raw.product_feed))
+
+
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price changes per product from the product history."""
     return price_changes(product_history(Raw(spark, data_dir).product_feed))
@@ -183,3 +213,15 @@ SELECT product_id, count(*) AS versions, CAST(sum(chg) AS BIGINT) AS price_chang
        max(price) AS max_price, max(CASE WHEN valid_to IS NULL THEN price END) AS current_price,
        min(valid_from) AS first_valid_from
 FROM c GROUP BY product_id"""
+
+PRICE_AT_ORDER_TIME_CHECK_SQL = f"""
+WITH co AS (SELECT * EXCLUDE (_rn) FROM (
+              SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC) AS _rn FROM order_headers)
+            WHERE _rn = 1),
+l AS (SELECT DISTINCT * FROM order_items),
+h AS (SELECT * FROM {PRODUCT_HISTORY_SQL})
+SELECT l.order_item_id, l.order_id, l.product_id, co.order_date, l.unit_price, h.price AS version_price, h.valid_from
+FROM l JOIN co ON l.order_id = co.order_id
+JOIN h ON l.product_id = h.product_id AND h.valid_from <= co.order_date
+      AND (h.valid_to IS NULL OR co.order_date < h.valid_to)
+WHERE l.unit_price <> h.price"""

@@ -18,6 +18,7 @@ CASES = [
     (H.sales_by_segment_at_order_time, H.SALES_BY_SEGMENT_AT_ORDER_TIME_SQL),
     (H.customer_segment_migration, H.CUSTOMER_SEGMENT_MIGRATION_SQL),
     (H.product_price_history, H.PRODUCT_PRICE_HISTORY_SQL),
+    (H.price_at_order_time_check, H.PRICE_AT_ORDER_TIME_CHECK_SQL),
 ]
 
 
