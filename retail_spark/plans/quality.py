@@ -1,7 +1,7 @@
 """Declared data checks on the raw extracts and the warehouse, freshness and load audits.
 
-The declarations below are the warehouse's data contract: which columns are
-unique, required, restricted to a domain or must reference a parent table.
+The declarations below state which columns of the raw tables must be unique,
+must hold a value, are restricted to a domain or must point to a parent row.
 """
 
 from __future__ import annotations

@@ -6,7 +6,6 @@ import datetime as dt
 from collections import Counter
 
 import duckdb
-import pytest
 from pyspark.sql import functions as F
 
 from retail_spark.operators.sampling import running_total, weighted_draws
