@@ -54,6 +54,7 @@ def daily_sales(fact: DataFrame, dates: DataFrame) -> DataFrame:
         *[F.count(F.when(F.col("order_status") == s, 1)).alias(f"{s}_orders")
           for s in ("completed", "cancelled", "returned")],
     )
+    # The calendar is a fixed span of days, so its broadcast size does not grow with the sales.
     cal = F.broadcast(dates.select("date_key", "year", "quarter", "month", "month_name", "day_of_week",
                                    "day_name", "is_weekend", "year_month", "year_quarter"))
     return (per_day.join(cal, "date_key", "left").select(
