@@ -21,6 +21,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """(node, label) with label = smallest node id of the node's component.
 
     ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst`` (undirected).
+    Raises if the labels have not settled after ``max_rounds`` rounds rather than
+    return a partial answer.
     """
     checkpoint_root(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -37,5 +39,5 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         changed = nxt.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old"))
         labels = nxt
         if changed.isEmpty():
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
