@@ -143,9 +143,17 @@ def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_dimension(Raw(spark, data_dir).products)
 
 
-def dim_date(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
-    """Calendar dimension for the default span."""
-    return calendar(spark)
+def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar dimension covering the default span and every order day in the extract.
+
+    Order days outside the default span (old or future-dated orders) extend the
+    calendar instead of falling outside it. The span comes from one aggregate
+    over the order dates, so only two dates reach the driver.
+    """
+    lo, hi = Raw(spark, data_dir).order_headers.agg(F.min("order_date"), F.max("order_date")).first()
+    start = min(CALENDAR_START, lo.date()) if lo else CALENDAR_START
+    end = max(CALENDAR_END, hi.date()) if hi else CALENDAR_END
+    return calendar(spark, start, end)
 
 
 def fact_sales(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:

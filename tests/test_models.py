@@ -38,8 +38,19 @@ def test_daily_mart_is_sorted(spark, sf0001):
     assert non_null == sorted(non_null)
 
 
+def test_dim_date_covers_every_order_day(spark, sf001):
+    import duckdb
+    cal = warehouse.dim_date(spark, sf001)
+    lo, hi = duckdb.sql(f"SELECT min(order_date)::DATE, max(order_date)::DATE "
+                        f"FROM '{sf001}/order_headers.parquet'").fetchall()[0]
+    days = cal.select("date_key").distinct().count()
+    first, last = cal.agg({"date_key": "min"}).first()[0], cal.agg({"date_key": "max"}).first()[0]
+    assert first == min(lo, warehouse.CALENDAR_START) and last == max(hi, warehouse.CALENDAR_END)
+    assert days == (last - first).days + 1 == cal.count()
+
+
 def test_calendar_shape(spark):
-    cal = warehouse.dim_date(spark)
+    cal = warehouse.calendar(spark)
     rows = {r.date_key.isoformat(): r for r in cal.collect()}
     assert len(rows) == 1461
     first = rows["2023-01-01"]
