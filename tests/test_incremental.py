@@ -65,3 +65,48 @@ def test_store_batch_appends_or_replaces(spark, sf0001, tmp_dir):
     out = incremental.read_store(spark, store)
     assert out.count() == fact.count()
     assert out.filter((F.col("order_date") >= F.lit(cut)) & (F.col("order_status") != "returned")).count() == 0
+
+
+def _orders(spark, rows):
+    from retail_spark.sources.raw import ORDER_HEADERS
+    full = [(oid, 1, ts, st, None, None, None, None, "paypal", None, None, None, None, ts, upd)
+            for oid, ts, st, upd in rows]
+    return spark.createDataFrame(full, ORDER_HEADERS)
+
+
+def test_only_orders_after_the_stored_maximum_load(spark, tmp_dir):
+    from decimal import Decimal as D
+
+    from retail_spark.sources.raw import ORDER_ITEMS, PRODUCTS
+    t0 = dt.datetime(2025, 1, 10, 12)
+    # Made-up orders for the test: one stored order, then orders before, at and after its time.
+    products = spark.createDataFrame([(1, "S", "P", None, 1, "C", D("10.00"), D("6.00"), 5, True, t0, t0)], PRODUCTS)
+    items = spark.createDataFrame([(oid * 100 + 1, oid, 1, 1, D("10.00"), D("0.00"), D("10.00"))
+                                   for oid in (1, 2, 3, 4)], ORDER_ITEMS)
+    first = _orders(spark, [(1, t0, "processing", t0)])
+    store = os.path.join(tmp_dir, "store")
+    assert incremental.refresh_fact(spark, items, first, products, store) == "rebuilt"
+    later = first.unionByName(_orders(spark, [
+        (1, t0, "completed", t0 + dt.timedelta(days=1)),           # status change of the stored order
+        (2, t0 - dt.timedelta(hours=1), "shipped", t0 + dt.timedelta(days=1)),
+        (3, t0, "shipped", t0 + dt.timedelta(days=1)),
+        (4, t0 + dt.timedelta(hours=1), "shipped", t0 + dt.timedelta(days=1))]))
+    assert incremental.refresh_fact(spark, items, later, products, store) == "appended"
+    got = {r.order_id: r.order_status for r in incremental.read_store(spark, store).collect()}
+    assert got == {1: "processing", 4: "shipped"}
+    assert incremental.refresh_fact(spark, items, later, products, store, full_refresh=True) == "rebuilt"
+    got = {r.order_id: r.order_status for r in incremental.read_store(spark, store).collect()}
+    assert got == {1: "completed", 2: "shipped", 3: "shipped", 4: "shipped"}
+
+
+def test_replaced_key_moves_to_its_new_month(spark, sf0001, tmp_dir):
+    fact = fact_from_raw(Raw(spark, sf0001)).filter(F.col("order_date") < F.lit(dt.datetime(2025, 1, 1)))
+    store = os.path.join(tmp_dir, "s")
+    incremental.store_batch(spark, store, fact)
+    key = fact.orderBy("sales_key").first().sales_key
+    moved = fact.filter(F.col("sales_key") == key).withColumn("order_date", F.lit(dt.datetime(2026, 3, 1)))
+    assert incremental.store_batch(spark, store, moved) == "replaced"
+    path = versioned.current_version(spark, store, "fact_sales")
+    rows = spark.read.parquet(path).filter(F.col("sales_key") == key).collect()
+    assert len(rows) == 1 and rows[0].order_month == "2026-03"
+    assert spark.read.parquet(path).count() == fact.count()

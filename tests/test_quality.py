@@ -64,3 +64,26 @@ def test_freshness_limits_are_exclusive(spark):
     rows = {r.table_name: r for r in quality.freshness(One(), run).collect()}
     assert rows["customers"].status == "warn" and rows["customers"].age_seconds == 48 * 3600
     assert rows["order_headers"].status == "error"
+
+
+def test_freshness_ages_around_the_order_limits(spark):
+    run = dt.datetime(2026, 7, 1)
+    expected = {-1: "pass", 12: "pass", 13: "warn", 24: "warn", 25: "error"}
+    for hours, status in expected.items():
+        df = spark.createDataFrame([(run - dt.timedelta(hours=hours),)], "updated_at timestamp_ntz")
+
+        class One:
+            def table(self, name):
+                return df
+        row = {r.table_name: r for r in quality.freshness(One(), run).collect()}["order_headers"]
+        assert (row.status, row.age_seconds) == (status, hours * 3600), hours
+
+
+def test_empty_table_fails_freshness(spark):
+    df = spark.createDataFrame([], "updated_at timestamp_ntz")
+
+    class Empty:
+        def table(self, name):
+            return df
+    rows = quality.freshness(Empty(), dt.datetime(2026, 7, 1)).collect()
+    assert {(r.max_loaded_at, r.age_seconds, r.status) for r in rows} == {(None, None, "error")}
