@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from retail_spark.functions.money import amount
 from retail_spark.operators.history import apply_extracts, version_at
+from retail_spark.operators.joins import broadcast_if_small
 from retail_spark.plans.marts import kept_sales
 from retail_spark.plans.sqltext import FACT_CTE
 from retail_spark.plans.warehouse import fact_from_raw
+from retail_spark.session import checkpoint_root
 from retail_spark.sources import history_store
 from retail_spark.sources.raw import CUSTOMERS, PRODUCTS, Raw
 
@@ -106,6 +108,10 @@ def price_at_order_time(items: DataFrame, orders: DataFrame, history: DataFrame)
     placed = lines.join(cur, "order_id").select("order_item_id", "order_id", "product_id", "unit_price", "order_date")
     v = history.select(F.col("product_id").alias("_p"), F.col("price").alias("version_price"), "valid_from",
                        "valid_to")
+    # Product versions are few next to lines; broadcast them when checkpointed counts allow.
+    checkpoint_root(v.sparkSession)
+    v = v.checkpoint()
+    v = broadcast_if_small(v, v.count())
     cond = ((placed["product_id"] == v["_p"]) & (v["valid_from"] <= placed["order_date"])
             & (v["valid_to"].isNull() | (placed["order_date"] < v["valid_to"])))
     return (placed.join(v, cond, "inner")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_spark.functions.money import amount
+from retail_spark.operators.joins import broadcast_if_small
 from retail_spark.operators.sampling import running_total, uniform, uniform_int, weighted_draws
 from retail_spark.operators.versions import distinct_by_key
 from retail_spark.plans.staging import current_orders
@@ -189,7 +190,7 @@ def fill_baskets(orders: DataFrame, customers: DataFrame, products: DataFrame, s
 
     picks = o.select("order_id", F.aggregate(steps, F.array().cast("array<long>"), floyd).alias("_picks"))
     lines = picks.select("order_id", F.posexplode("_picks").alias("_i", "_pos"))
-    lines = lines.join(numbered, "_pos")
+    lines = lines.join(broadcast_if_small(numbered, p), "_pos")
     rate_u = u("rate", "product_id")
     rate = F.when(rate_u < 0.8, 0).when(rate_u < 0.8 + 0.2 / 3, 10).when(rate_u < 0.8 + 0.4 / 3, 15).otherwise(20)
     return lines.select(

@@ -3,9 +3,10 @@
 The fact joins each order line to the latest version of its order and to its
 product. Lines are shuffled once, by ``order_id``: the same partitioning serves
 the repeat removal and the join with the current orders (whose version window is
-also keyed by ``order_id``). The product side is a plain equi-join; Spark
-broadcasts it when its measured size is small and otherwise splits the hot
-product's partition with adaptive skew handling.
+also keyed by ``order_id``). The product side is broadcast after a row-count
+check, so the joined lines are not shuffled again by product and the hot product
+is no single join group; beyond the bound it is a sort-merge join whose hot
+product partition adaptive execution splits.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from retail_spark.functions.labels import price_tier, stock_status, tenure_segment
 from retail_spark.functions.money import amount
+from retail_spark.operators.joins import broadcast_if_small, rows_upper_bound
 from retail_spark.operators.versions import distinct_by_key
 from retail_spark.plans.sqltext import FACT_CTE, percent_ratio
 from retail_spark.plans.staging import current_orders, stage_customers, stage_products
@@ -96,6 +98,9 @@ def sales_fact(items: DataFrame, orders: DataFrame, products: DataFrame,
     current = current_orders(orders).select(
         "order_id", "customer_id", "order_date", "status", "payment_method", "created_at", *order_extra)
     prods = distinct_by_key(products, "product_id").select("product_id", "cost", *product_extra)
+    # Products are few next to lines: broadcast them when their count allows, so the joined
+    # lines keep their order_id partitioning and the hot product is not one join group.
+    prods = broadcast_if_small(prods, rows_upper_bound(products))
     joined = lines.join(current, "order_id").join(prods, "product_id")
     cost_amount = F.col("cost") * F.col("quantity")
     return joined.select(
