@@ -23,8 +23,9 @@ def latest_version(df: DataFrame, key: str, version_col: str) -> DataFrame:
 
     A window ranked per key shuffles each row once, keyed by ``key``, so a
     following join or aggregation on the same key reuses that partitioning.
-    Keys here are entity ids with a handful of versions each, so no single
-    window partition grows with the data.
+    Spark keeps only the top row per key in each map task before the shuffle
+    (a partial window group limit), so even a key with very many versions sends
+    at most one row per task.
     """
     w = Window.partitionBy(key).orderBy(F.col(version_col).desc_nulls_last())
     return df.withColumn("_v", F.row_number().over(w)).filter(F.col("_v") == 1).drop("_v")

@@ -35,12 +35,20 @@ def _in_calendar(c: str = "date_key"):
 
 
 def status_transitions(orders: DataFrame) -> DataFrame:
-    """Status changes between consecutive versions of each order: (from_status, to_status, transitions)."""
+    """Status changes between consecutive versions of each order: (from_status, to_status, transitions).
+
+    Versions are numbered per order with the distributed rank (newest first), so
+    an order with very many versions is spread over value ranges instead of one
+    window task, and each version meets the one before it by an equi-join on
+    (order_id, number).
+    """
     versions = distinct_by_key(orders.select("order_id", "updated_at", "status"), ["order_id", "updated_at"])
-    w = Window.partitionBy("order_id").orderBy("updated_at")
-    pairs = versions.select(F.lag("status").over(w).alias("from_status"), F.col("status").alias("to_status"),
-                            F.lag("updated_at").over(w).alias("_prev"))
-    return (pairs.filter(F.col("_prev").isNotNull() & ~F.col("from_status").eqNullSafe(F.col("to_status")))
+    numbered = competition_rank(versions.filter(F.col("updated_at").isNotNull()), "updated_at", "_n",
+                                group="order_id")
+    newer = numbered.select("order_id", F.col("_n").alias("_k"), F.col("status").alias("to_status"))
+    older = numbered.select("order_id", (F.col("_n") - 1).alias("_k"), F.col("status").alias("from_status"))
+    pairs = newer.join(older, ["order_id", "_k"])
+    return (pairs.filter(~F.col("from_status").eqNullSafe(F.col("to_status")))
             .groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions")))
 
 
