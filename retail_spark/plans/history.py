@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from retail_spark.functions.money import amount
 from retail_spark.operators.history import apply_extracts, version_at
-from retail_spark.operators.joins import broadcast_if_small
+from retail_spark.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from retail_spark.plans.marts import kept_sales
 from retail_spark.plans.sqltext import FACT_CTE
 from retail_spark.plans.warehouse import fact_from_raw
@@ -56,15 +56,19 @@ def attributes_as_of(history: DataFrame, at) -> DataFrame:
     return version_at(history, at).select("customer_id", *CUSTOMER_TRACKED, "valid_from")
 
 
-def segment_sales(fact: DataFrame, history: DataFrame) -> DataFrame:
+def segment_sales(fact: DataFrame, history: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Kept revenue and orders by the customer segment valid when each order was placed.
 
     Lines are first reduced to one row per order; each order then meets only the
-    versions of its own customer (a key-equal join with a time-range condition),
-    and a hot customer's orders are split across tasks by adaptive skew handling.
+    versions of its own customer (a key-equal join with a time-range condition).
+    The versions are stored once and broadcast when their count allows; beyond
+    that the join shuffles both sides by customer, and adaptive execution splits
+    a hot customer's orders over several tasks.
     """
     orders = kept_sales(fact).groupBy("order_id", "customer_id", "order_date").agg(F.sum("gross_amount").alias("g"))
-    v = history.select(F.col("customer_id").alias("_c"), "segment", "valid_from", "valid_to")
+    checkpoint_root(fact.sparkSession)
+    v = history.select(F.col("customer_id").alias("_c"), "segment", "valid_from", "valid_to").checkpoint()
+    v = broadcast_if_small(v, v.count(), broadcast_rows)
     cond = ((orders["customer_id"] == v["_c"]) & (v["valid_from"] <= orders["order_date"])
             & (v["valid_to"].isNull() | (orders["order_date"] < v["valid_to"])))
     j = orders.join(v, cond, "left")
