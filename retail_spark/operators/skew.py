@@ -1,0 +1,55 @@
+"""Finding hot join keys and spreading them over several tasks by salting.
+
+A key that holds a large share of one side (one order with a third of all
+lines) would put that share into one join task. Hot keys are found on a sample
+of the large side (the sample only detects keys; every row is still joined),
+each hot key gets a number of salt values proportional to its estimated rows,
+its rows on the large side are spread over those salts by a hash of another
+column, and its rows on the small side are repeated once per salt. Joining on
+(key, salt) then gives the same result as joining on the key.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SAMPLE_ROWS = 1_000_000
+MAX_HOT_KEYS = 10_000
+
+
+def hot_keys(df: DataFrame, key: str, total_rows: int, min_rows: int, seed: int = 17) -> DataFrame | None:
+    """(key, _salts) for keys estimated to hold at least ``min_rows`` rows, or None when there are none.
+
+    The estimate comes from a sample of about ``SAMPLE_ROWS`` rows; the result has
+    at most ``MAX_HOT_KEYS`` rows (keys beyond that stay unsalted but still join).
+    """
+    if total_rows <= 0 or total_rows < min_rows:
+        return None
+    fraction = min(1.0, SAMPLE_ROWS / total_rows)
+    sample = df.select(key) if fraction >= 1.0 else df.select(key).sample(fraction=fraction, seed=seed)
+    need = max(1, math.floor(min_rows * fraction / 2))
+    found = (sample.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+             .filter(F.col("_n") >= need).orderBy(F.desc("_n")).limit(MAX_HOT_KEYS).collect())
+    if not found:
+        return None
+    rows = [(r[0], max(2, math.ceil(r["_n"] / fraction / min_rows))) for r in found]
+    field = df.schema[key]
+    return df.sparkSession.createDataFrame(rows, f"`{key}` {field.dataType.simpleString()}, _salts int")
+
+
+def salt_large(df: DataFrame, key: str, hot: DataFrame, spread_by: str) -> DataFrame:
+    """Add ``_salt``: a hash of ``spread_by`` over the key's salts for hot keys, 0 otherwise."""
+    j = df.join(F.broadcast(hot), key, "left")
+    salt = F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
+        F.pmod(F.xxhash64(F.col(spread_by)), F.col("_salts")))
+    return j.withColumn("_salt", salt.cast("int")).drop("_salts")
+
+
+def salt_small(df: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Add ``_salt``, repeating each hot key's rows once per salt value (0 for other keys)."""
+    j = df.join(F.broadcast(hot), key, "left")
+    salts = F.when(F.col("_salts").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("_salts") - 1))
+    return j.withColumn("_salt", F.explode(salts.cast("array<int>"))).drop("_salts")

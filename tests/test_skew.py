@@ -1,4 +1,5 @@
-"""A third of the orders on one customer and a third of the lines on one product: same answers, split joins."""
+"""One customer with a third of the orders, one product and one order with a third of the lines: same answers,
+split joins."""
 
 from __future__ import annotations
 
@@ -31,6 +32,9 @@ def skewed(spark, tmp_path_factory):
         orders.append((o, cust, ts, status, None, None, None, None, "paypal", None, None, None, None, ts, ts))
         for pos, prod in enumerate({1 if o % 3 else 2, 3 + o % 57, 3 + (o * 7) % 57}):
             items.append((o * 100 + pos, o, prod, 1 + o % 3, D("11.00"), D("1.00"), D("10.00") * (1 + o % 3)))
+    # Order 3000 also holds about a third of all lines.
+    extra = len(items) // 2
+    items.extend((3000 * 100 + 10 + i, 3000, 1 + i % 60, 1, D("11.00"), D("1.00"), D("10.00")) for i in range(extra))
     feed = []
     for k in range(3):
         for row in customers:
@@ -81,3 +85,17 @@ def test_hot_customer_join_is_split(spark, skewed):
             else:
                 spark.conf.set(k, v)
     assert "SortMergeJoin(skew=true)" in plan and "AQEShuffleRead skewed" in plan, plan
+
+
+def test_salted_fact_equals_plain_fact(spark, skewed):
+    from collections import Counter
+
+    from retail_spark.plans.warehouse import sales_fact
+    from retail_spark.sources.raw import Raw
+    from tests.oracle import rows_of_spark
+    raw = Raw(spark, skewed)
+    salted = sales_fact(raw.order_items, raw.order_headers, raw.products, hot_order_rows=500)
+    plain = sales_fact(raw.order_items, raw.order_headers, raw.products)
+    plan = salted._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan
+    assert Counter(rows_of_spark(salted)) == Counter(rows_of_spark(plain))
