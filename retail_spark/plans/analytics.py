@@ -238,7 +238,8 @@ def revenue_bridge(orders: DataFrame, items: DataFrame, start: dt.date = dt.date
     cur = current_orders(orders).filter(
         F.col("status").isin("completed", "shipped")
         & (F.col("order_date") >= F.lit(start)) & (F.col("order_date") < F.lit(end + dt.timedelta(days=1))))
-    lines = items.repartition("order_id").dropDuplicates(["order_id", "order_item_id"])
+    # Repeats are dropped on (order, line), spreading a huge order, and sums are pre-aggregated per task.
+    lines = items.dropDuplicates(["order_id", "order_item_id"])
     per_order = lines.groupBy("order_id").agg(
         F.sum(F.col("unit_price") * F.col("quantity")).alias("lr"),
         F.sum(F.col("discount") * F.col("quantity")).alias("ld"), F.sum("line_total").alias("nr"))

@@ -97,22 +97,19 @@ def price_changes(history: DataFrame) -> DataFrame:
         F.min("valid_from").alias("first_valid_from"))
 
 
-def price_at_order_time(items: DataFrame, orders: DataFrame, history: DataFrame) -> DataFrame:
-    """Distinct order lines whose unit price differs from the product price valid when the order was placed.
+def price_at_order_time(fact: DataFrame, history: DataFrame) -> DataFrame:
+    """Sales lines whose unit price differs from the product price valid when the order was placed.
 
     Each line meets only the versions of its own product (a key-equal join with
     a time-range condition, so at most one version matches); lines of orders
     placed before the product's first version, or with a NULL price on either
-    side, are not judged. A hot product's lines are split across tasks by
-    adaptive skew handling.
+    side, are not judged. The product versions are stored once and broadcast when
+    their count allows, so a hot product is no single join group.
     """
-    from retail_spark.plans.staging import current_orders
-    lines = items.repartition("order_id").dropDuplicates(["order_id", "order_item_id"])
-    cur = current_orders(orders).select("order_id", "order_date")
-    placed = lines.join(cur, "order_id").select("order_item_id", "order_id", "product_id", "unit_price", "order_date")
+    placed = fact.select(F.col("sales_key").alias("order_item_id"), "order_id", "product_id", "unit_price",
+                         "order_date")
     v = history.select(F.col("product_id").alias("_p"), F.col("price").alias("version_price"), "valid_from",
                        "valid_to")
-    # Product versions are few next to lines; broadcast them when checkpointed counts allow.
     checkpoint_root(v.sparkSession)
     v = v.checkpoint()
     v = broadcast_if_small(v, v.count())
@@ -162,7 +159,7 @@ def customer_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_at_order_time_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines priced differently from the product's price at the order time."""
     raw = Raw(spark, data_dir)
-    return price_at_order_time(raw.order_items, raw.order_headers, product_history(raw.product_feed))
+    return price_at_order_time(fact_from_raw(raw), product_history(raw.product_feed))
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,6 +229,7 @@ l AS (SELECT DISTINCT * FROM order_items),
 h AS (SELECT * FROM {PRODUCT_HISTORY_SQL})
 SELECT l.order_item_id, l.order_id, l.product_id, co.order_date, l.unit_price, h.price AS version_price, h.valid_from
 FROM l JOIN co ON l.order_id = co.order_id
+JOIN (SELECT DISTINCT product_id FROM products) p ON l.product_id = p.product_id
 JOIN h ON l.product_id = h.product_id AND h.valid_from <= co.order_date
       AND (h.valid_to IS NULL OR co.order_date < h.valid_to)
 WHERE l.unit_price <> h.price"""

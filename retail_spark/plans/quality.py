@@ -155,7 +155,9 @@ def line_total_mismatches(items: DataFrame) -> DataFrame:
 
 def order_total_mismatches(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Current orders whose subtotal, tax or total disagree with their distinct lines."""
-    lines = items.repartition("order_id").dropDuplicates(["order_id", "order_item_id"])
+    # Repeats are dropped on (order, line), which spreads a huge order over tasks, and each
+    # task sums its part of an order before the shuffle by order.
+    lines = items.dropDuplicates(["order_id", "order_item_id"])
     per_order = lines.groupBy("order_id").agg(F.sum("line_total").alias("_sum"))
     cur = current_orders(orders).select("order_id", "subtotal", "tax", "shipping", "total")
     line_subtotal = F.coalesce(amount(F.col("_sum")), F.lit(0).cast("decimal(18,2)"))
