@@ -5,6 +5,7 @@ Commands:
   load       checked load of the five raw extracts into a warehouse folder
   refresh    one run of the incremental sales fact (``--full`` rebuilds it)
   snapshot   apply the customer and product extracts to the stored histories
+  compact    fold the histories' closed versions into one base folder each
   freshness  freshness of the raw sources at a run time
   checks     the declared data checks on the raw extracts
 """
@@ -20,10 +21,11 @@ from retail_spark.session import build_session
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="retail_spark")
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("build", "load", "refresh", "snapshot", "freshness", "checks"):
+    for name in ("build", "load", "refresh", "snapshot", "compact", "freshness", "checks"):
         p = sub.add_parser(name)
-        p.add_argument("--data", required=True, help="folder of the raw extracts (<table>.parquet)")
-        if name in ("build", "load", "refresh", "snapshot"):
+        if name != "compact":
+            p.add_argument("--data", required=True, help="folder of the raw extracts (<table>.parquet)")
+        if name in ("build", "load", "refresh", "snapshot", "compact"):
             p.add_argument("--out", required=True, help="warehouse folder")
         if name == "refresh":
             p.add_argument("--full", action="store_true", help="rebuild the fact instead of adding newer orders")
@@ -52,6 +54,13 @@ def main(argv: list[str] | None = None) -> None:
         p = refresh_history(spark, raw.product_feed, args.out, "snap_products", product_history)
         report = spark.createDataFrame([("snap_customers", c.count()), ("snap_products", p.count())],
                                        "table_name string, versions long")
+    elif args.command == "compact":
+        from retail_spark.sources.history_store import compact
+        counts = []
+        for table in ("snap_customers", "snap_products"):
+            history = compact(spark, args.out, table)
+            counts.append((table, history.count() if history is not None else 0))
+        report = spark.createDataFrame(counts, "table_name string, versions long")
     elif args.command == "freshness":
         from retail_spark.plans.quality import freshness
         from retail_spark.sources.raw import Raw

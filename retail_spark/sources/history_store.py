@@ -28,13 +28,21 @@ def read_open(spark: SparkSession, base: str, name: str) -> DataFrame | None:
     return versioned.read_current(spark, base, f"{name}/open")
 
 
+def _closed_parts(spark: SparkSession, base: str, name: str, done: set[str]) -> list[str]:
+    """The newest committed compacted base of closed rows, then the closed folders of later runs."""
+    bases = [p for p in versioned.committed_versions(spark, base, f"{name}/closed_base") if _name(p) in done]
+    after = _name(bases[-1]) if bases else ""
+    runs = [p for p in versioned.committed_versions(spark, base, f"{name}/closed")
+            if _name(p) in done and _name(p) > after]
+    return bases[-1:] + runs
+
+
 def read_history(spark: SparkSession, base: str, name: str) -> DataFrame | None:
     """All versions: the closed rows of committed runs plus the current open versions."""
     opens = versioned.committed_versions(spark, base, f"{name}/open")
     if not opens:
         return None
-    done = {_name(p) for p in opens}
-    closed = [p for p in versioned.committed_versions(spark, base, f"{name}/closed") if _name(p) in done]
+    closed = _closed_parts(spark, base, name, {_name(p) for p in opens})
     current = spark.read.parquet(opens[-1])
     if not closed:
         return current
@@ -52,3 +60,20 @@ def apply_run(spark: SparkSession, base: str, name: str,
     versioned.write_version(state.filter(F.col("valid_to").isNotNull()), base, f"{name}/closed", version=version)
     versioned.write_version(state.filter(F.col("valid_to").isNull()), base, f"{name}/open", version=version)
     return read_history(spark, base, name)
+
+
+def compact(spark: SparkSession, base: str, name: str) -> DataFrame | None:
+    """Fold all closed rows into one compacted base folder; the history's rows do not change.
+
+    The base and a copy of the open versions are written under one new version
+    name, and the open copy commits it, so readers switch from the many run
+    folders to the single base at once (an interrupted compaction changes nothing).
+    """
+    history = read_history(spark, base, name)
+    if history is None:
+        return None
+    version = versioned.new_version_name()
+    versioned.write_version(history.filter(F.col("valid_to").isNotNull()), base, f"{name}/closed_base",
+                            version=version)
+    versioned.write_version(read_open(spark, base, name), base, f"{name}/open", version=version)
+    return read_history(spark, base, name)

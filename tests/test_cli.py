@@ -13,6 +13,9 @@ def test_refresh_and_snapshot_commands(spark, sf0001, tmp_dir, capsys):
     main(["refresh", "--data", sf0001, "--out", out])
     main(["refresh", "--data", sf0001, "--out", out])
     main(["snapshot", "--data", sf0001, "--out", out])
+    before = history_store.read_history(spark, out, "snap_customers").count()
+    main(["compact", "--out", out])
+    assert history_store.read_history(spark, out, "snap_customers").count() == before
     main(["freshness", "--data", sf0001, "--run-ts", "2026-07-01T00:00:00"])
     text = capsys.readouterr().out
     assert "rebuilt" in text and "unchanged" in text and "order_headers" in text

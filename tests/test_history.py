@@ -83,3 +83,19 @@ def test_store_appends_closed_versions_and_ignores_unfinished_runs(spark, sf0001
     again = H.refresh_history(spark, feed, tmp_dir, "h", H.customer_history)
     assert sorted(rows_of_spark(again), key=str) == sorted(rows_of_spark(whole), key=str)
     assert history_store.read_open(spark, tmp_dir, "h").filter("valid_to IS NOT NULL").count() == 0
+
+
+def test_compaction_keeps_rows_and_later_runs_build_on_it(spark, sf0001, tmp_dir):
+    from retail_spark.sources import history_store, versioned
+    feed = spark.read.parquet(os.path.join(sf0001, "customer_feed.parquet"))
+    times = sorted(r[0] for r in feed.select("extracted_at").distinct().collect())
+    cuts = [times[len(times) // 4], times[len(times) // 2]]
+    for cut in cuts:
+        H.refresh_history(spark, feed.filter(F.col("extracted_at") <= F.lit(cut)), tmp_dir, "h", H.customer_history)
+    before = sorted(rows_of_spark(history_store.read_history(spark, tmp_dir, "h")), key=str)
+    # A compaction that stopped before committing its open copy is ignored.
+    versioned.write_version(history_store.read_history(spark, tmp_dir, "h"), tmp_dir, "h/closed_base")
+    after = history_store.compact(spark, tmp_dir, "h")
+    assert sorted(rows_of_spark(after), key=str) == before
+    final = H.refresh_history(spark, feed, tmp_dir, "h", H.customer_history)
+    assert sorted(rows_of_spark(final), key=str) == sorted(rows_of_spark(H.customer_history(feed)), key=str)
