@@ -129,8 +129,8 @@ def sales_fact(items: DataFrame, orders: DataFrame, products: DataFrame,
     )
 
 
-def write_fact(fact: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write the fact partitioned by order month (``order_month`` = 'YYYY-MM' of ``order_date``).
+def write_fact(fact: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write the fact partitioned by order month (``order_month`` = 'YYYY-MM' of ``order_date``) to a new folder.
 
     The rebalance hint lets adaptive execution split a large month over several
     tasks and merge small ones, so file sizes stay even however the months grow.

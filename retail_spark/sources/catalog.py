@@ -31,15 +31,25 @@ def create_layers(spark: SparkSession, location: str | None = None) -> list[str]
     return names
 
 
-def publish(df: DataFrame, name: str, kind: str = "table") -> str:
-    """Publish a model: ``view`` registers a temporary view, ``table`` stores it as a managed catalog table.
+def publish(df: DataFrame, name: str, kind: str = "table", location: str | None = None) -> str:
+    """Publish a model: ``view`` registers a temporary view, ``table`` a catalog table over a new version.
 
-    Re-publishing a table replaces the managed table that the catalog owns.
+    A table's rows go to a new committed version folder below ``location`` (by
+    default below the warehouse folder) and the catalog entry is pointed at it,
+    so republishing never deletes the rows an earlier run published.
     """
     if kind == "view":
         df.createOrReplaceTempView(name.replace(".", "_"))
         return name.replace(".", "_")
     if kind != "table":
         raise ValueError(f"unknown kind {kind!r}")
-    df.write.mode("overwrite").saveAsTable(name)
+    from retail_spark.session import warehouse_path
+    from retail_spark.sources import versioned
+    spark = df.sparkSession
+    path = versioned.write_version(df, location or warehouse_path(spark, "published"), name)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
     return name

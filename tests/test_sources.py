@@ -92,5 +92,8 @@ def test_layers_are_created_once(spark, tmp_dir):
     assert {"staging", "warehouse", "analytics", "snapshots"} <= dbs
     name = catalog.publish(spark.range(3), "staging.tiny", kind="view")
     assert spark.table(name).count() == 3
-    catalog.publish(spark.range(4), "warehouse.tiny")
+    catalog.publish(spark.range(4), "warehouse.tiny", location=os.path.join(tmp_dir, "pub"))
     assert spark.table("warehouse.tiny").count() == 4
+    catalog.publish(spark.range(6), "warehouse.tiny", location=os.path.join(tmp_dir, "pub"))
+    assert spark.table("warehouse.tiny").count() == 6
+    assert len(os.listdir(os.path.join(tmp_dir, "pub", "warehouse.tiny"))) == 2
