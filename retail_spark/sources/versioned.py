@@ -64,3 +64,13 @@ def write_version(df: DataFrame, base: str, name: str, partition_by: str | None
 def read_current(spark: SparkSession, base: str, name: str) -> DataFrame | None:
     path = current_version(spark, base, name)
     return spark.read.parquet(path) if path else None
+
+
+def child_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names (after ``prefix``) of the sub-folders of ``path`` starting with ``prefix``, e.g. partition values."""
+    fs, p, _ = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName()[len(prefix):] for s in fs.listStatus(p)
+            if s.isDirectory() and s.getPath().getName().startswith(prefix)
+            and s.getPath().getName() != f"{prefix}__HIVE_DEFAULT_PARTITION__"]

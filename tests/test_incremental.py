@@ -110,3 +110,11 @@ def test_replaced_key_moves_to_its_new_month(spark, sf0001, tmp_dir):
     rows = spark.read.parquet(path).filter(F.col("sales_key") == key).collect()
     assert len(rows) == 1 and rows[0].order_month == "2026-03"
     assert spark.read.parquet(path).count() == fact.count()
+
+
+def test_latest_stored_date_reads_the_newest_month(spark, sf0001, tmp_dir):
+    fact = fact_from_raw(Raw(spark, sf0001)).filter(F.col("order_date") < F.lit(dt.datetime(2025, 3, 1)))
+    store = os.path.join(tmp_dir, "s")
+    incremental.store_batch(spark, store, fact)
+    assert incremental.stored_latest_order_date(spark, store) == fact.agg(F.max("order_date")).first()[0]
+    assert incremental.stored_latest_order_date(spark, os.path.join(tmp_dir, "none")) is None
