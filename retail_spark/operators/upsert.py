@@ -5,16 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retail_spark.operators.joins import broadcast_if_small
 
-def delete_insert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Target rows whose ``key`` is not in ``batch``, plus every batch row (duplicates in the batch stay)."""
+
+def delete_insert(target: DataFrame, batch: DataFrame, key: str, batch_rows: int | None = None) -> DataFrame:
+    """Target rows whose ``key`` is not in ``batch``, plus every batch row (duplicates in the batch stay).
+
+    With ``batch_rows`` (the batch's row count) the batch keys are broadcast when
+    few enough, so the target is filtered where it lies instead of shuffled.
+    """
     keys = batch.select(key).filter(F.col(key).isNotNull()).distinct()
+    if batch_rows is not None:
+        keys = broadcast_if_small(keys, batch_rows)
     return target.join(keys, key, "left_anti").unionByName(batch)
 
 
-def replaces_any(target: DataFrame, batch: DataFrame, key: str) -> bool:
+def replaces_any(target: DataFrame, batch: DataFrame, key: str, batch_rows: int | None = None) -> bool:
     """Whether any batch key already exists in the target (stops at the first match)."""
-    return not batch.select(key).join(target.select(key), key, "left_semi").limit(1).isEmpty()
+    keys = batch.select(key).filter(F.col(key).isNotNull()).distinct()
+    if batch_rows is not None:
+        keys = broadcast_if_small(keys, batch_rows)
+    return not target.select(key).join(keys, key, "left_semi").limit(1).isEmpty()
 
 
 def latest_value(df: DataFrame, column: str):
