@@ -7,8 +7,9 @@ the previous row of that key, because the open version always carries the
 tracked values of the last row seen. Untracked changes never open a version,
 and keys missing from an extract are simply not in that extract's rows.
 
-An existing history joins the pass through its open versions, which stand
-before the new rows of their key. Extracts at or before the newest applied one
+An existing history joins the pass through the open versions of the keys the
+new extracts mention, which stand before the new rows of their key; open
+versions of other keys are carried over unchanged. Extracts at or before the newest applied one
 are ignored, so replaying an applied extract changes nothing. The window is
 partitioned by key; a key holds at most one row per extract, so its partition
 is bounded by the number of extracts, not by the data size.
@@ -21,6 +22,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retail_spark.operators.joins import broadcast_if_small
+from retail_spark.session import checkpoint_root
+
 META = ["scd_id", "scd_updated_at", "valid_from", "valid_to"]
 
 
@@ -49,11 +53,19 @@ def apply_extracts(feed: DataFrame, key: str, tracked: Sequence[str], columns: S
         rows = rows.filter(F.col(ts_col) > F.lit(done))
     new = rows.select(*columns, F.col(ts_col).alias("valid_from"), F.lit(False).alias("_prior"))
 
+    carried = None
     if history is not None:
-        open_rows = history.filter(F.col("valid_to").isNull()).select(
-            *columns, "valid_from", F.lit(True).alias("_prior"))
+        open_rows = history.filter(F.col("valid_to").isNull())
         closed = history.filter(F.col("valid_to").isNotNull()).select(*columns, *META)
-        seq = open_rows.unionByName(new)
+        # Only keys present in the new extracts can change: their open versions join the
+        # window, the others are carried over as they are, without a shuffle when the
+        # extracts' keys are few enough to broadcast.
+        checkpoint_root(new.sparkSession)
+        keys = new.select(key).distinct().checkpoint()
+        keys = broadcast_if_small(keys, keys.count())
+        carried = open_rows.join(keys, key, "left_anti").select(*columns, *META)
+        touched = open_rows.join(keys, key, "left_semi").select(*columns, "valid_from", F.lit(True).alias("_prior"))
+        seq = touched.unionByName(new)
     else:
         closed = None
         seq = new
@@ -66,7 +78,9 @@ def apply_extracts(feed: DataFrame, key: str, tracked: Sequence[str], columns: S
     versions = kept.withColumn("valid_to", F.lead("valid_from").over(w))
     versions = versions.select(*columns, scd_id(key, F.col("valid_from")).alias("scd_id"),
                                F.col("valid_from").alias("scd_updated_at"), "valid_from", "valid_to")
-    return versions if closed is None else closed.unionByName(versions)
+    if closed is None:
+        return versions
+    return closed.unionByName(carried).unionByName(versions)
 
 
 def version_at(history: DataFrame, at) -> DataFrame:
