@@ -21,10 +21,11 @@ MAX_HOT_KEYS = 10_000
 
 
 def hot_keys(df: DataFrame, key: str, total_rows: int, min_rows: int, seed: int = 17) -> DataFrame | None:
-    """(key, _salts) for keys estimated to hold at least ``min_rows`` rows, or None when there are none.
+    """(key, _salts) for keys estimated to hold at least half of ``min_rows`` rows, or None when there are none.
 
-    The estimate comes from a sample of about ``SAMPLE_ROWS`` rows; the result has
-    at most ``MAX_HOT_KEYS`` rows (keys beyond that stay unsalted but still join).
+    The estimate comes from a sample of about ``SAMPLE_ROWS`` rows, and the half
+    is a margin for sampling error; the result has at most ``MAX_HOT_KEYS`` rows
+    (keys beyond that stay unsalted but still join).
     """
     if total_rows <= 0 or total_rows < min_rows:
         return None

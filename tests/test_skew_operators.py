@@ -1,0 +1,45 @@
+"""Hot-key detection, salting and the size-checked broadcast on built rows."""
+
+from __future__ import annotations
+
+from collections import Counter
+
+from pyspark.sql import functions as F
+
+from retail_spark.operators.joins import broadcast_if_small
+from retail_spark.operators.skew import hot_keys, salt_large, salt_small
+
+
+def test_hot_keys_finds_only_heavy_keys(spark):
+    # Key 7 holds a third of the rows; every other key holds one row.
+    df = spark.range(30_000).select(F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") + 100).alias("k"))
+    hot = hot_keys(df, "k", 30_000, min_rows=1_000)
+    got = {r.k: r._salts for r in hot.collect()}
+    assert set(got) == {7} and got[7] >= 10
+    assert hot_keys(df, "k", 30_000, min_rows=25_000) is None
+    assert hot_keys(df, "k", 500, min_rows=1_000) is None
+
+
+def test_salted_join_equals_plain_join(spark):
+    large = spark.range(20_000).select(F.when(F.col("id") % 2 == 0, F.lit(1)).otherwise(F.col("id") % 50).alias("k"),
+                                       F.col("id").alias("line"))
+    small = spark.range(50).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
+    hot = hot_keys(large, "k", 20_000, min_rows=2_000)
+    salted = salt_large(large, "k", hot, "line").join(salt_small(small, "k", hot), ["k", "_salt"]).drop("_salt")
+    plain = large.join(small, "k")
+    assert Counter(tuple(r) for r in salted.select("k", "line", "v").collect()) == \
+        Counter(tuple(r) for r in plain.select("k", "line", "v").collect())
+    assert salt_large(large, "k", hot, "line").filter("k = 1").select("_salt").distinct().count() > 1
+
+
+def test_broadcast_only_within_the_bound(spark):
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = big.join(broadcast_if_small(small, 10, max_rows=100), "k")
+        plain = big.join(broadcast_if_small(small, 1000, max_rows=100), "k")
+        assert "BroadcastHashJoin" in hinted._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plain._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
