@@ -21,7 +21,7 @@ from retail_spark.session import checkpoint_root
 
 def rank_table(df: DataFrame, value: str, out: str, group: str | None = None,
                then: tuple[str, ...] = (), buckets: int | None = None,
-               rows_per_bucket: int = 1_000_000) -> DataFrame:
+               rows_per_bucket: int = 1_000_000, rows: int | None = None) -> DataFrame:
     """Ranks of the distinct (group, value, then) combinations of ``df``: those columns plus ``out``.
 
     Rows are ordered by ``value`` descending (NULLs last), then by the ``then``
@@ -29,14 +29,15 @@ def rank_table(df: DataFrame, value: str, out: str, group: str | None = None,
     strictly before. The number of value ranges grows with the row count (about
     ``rows_per_bucket`` rows each, at most ``buckets``), so no task sorts more
     than a bounded slice. ``df`` is read more than once, so pass a stored or
-    checkpointed table.
+    checkpointed table; ``rows`` may give its row count when already known.
     """
     spark = df.sparkSession
     limit = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     gcols = [group] if group else []
     tcols = list(then)
     counts = df.groupBy(*gcols, value, *tcols).agg(F.count(F.lit(1)).alias("_n"))
-    n = min(limit, -(-df.count() // rows_per_bucket)) if limit > 1 else 1
+    total = df.count() if rows is None else rows
+    n = min(limit, -(-total // rows_per_bucket)) if limit > 1 else 1
     order = [F.col(value).desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in tcols]]
     if n <= 1:
         w = Window.partitionBy(*gcols).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
