@@ -1,12 +1,12 @@
-"""Connected components of a large graph by iterative minimum-label propagation.
-
-Every node starts with its own id as label. Each round, a node takes the
-smallest label among itself and its neighbours, then jumps to the label of its
-label (pointer jumping), which halves chain lengths and keeps the number of
-rounds small. Rounds repeat until no label changes; each round's labels are
-checkpointed so lineage stays one round deep and a lost executor recomputes at
-most one round. Rounds are joins and grouped minimums: a hub node with many
-edges is pre-aggregated map-side and split by adaptive skew handling.
+"""Connected components of a large graph by alternating star contractions.
+
+Edges are kept as (small, large) pairs. A large-star step hangs every larger
+neighbour of a node below the node's smallest neighbour; a small-star step does
+the same for the smaller ones. The two steps keep the components as they are and
+turn each into one star around its smallest node, in a number of passes that
+grows with the logarithm of the longest chain. A pass is grouped minimums joined
+back to the edges, so a hub is combined map-side and split by adaptive skew
+handling. Each pass is checkpointed: a lost executor recomputes one pass at most.
 """
 
 from __future__ import annotations
@@ -17,27 +17,39 @@ from pyspark.sql import functions as F
 from retail_spark.session import checkpoint_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, label) with label = smallest node id of the node's component.
 
     ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst`` (undirected).
-    Raises if the labels have not settled after ``max_rounds`` rounds rather than
-    return a partial answer.
+    Edges with a NULL end are ignored; a node without edges is its own label.
     """
     checkpoint_root(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        offered = (both.join(labels.withColumnRenamed("node", "src"), "src")
-                   .select(F.col("dst").alias("node"), "label"))
-        best = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        parent = best.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = (best.join(parent, "label", "left")
-                  .select("node", F.least(F.col("label"), F.coalesce("grand", "label")).alias("label")))
-        nxt = jumped.checkpoint()
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old"))
-        labels = nxt
-        if changed.isEmpty():
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    links = (edges.select(F.least("src", "dst").alias("small"), F.greatest("src", "dst").alias("large"))
+             .filter(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("small") < F.col("large")))
+             .distinct().checkpoint())
+    before, now = None, _fingerprint(links)
+    while now != before:
+        links = _small_star(_large_star(links)).checkpoint()
+        before, now = now, _fingerprint(links)
+    return (nodes.select("node").distinct().join(links.withColumnRenamed("large", "node"), "node", "left")
+            .select("node", F.coalesce("small", "node").alias("label")))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    ends = links.select(F.col("small").alias("node"), F.col("small").alias("other")).unionByName(
+        links.select(F.col("large").alias("node"), F.col("small").alias("other")))
+    least = ends.groupBy("node").agg(F.min("other").alias("least"))
+    return (links.join(least.withColumnRenamed("node", "small"), "small")
+            .select(F.col("least").alias("small"), "large").distinct())
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    least = links.groupBy("large").agg(F.min("small").alias("least"))
+    joined = links.join(least, "large")
+    return (joined.select(F.col("least").alias("small"), F.col("small").alias("large")).filter("small < large")
+            .unionByName(least.select(F.col("least").alias("small"), "large")).distinct())
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Equal for two passes only if they hold the same edges."""
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("small", "large"))).first())
