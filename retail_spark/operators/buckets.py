@@ -19,7 +19,10 @@ def with_bucket(df: DataFrame, column: str, bounds: list[float], out: str) -> Da
     """Add ``out``: the index of the range between cut points holding ``column``; NULL gets -1.
 
     The index never decreases as the value grows, so ranges keep the column's order.
+    Without cut points every value is in range 0.
     """
+    if not bounds:
+        return df.withColumn(out, F.when(F.col(column).isNull(), F.lit(-1)).otherwise(F.lit(0)))
     v = f"{out}_v"
     staged = df.withColumn(v, F.coalesce(F.col(column).cast("double"), F.lit(0.0)))
     splits = [float("-inf"), *bounds, float("inf")]
