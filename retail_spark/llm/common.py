@@ -115,7 +115,7 @@ def create_file(path: str) -> pa.NativeFile:
     """Open a new file in shared storage for writing; its folder is made if it is missing."""
     store, inner = fs.FileSystem.from_uri(path)
     store.create_dir(posixpath.dirname(inner), recursive=True)
-    return store.open_output_stream(inner)
+    return store.open_output_stream(inner, compression=None)
 
 
 def open_file(path: str) -> pa.NativeFile:
