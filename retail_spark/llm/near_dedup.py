@@ -12,6 +12,10 @@ pivot. What is left are links between two documents of which at least one, the
 outsider, is not similar enough to their pivot. Such a link is only possible if
 both differ from the pivot in common shingles, so those pairs are found by a
 prefix join on the differences (``_side_links``), which loses none of them.
+
+Full shingle sets are only made for documents that share a band with another. A
+bit map of fixed size picks them while the texts are read, so texts are never
+shuffled; the few others that it lets through do no harm.
 """
 
 from __future__ import annotations
@@ -29,6 +33,7 @@ from retail_spark.operators.components import connected_components
 
 PERMUTATIONS = 144
 BAND_VALUES = 6
+MAP_BITS = 1 << 22
 _FACTORS = np.random.default_rng(20).integers(1, 2**63, PERMUTATIONS, dtype=np.uint64) | np.uint64(1)
 _BAND_FACTORS = np.random.default_rng(21).integers(1, 2**63, 2 * PERMUTATIONS, dtype=np.uint64) | np.uint64(1)
 
@@ -84,25 +89,35 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
     return map_batches(docs, sketch, "id long, n_shingles long, set_key binary, bands array<long>")
 
 
-def _shingles_of(docs: DataFrame, words: int) -> DataFrame:
+def _shingles_of(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """(id, shingles) of at least the rows of ``docs`` whose id is in ``ids``."""
+    def slot(column: str) -> F.Column:
+        return F.pmod(F.xxhash64(column), F.lit(MAP_BITS)).cast("int")
+
+    words_of_map = (ids.select(slot("id").alias("slot"))
+                    .groupBy(F.shiftright("slot", 4).alias("word"))
+                    .agg(F.bit_or(F.expr("shiftleft(1, slot & 15)")).alias("bits")).collect())
+    bits = np.zeros(MAP_BITS >> 4, np.uint16)
+    for row in words_of_map:
+        bits[row["word"]] = row["bits"]
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            slots = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array((bits[slots >> 4] >> (slots & 15)) & 1 == 1))
             hashes = [shingle_set(t, words).view(np.int64) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), list_array(hashes, pa.int64())], ["id", "shingles"])
 
-    return map_batches(docs, sets, "id long, shingles array<long>")
+    known = docs.filter("id is not null").withColumn("slot", slot("id"))
+    return map_batches(known, sets, "id long, shingles array<long>")
 
 
 def _pivot_differences(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """For each (pivot, doc): both set sizes, the shingles that only one of them has, and whether they are linked.
-
-    ``differences`` lists the document's own shingles first, then the pivot's, each in ascending order.
-    """
+    """For each (pivot, doc): both set sizes, the shingles that only one of them has, and whether they are linked."""
     joined = (pairs.join(sets.select(F.col("id").alias("pivot"), F.col("shingles").alias("p")), "pivot")
               .join(sets.select(F.col("id").alias("doc"), F.col("shingles").alias("d")), "doc"))
     return (joined.select("pivot", "doc", F.size("p").alias("n_pivot"), F.size("d").alias("n_doc"),
-                          F.concat(F.array_sort(F.array_except("d", "p")), F.array_sort(F.array_except("p", "d")))
-                          .alias("differences"))
+                          F.concat(F.array_except("d", "p"), F.array_except("p", "d")).alias("differences"))
             .withColumn("n_diff", F.size("differences"))
             .withColumn("linked", _similar("n_diff", "n_pivot", "n_doc", percent)))
 
@@ -120,7 +135,9 @@ def _side_links(pairs: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     at most b (|u| + |v|), with b = (100 - percent) / (100 + percent). That bounds
     the overlap of D(u) and D(v) from below, and two sets with an overlap of c or
     more share a member among the first |D| - c + 1 of each in one common order.
-    For an outsider u, |D(u)| > b (|u| + |pivot|), which makes c at least 1.
+    Differences that many documents of the pivot share come last in it.
+    Where they meet first, at least c members must be left in both. For an outsider
+    u, |D(u)| > b (|u| + |pivot|), which makes c at least 1.
     """
     b = (100 - percent) / (100 + percent)
     group = pairs.join(labels.withColumnRenamed("node", "doc"), "doc", "left") \
@@ -132,19 +149,30 @@ def _side_links(pairs: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     # The overlap that a link needs at least: with an outsider, and with any document at all.
     with_outsider = F.greatest(F.lit(1), F.ceil((diff - b * own + b * pivot) / 2 - 1e-6))
     with_any = F.greatest(F.lit(1), F.ceil((diff - b * own - b * pivot + (1 - b)) / 2 - 1e-6))
-    group = (group.join(mixed, "pivot", "left_semi")
+    group = group.join(mixed, "pivot", "left_semi")
+    # At most sixteen times as many as a document has on average.
+    common = (group.select("pivot", F.explode("differences").alias("shingle")).groupBy("pivot", "shingle").count()
+              .join(group.groupBy("pivot").agg(F.count(F.lit(1)).alias("docs")), "pivot")
+              .filter(F.col("count") * 16 >= F.col("docs")).groupBy("pivot")
+              .agg(F.array_sort(F.collect_list(F.struct("count", "shingle"))).alias("common"))
+              .select("pivot", F.col("common.shingle").alias("common")))
+    group = (group.join(common, "pivot", "left").withColumn("common", F.coalesce("common", F.array()))
+             .withColumn("differences", F.concat(F.array_sort(F.array_except("differences", "common")),
+                                                 F.array_intersect("common", "differences")))
              .withColumn("short", (diff - with_outsider + 1).cast("int"))
              .withColumn("long", F.when(F.col("linked"), F.col("short")).otherwise(diff - with_any + 1).cast("int")))
     members = (group.filter("long > 0")
                .select("pivot", "doc", "label", "linked", "n_doc", "n_diff", "short",
                        F.posexplode(F.slice("differences", 1, F.col("long"))).alias("place", "member"))
-               .withColumn("early", F.col("place") < F.col("short")).drop("place", "short"))
+               .withColumn("early", F.col("place") < F.col("short"))
+               .withColumn("left", F.col("n_diff") - F.col("place")).drop("place", "short"))
     a = members.filter("not linked").alias("a")
     c = members.filter("early").alias("c")
-    near = F.abs(F.col("a.n_diff") - F.col("c.n_diff")) <= b * (F.col("a.n_doc") + F.col("c.n_doc")) + 1e-6
+    needed = (F.col("a.n_diff") + F.col("c.n_diff") - b * (F.col("a.n_doc") + F.col("c.n_doc"))) / 2 - 1e-6
+    enough = F.least("a.left", "c.left") >= needed
     once = F.col("c.linked") | (F.col("a.early") & (F.col("a.doc") < F.col("c.doc")))
     found = (a.join(c, (F.col("a.pivot") == F.col("c.pivot")) & (F.col("a.member") == F.col("c.member"))
-                    & (F.col("a.label") != F.col("c.label")) & near & once)
+                    & (F.col("a.label") != F.col("c.label")) & enough & once)
              .groupBy(F.col("a.doc").alias("u"), F.col("c.doc").alias("v")).agg(F.min("a.pivot").alias("pivot")))
     sides = pairs.select("pivot", "doc", "n_doc", "differences")
     return (found.join(sides.withColumnsRenamed({"doc": "u", "n_doc": "n_u", "differences": "d_u"}), ["pivot", "u"])
@@ -172,8 +200,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pivots = members.groupBy("band").agg(F.min("doc").alias("pivot"), F.max("doc").alias("last")) \
         .filter("pivot < last").drop("last")
     pairs = stored(members.join(pivots, "band").filter("pivot < doc").select("pivot", "doc").distinct(), "band-pairs")
-    compared = pairs.select(F.col("pivot").alias("id")).union(pairs.select("doc")).distinct()
-    sets = stored(_shingles_of(texts.join(compared, "id", "left_semi"), words), "shingle-sets")
+    compared = pairs.select(F.col("pivot").alias("id")).union(pairs.select("doc"))
+    sets = stored(_shingles_of(texts, compared, words), "shingle-sets")
     pairs = stored(_pivot_differences(pairs, sets.dropDuplicates(["id"]), percent), "pivot-differences")
 
     links = pairs.filter("linked").select(F.col("pivot").alias("src"), F.col("doc").alias("dst"))
