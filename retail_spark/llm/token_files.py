@@ -18,11 +18,13 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,11 +36,12 @@ from retail_spark.session import scratch_path
 
 VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+WORD_END = "</w>"
 MAGIC = b"TOKENS01"
 DICTIONARY_BYTES = 64 << 10
 DICTIONARY_DOCS = 1000
 LONGEST_SAMPLE = 16 << 10
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_500_000
 
 
 class WordEncoder:
@@ -53,20 +56,62 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary.decode())
-        self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        self.kind = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.closing = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.closing[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text, serialized as little-endian integers; a NULL text has none."""
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = {part for parts in split for part in parts if part not in self.known}
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text; a NULL text has none."""
+        blanks = pc.replace_substring(texts.fill_null(""), "\n", " ")
+        split = pc.split_pattern(blanks, " ")
+        parts = split.flatten().dictionary_encode()
+        ids = self._ids(parts.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // array(self.kind).itemsize
+        pool, place = np.frombuffer(b"".join(ids), self.kind), parts.indices.to_numpy()
+        # Each part's ids start at ``first`` in the pool and end up behind those of the parts before it.
+        first, size = (np.cumsum(sizes) - sizes)[place], sizes[place]
+        ends = np.cumsum(size)
+        found = pool[np.repeat(first - ends + size, size) + np.arange(size.sum())]
+        texts_end = np.cumsum(pc.list_value_length(split).to_numpy())
+        return np.split(found, ends[texts_end - 1][:-1]) if len(texts) else []
+
+    def _ids(self, parts: list[str]) -> list[bytes]:
+        new = [part for part in parts if part not in self.known]
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known.clear()
-            new = {part for parts in split for part in parts}
-        parts = list(new)
+            new = parts
+        stems = {part: _stem(part) for part in new}
+        unknown = {stem for stem, _ in stems.values()} | {sign for _, sign in stems.values()}
+        unknown = sorted(unknown.difference(self.known), key=str.isalpha)
+        words = next((i for i, part in enumerate(unknown) if part.isalpha()), len(unknown))
+        self._learn(unknown[:words])
+        for start in range(words, len(unknown), 5000):
+            self._learn_words(unknown[start:start + 5000])
+        for part, (stem, sign) in stems.items():
+            self.known[part] = self.known[stem] + self.known[sign]
+        return list(map(self.known.__getitem__, parts))
+
+    def _learn(self, parts: list[str]) -> None:
         for part, found in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False), strict=True):
-            self.known[part] = np.array(found.ids, self.kind).tobytes()
-        return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
+            self.known[part] = array(self.kind, found.ids).tobytes()
+
+    def _learn_words(self, words: list[str]) -> None:
+        """Encode many words as one text, which is faster, and cut it where tokens close a word."""
+        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, self.kind)
+        ends = np.flatnonzero(self.closing[ids]) + 1
+        if len(ends) != len(words):
+            return self._learn(words)
+        data, ends = ids.tobytes(), ends * ids.itemsize
+        for word, start, end in zip(words, [0, *ends.tolist()], ends.tolist(), strict=False):
+            self.known[word] = data[start:end]
+
+
+def _stem(part: str) -> tuple[str, str]:
+    """A part as the vocabulary sees it: in lower case, and a closing comma or full stop behind a word by itself."""
+    if part.isascii():
+        part = part.lower()
+    return (part[:-1], part[-1]) if part[-1:] in {",", "."} and part[-2:-1].isalnum() else (part, "")
 
 
 @lru_cache(maxsize=2)
@@ -82,14 +127,14 @@ def _serialized(docs: DataFrame, vocabulary: bytes, end_id: int,
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, done = _encoder(shared.value), finish()
-        end = np.array([end_id], encoder.kind).tobytes()
+        end = array(encoder.kind, [end_id]).tobytes()
         for batch in batches:
-            arrays = [ids + end for ids in encoder.encode(batch.column(1).to_pylist())]
+            arrays = [ids.tobytes() + end for ids in encoder.encode(batch.column(1))]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array([len(a) // len(end) for a in arrays], pa.int64()),
                 pa.array([done(a) for a in arrays], pa.binary())], ["id", "n_tokens", "data"])
 
-    return map_batches(docs, encode, "id long, n_tokens long, data binary", rows=500)
+    return map_batches(docs, encode, "id long, n_tokens long, data binary")
 
 
 def train_dictionary(docs: DataFrame, vocabulary: bytes, end_id: int, sample_docs: int = DICTIONARY_DOCS) -> bytes:
@@ -128,7 +173,7 @@ def write_token_files(docs: DataFrame, vocabulary: bytes, folder: str, id_col: s
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     bounds = quantile_bounds(texts, "id", shards, rel_error=0.1 / shards)
     frames = with_bucket(_serialized(texts, vocabulary, end_id, compressor), "id", bounds, "shard")
-    width = _encoder(vocabulary).kind().itemsize
+    width = array(_encoder(vocabulary).kind).itemsize
     header = MAGIC + bytes([width]) + hashlib.sha256(dictionary).digest()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
