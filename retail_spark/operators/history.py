@@ -9,8 +9,9 @@ and keys missing from an extract are simply not in that extract's rows.
 
 An existing history joins the pass through the open versions of the keys the
 new extracts mention, which stand before the new rows of their key; open
-versions of other keys are carried over unchanged. Extracts at or before the newest applied one
-are ignored, so replaying an applied extract changes nothing. The window is
+versions of other keys are carried over unchanged. A row at or before the start of its own key's
+open version is ignored, so replaying an applied extract changes nothing, while an extract that
+arrives in several parts is applied whole. The window is
 partitioned by key; a key holds at most one row per extract, so its partition
 is bounded by the number of extracts, not by the data size.
 """
@@ -33,13 +34,6 @@ def scd_id(key: str, valid_from: Column) -> Column:
     return F.md5(F.concat_ws("|", F.col(key).cast("string"), valid_from.cast("string")))
 
 
-def applied_through(history: DataFrame | None):
-    """The newest extract time already applied to ``history`` (None for an empty or missing history)."""
-    if history is None:
-        return None
-    return history.agg(F.max("scd_updated_at")).first()[0]
-
-
 def apply_extracts(feed: DataFrame, key: str, tracked: Sequence[str], columns: Sequence[str],
                    history: DataFrame | None = None, ts_col: str = "extracted_at") -> DataFrame:
     """Next state of the history after applying every extract in ``feed`` in ``ts_col`` order.
@@ -48,9 +42,6 @@ def apply_extracts(feed: DataFrame, key: str, tracked: Sequence[str], columns: S
     ``columns`` are the entity columns stored in each version.
     """
     rows = feed.dropDuplicates([key, ts_col])
-    done = applied_through(history)
-    if done is not None:
-        rows = rows.filter(F.col(ts_col) > F.lit(done))
     new = rows.select(*columns, F.col(ts_col).alias("valid_from"), F.lit(False).alias("_prior"))
 
     carried = None
@@ -65,6 +56,9 @@ def apply_extracts(feed: DataFrame, key: str, tracked: Sequence[str], columns: S
         keys = broadcast_if_small(keys, keys.count())
         carried = open_rows.join(keys, key, "left_anti").select(*columns, *META)
         touched = open_rows.join(keys, key, "left_semi").select(*columns, "valid_from", F.lit(True).alias("_prior"))
+        since = touched.select(key, F.col("valid_from").alias("_since"))
+        new = (new.join(since, key, "left").filter(F.col("_since").isNull() | (F.col("valid_from") > F.col("_since")))
+               .drop("_since"))
         seq = touched.unionByName(new)
     else:
         closed = None

@@ -25,6 +25,7 @@ from retail_spark.plans.staging import current_orders
 from retail_spark.plans.warehouse import (
     CALENDAR_END, CALENDAR_START, DEFAULT_AS_OF, calendar, customer_dimension, fact_from_raw,
 )
+from retail_spark.session import checkpoint_root
 from retail_spark.sources.raw import Raw
 
 _WS = r"(?U)^\s+|\s+$"
@@ -37,18 +38,23 @@ def _in_calendar(c: str = "date_key"):
 def status_transitions(orders: DataFrame) -> DataFrame:
     """Status changes between consecutive versions of each order: (from_status, to_status, transitions).
 
-    Versions are numbered per order with the distributed rank (newest first), so
-    an order with very many versions is spread over value ranges instead of one
-    window task, and each version meets the one before it by an equi-join on
-    (order_id, number).
+    Versions are compared within one order and month, then the last of a month
+    with the first of the order's next month with versions, so no window holds
+    all versions of an order.
     """
-    versions = distinct_by_key(orders.select("order_id", "updated_at", "status"), ["order_id", "updated_at"])
-    numbered = competition_rank(versions.filter(F.col("updated_at").isNotNull()), "updated_at", "_n",
-                                group="order_id")
-    newer = numbered.select("order_id", F.col("_n").alias("_k"), F.col("status").alias("to_status"))
-    older = numbered.select("order_id", (F.col("_n") - 1).alias("_k"), F.col("status").alias("from_status"))
-    pairs = newer.join(older, ["order_id", "_k"])
-    return (pairs.filter(~F.col("from_status").eqNullSafe(F.col("to_status")))
+    versions = (distinct_by_key(orders.select("order_id", "updated_at", "status"), ["order_id", "updated_at"])
+                .filter(F.col("updated_at").isNotNull())
+                .withColumn("_month", F.trunc(F.to_date("updated_at"), "month")))
+    in_month = Window.partitionBy("order_id", "_month").orderBy("updated_at")
+    within = versions.select(F.lag("status").over(in_month).alias("from_status"), F.col("status").alias("to_status"),
+                             F.lag("updated_at").over(in_month).isNotNull().alias("_follows"))
+    months = versions.groupBy("order_id", "_month").agg(F.min_by("status", "updated_at").alias("to_status"),
+                                                        F.max_by("status", "updated_at").alias("_last"))
+    in_order = Window.partitionBy("order_id").orderBy("_month")
+    across = months.select(F.lag("_last").over(in_order).alias("from_status"), "to_status",
+                           F.lag("_month").over(in_order).isNotNull().alias("_follows"))
+    return (within.unionByName(across)
+            .filter(F.col("_follows") & ~F.col("from_status").eqNullSafe(F.col("to_status")))
             .groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions")))
 
 
@@ -131,11 +137,13 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
 def order_gaps(fact: DataFrame) -> DataFrame:
     """Average and longest gap in days between consecutive kept orders of each repeat customer.
 
+    Orders without a date are not counted.
+
     Gaps are found in two bounded steps: consecutive orders within one
     customer-day, then between the last order of a day and the first of the
     customer's next day with orders. No window holds all orders of a customer.
     """
-    orders = (kept_sales(fact).filter(F.col("customer_id").isNotNull())
+    orders = (kept_sales(fact).filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
               .select("customer_id", "order_id", "order_date").distinct()
               .withColumn("_day", F.to_date("order_date")))
     secs = F.unix_micros(F.col("order_date").cast("timestamp")) / F.lit(1_000_000)
@@ -203,7 +211,9 @@ def state_revenue(fact: DataFrame) -> DataFrame:
 
 def revenue_deciles(lifetime: DataFrame) -> DataFrame:
     """Buyers in ten equal-sized groups by lifetime revenue, with each group's revenue share."""
-    buyers = lifetime.filter(F.col("total_orders") > 0).select("customer_id", "lifetime_revenue")
+    # Counted and then ranked: stored once, so that the mart runs once.
+    checkpoint_root(lifetime.sparkSession)
+    buyers = lifetime.filter(F.col("total_orders") > 0).select("customer_id", "lifetime_revenue").checkpoint()
     n = buyers.count()
     if n == 0:
         return buyers.sparkSession.createDataFrame(
@@ -395,7 +405,7 @@ FROM c JOIN s USING (cohort)"""
 DAYS_BETWEEN_ORDERS_SQL = f"""
 WITH {FACT_CTE},
 o AS (SELECT DISTINCT customer_id, order_id, order_date FROM fact
-      WHERE order_status NOT IN ('cancelled', 'returned') AND customer_id IS NOT NULL),
+      WHERE order_status NOT IN ('cancelled', 'returned') AND customer_id IS NOT NULL AND order_date IS NOT NULL),
 g AS (SELECT customer_id, epoch_us(order_date) / 1e6
              - lag(epoch_us(order_date) / 1e6) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap,
              order_date FROM o)

@@ -112,8 +112,8 @@ def product_performance(products_dim: DataFrame, fact: DataFrame) -> DataFrame:
         F.coalesce(F.col("units"), F.lit(0)).cast("long").alias("total_units_sold"),
         zero_amount("rev").alias("total_revenue"), zero_amount("cst").alias("total_cost"),
         zero_amount("profit").alias("total_profit"), zero_amount("disc").alias("total_discounts"),
-        ratio(F.col("rev"), F.col("units")).alias("avg_selling_price"),
-        ratio(F.col("profit"), F.col("rev"), percent=True).alias("profit_margin_pct"),
+        ratio(zero_amount("rev"), F.col("units")).alias("avg_selling_price"),
+        ratio(zero_amount("profit"), F.col("rev"), percent=True).alias("profit_margin_pct"),
         "first_sale_date", "last_sale_date",
     )
     # One row per product, stored once; the four rank tables are computed from it and joined back.
@@ -242,8 +242,8 @@ base AS (
          CAST(coalesce(t.cost, 0) AS DECIMAL(18,2)) AS total_cost,
          CAST(coalesce(t.profit, 0) AS DECIMAL(18,2)) AS total_profit,
          CAST(coalesce(t.disc, 0) AS DECIMAL(18,2)) AS total_discounts,
-         {money_ratio("t.rev", "t.units")} AS avg_selling_price,
-         {percent_ratio("t.profit", "t.rev")} AS profit_margin_pct,
+         {money_ratio("coalesce(t.rev, 0)", "t.units")} AS avg_selling_price,
+         {percent_ratio("coalesce(t.profit, 0)", "t.rev")} AS profit_margin_pct,
          t.first_sale_date, t.last_sale_date
   FROM (SELECT DISTINCT * FROM products) p LEFT JOIN t ON p.product_id = t.product_id)
 SELECT *,

@@ -249,11 +249,10 @@ def _distinct(df: DataFrame, key: str) -> int:
     return int(df.agg(F.count_distinct(key)).first()[0])
 
 
-def synth_products(spark: SparkSession, data_dir: str, n: int | None = None, seed: int = 42,
+def synth_products(spark: SparkSession, data_dir: str, n: int = 200, seed: int = 42,
                    run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """A synthetic product catalogue over the categories table, as large as the stored catalogue unless ``n`` is given."""
-    raw = Raw(spark, data_dir)
-    return synth_product_table(raw.categories, n or _distinct(raw.products, "product_id"), seed, run_ts)
+    """A synthetic catalogue of ``n`` products over the categories table."""
+    return synth_product_table(Raw(spark, data_dir).categories, n, seed, run_ts)
 
 
 def synth_customers(spark: SparkSession, data_dir: str, seed: int = 42,
@@ -271,17 +270,15 @@ def synth_order_totals(spark: SparkSession, data_dir: str, seed: int = 42,
     return order_totals(orders, lines, seed)
 
 
-def weighted_sample(spark: SparkSession, data_dir: str, n: int | None = None, seed: int = 42) -> DataFrame:
-    """Customers of ``n`` orders (by default as many as the extract holds) drawn with replacement by segment weight."""
-    raw = Raw(spark, data_dir)
-    return draw_customers(raw.customers, n or _distinct(raw.order_headers, "order_id"), seed)
+def weighted_sample(spark: SparkSession, data_dir: str, n: int = 5000, seed: int = 42) -> DataFrame:
+    """Customers of ``n`` orders drawn with replacement by segment weight."""
+    return draw_customers(Raw(spark, data_dir).customers, n, seed)
 
 
-def synth_orders(spark: SparkSession, data_dir: str, n: int | None = None, seed: int = 42,
+def synth_orders(spark: SparkSession, data_dir: str, n: int = 5000, seed: int = 42,
                  run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Synthetic order headers for the customers table, by default as many as the extract's orders."""
-    raw = Raw(spark, data_dir)
-    return synth_order_table(raw.customers, n or _distinct(raw.order_headers, "order_id"), seed, run_ts)
+    """``n`` synthetic order headers for the customers table."""
+    return synth_order_table(Raw(spark, data_dir).customers, n, seed, run_ts)
 
 
 def sample_baskets(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
