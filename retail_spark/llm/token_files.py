@@ -83,13 +83,13 @@ class WordEncoder:
             new = parts
         stems = {part: _stem(part) for part in new}
         unknown = {stem for stem, _ in stems.values()} | {sign for _, sign in stems.values()}
-        unknown = sorted(unknown.difference(self.known), key=str.isalpha)
-        words = next((i for i, part in enumerate(unknown) if part.isalpha()), len(unknown))
-        self._learn(unknown[:words])
-        for start in range(words, len(unknown), 5000):
-            self._learn_words(unknown[start:start + 5000])
+        unknown.difference_update(self.known)
+        words = list(filter(str.isalpha, unknown))
+        self._learn(list(unknown.difference(words)))
+        for start in range(0, len(words), 5000):
+            self._learn_words(words[start:start + 5000])
         for part, (stem, sign) in stems.items():
-            self.known[part] = self.known[stem] + self.known[sign]
+            self.known[part] = self.known[stem] + self.known[sign] if sign else self.known[stem]
         return list(map(self.known.__getitem__, parts))
 
     def _learn(self, parts: list[str]) -> None:
