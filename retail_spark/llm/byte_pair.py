@@ -24,7 +24,8 @@ from retail_spark.llm.common import list_array, map_batches, table, text_bytes,
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # Words with the blank before them, numbers, other signs, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PIECES = 300_000
+CACHED_PIECES = 200_000
+CACHED_PAIRS = 400_000
 
 
 def read_ranks(vocabulary: bytes) -> dict[bytes, int]:
@@ -40,7 +41,7 @@ class BytePairs:
         self.longest = max(map(len, ranks), default=0)
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.usable = {token: rank for token, rank in ranks.items() if self.merged(token) == [rank]}
-        self.follows: dict[tuple[int, int], bool] = {}
+        self.follows: dict[int, bool] = {}
 
     def merged(self, piece: bytes) -> list[int]:
         """The encoding by its definition: merge the neighbours whose union has the lowest id until none is left."""
@@ -53,10 +54,12 @@ class BytePairs:
         return [self.ranks[p] for p in parts]
 
     def can_follow(self, before: int, token: int) -> bool:
-        known = self.follows.get((before, token))
+        pair = before << 32 | token
+        known = self.follows.get(pair)
         if known is None:
-            known = self.merged(self.tokens[before] + self.tokens[token]) == [before, token]
-            self.follows[before, token] = known
+            if len(self.follows) >= CACHED_PAIRS:
+                self.follows.clear()
+            known = self.follows[pair] = self.merged(self.tokens[before] + self.tokens[token]) == [before, token]
         return known
 
 

@@ -38,13 +38,14 @@ def map_batches(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator
                 schema: str | StructType, rows: int = ARROW_ROWS) -> DataFrame:
     """``mapInArrow`` in slices of at most ``rows`` rows, so that what a task makes of very long texts stays small.
 
-    Spark itself bounds the bytes of the batches it sends to Python.
+    The batches that Spark sends are kept small for the same reason.
     """
     def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, rows):
                 yield batch.slice(start, rows)
 
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(2 * ARROW_ROWS))
     return df.mapInArrow(lambda batches: fn(sliced(batches)), schema)
 
 
