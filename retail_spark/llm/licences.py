@@ -1,6 +1,6 @@
 """Find licence notices by comparing normalised text with licence templates.
 
-A text is cut into sentences, paragraphs and the whole, each a list of lower-case
+A text is cut into sentences, lines, paragraphs and the whole, each a list of lower-case
 words without punctuation. The similarity to a template is the Dice coefficient of
 the two sets of word pairs. A template can only reach a similarity of t with a
 piece whose number of pairs is between t / (2 - t) and (2 - t) / t times its own,
@@ -63,7 +63,7 @@ TEMPLATES: list[tuple[str, str]] = [
 ]
 
 _WORDS = re.compile(r"[^\W_]+").findall
-_SENTENCES = re.compile(r"(?<=[.!?:])\s+|\n").split
+_SENTENCES = re.compile(r"(?<=[.!?:])\s+").split
 _PARAGRAPHS = re.compile(r"\n[^\S\n]*\n").split
 
 
@@ -106,26 +106,30 @@ class TemplateIndex:
 
 
 def find_notices(text: str, index: TemplateIndex) -> list[Match]:
-    """Sentences, paragraphs and whole texts that match a template, in this order for each place of the text."""
-    found, at = [], 0
+    """The pieces of a text that match a template. A piece that is all of a larger one is compared once."""
+    found: list[Match] = []
 
-    def compare(words: list[str], first: int) -> None:
-        if best := index.best(words):
+    def compare(parts: list[list[str]], first: int) -> list[str]:
+        """Compare what ``parts`` make up together, unless it is one part that has been compared before."""
+        words = [word for part in parts for word in part]
+        if sum(map(bool, parts)) != 1 and (best := index.best(words)):
             found.append(Match(*best, first, len(words)))
-
-    whole: list[str] = []
-    paragraphs = _PARAGRAPHS(text.lower())
-    for paragraph in paragraphs:
-        sentences, words = [_WORDS(s) for s in _SENTENCES(paragraph)], []
-        for sentence in sentences:
-            compare(sentence, at + len(words))
-            words += sentence
-        if sum(map(bool, sentences)) > 1:
-            compare(words, at)
-        at += len(words)
-        whole += words
-    if len(paragraphs) > 1:
-        compare(whole, 0)
+        return words
+
+    at, paragraphs = 0, []
+    for paragraph in _PARAGRAPHS(text.lower()):
+        start, lines = at, []
+        for line in paragraph.split("\n"):
+            first, sentences = at, []
+            for sentence in _SENTENCES(line):
+                words = _WORDS(sentence)
+                if best := index.best(words):
+                    found.append(Match(*best, at, len(words)))
+                sentences.append(words)
+                at += len(words)
+            lines.append(compare(sentences, first))
+        paragraphs.append(compare(lines, start))
+    compare(paragraphs, 0)
     return found
 
 
