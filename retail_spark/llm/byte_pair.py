@@ -10,11 +10,13 @@ re-encodes what follows it.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ from retail_spark.llm.common import list_array, map_batches, table, text_bytes,
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # Words with the blank before them, numbers, other signs, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PIECES = 200_000
+CACHED_PIECES = 400_000
 CACHED_PAIRS = 400_000
 
 
@@ -118,13 +120,15 @@ class Encoder:
         self.pairs = BytePairs(read_ranks(vocabulary))
         self.split = regex.compile(pattern).findall
         self.pieces: dict[str, bytes] = {}
+        self.token_bytes = pa.array([self.pairs.tokens.get(i) for i in range(max(self.pairs.tokens, default=-1) + 1)],
+                                    pa.binary())
 
     def piece(self, piece: str) -> bytes:
         """Ids of one piece as 32-bit integers; a piece that is a token itself is that token."""
         data = piece.encode()
         whole = self.pairs.ranks.get(data)
         ids = [whole] if whole is not None else PrefixEncoding(self.pairs, data).tokens()
-        return np.array(ids, np.int32).tobytes()
+        return array("i", ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         known, out = self.pieces, []
@@ -139,8 +143,15 @@ class Encoder:
             out.append(ids)
         return np.frombuffer(b"".join(out), np.int32)
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.pairs.tokens.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> list[bytes | None]:
+        """The bytes of each list of ids; NULL for a NULL list."""
+        tokens = self.token_bytes.take(ids.flatten())
+        sizes = np.concatenate([[0], np.cumsum(pc.binary_length(tokens).to_numpy(zero_copy_only=False))]).astype(int)
+        joined = b"" if not len(tokens) else pc.binary_join(
+            pa.ListArray.from_arrays(pa.array([0, len(tokens)], pa.int32()), tokens), b"")[0].as_py()
+        ends = sizes[np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy())]
+        return [joined[start:end] if known else None
+                for start, end, known in zip([0, *ends.tolist()], ends.tolist(), ids.is_valid().to_pylist(), strict=False)]
 
 
 @lru_cache(maxsize=2)
@@ -178,8 +189,7 @@ def decode_ids(encoded: DataFrame, vocabulary: bytes, pattern: str = SPLIT_PATTE
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value, pattern)
         for batch in batches:
-            texts = [None if ids is None else encoder.decode(ids) for ids in batch.column(at).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(encoder.decode(batch.column(at)), pa.binary())],
                                              [*batch.schema.names, "decoded"])
 
     return map_batches(rest, decode, rest.withColumn("decoded", F.lit(None).cast("binary")).schema, rows=250)

@@ -53,7 +53,7 @@ def test_language_of_odd_rows(spark):
 
 def test_licence_notices(spark):
     text = ("Some words first.\nReleased under the MIT License.\n\nLICENSED!! UNDER!! CC!! BY-NC!! 4.0.\n"
-            "This work is licensed under the GNU General Public License, version 2. The licence of a shop.")
+            "This work is licensed under the GNU General Public License, version 2. The licence of a shop for cut flowers and for garden tools.")
     docs = spark.createDataFrame([(1, text), (2, None), (3, ""), (4, "a licence is a permission " * 5000)],
                                  "doc_id long, text string")
     found = {r["doc_id"]: [n["licence"] for n in r["notices"]] for r in licences.scan_licences(docs).collect()}
