@@ -4,24 +4,30 @@ Spark broadcasts automatically only below a small byte threshold estimated from
 file sizes, so a product table of millions of rows is joined by shuffling the
 much larger fact on the product key, and a hot product lands in one join group.
 Here the caller names an upper bound on the side's rows (usually the raw
-table's row count, which Parquet answers from file footers); up to
-``max_rows`` the side is broadcast, so the large side is neither shuffled nor
-skewed, and beyond it the join is left to the planner (sort-merge with
-adaptive skew splitting).
+table's row count, which Parquet answers from file footers). Rows times the
+width of the side's columns must stay within ``max_bytes``; beyond it the join
+is left to the planner (sort-merge with adaptive skew splitting).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# About 40 bytes per row in the broadcast hash table: 5 million rows stay near 200 MB.
-DEFAULT_BROADCAST_ROWS = 5_000_000
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+ROW_BYTES = 32      # what the hash table adds to each row
+TEXT_BYTES = 128    # labels, names and codes; long texts have no place in a broadcast side
 
 
-def broadcast_if_small(side: DataFrame, row_bound: int, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``side`` marked for broadcast when ``row_bound`` (an upper bound on its rows) is at most ``max_rows``."""
-    return F.broadcast(side) if row_bound <= max_rows else side
+def row_width(side: DataFrame) -> int:
+    """Bytes that one row of ``side`` takes in a broadcast hash table."""
+    return ROW_BYTES + sum(TEXT_BYTES if isinstance(f.dataType, T.StringType) else 16 for f in side.schema.fields)
+
+
+def broadcast_if_small(side: DataFrame, row_bound: int, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``side`` marked for broadcast when ``row_bound`` (an upper bound on its rows) rows fit ``max_bytes``."""
+    return F.broadcast(side) if row_bound * row_width(side) <= max_bytes else side
 
 
 def rows_upper_bound(df: DataFrame) -> int:

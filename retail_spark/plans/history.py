@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from retail_spark.functions.money import amount
 from retail_spark.operators.history import apply_extracts, version_at
-from retail_spark.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from retail_spark.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small
 from retail_spark.plans.marts import kept_sales
 from retail_spark.plans.sqltext import FACT_CTE
 from retail_spark.plans.warehouse import fact_from_raw
@@ -51,12 +51,23 @@ def refresh_history(spark: SparkSession, feed: DataFrame, base: str, name: str,
     return history_store.apply_run(spark, base, name, lambda open_rows: build(feed, open_rows))
 
 
+def apply_newest_customers(spark: SparkSession, feed: DataFrame, base: str) -> DataFrame:
+    """Apply the newest extract in ``feed`` to the stored customer history; the versions it closed and opened.
+
+    Applying the same extract again leaves the history as it is and reports the same versions.
+    """
+    run_ts = F.lit(feed.agg(F.max("extracted_at")).first()[0]).cast("timestamp_ntz")
+    history = refresh_history(spark, feed.filter(F.col("extracted_at") == run_ts), base, "snap_customers",
+                              customer_history)
+    return history.filter((F.col("valid_from") == run_ts) | (F.col("valid_to") == run_ts))
+
+
 def attributes_as_of(history: DataFrame, at) -> DataFrame:
     """Each customer's tracked attributes in the version valid at ``at``."""
     return version_at(history, at).select("customer_id", *CUSTOMER_TRACKED, "valid_from")
 
 
-def segment_sales(fact: DataFrame, history: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def segment_sales(fact: DataFrame, history: DataFrame, broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Kept revenue and orders by the customer segment valid when each order was placed.
 
     Lines are first reduced to one row per order; each order then meets only the
@@ -68,7 +79,7 @@ def segment_sales(fact: DataFrame, history: DataFrame, broadcast_rows: int = DEF
     orders = kept_sales(fact).groupBy("order_id", "customer_id", "order_date").agg(F.sum("gross_amount").alias("g"))
     checkpoint_root(fact.sparkSession)
     v = history.select(F.col("customer_id").alias("_c"), "segment", "valid_from", "valid_to").checkpoint()
-    v = broadcast_if_small(v, v.count(), broadcast_rows)
+    v = broadcast_if_small(v, v.count(), broadcast_bytes)
     cond = ((orders["customer_id"] == v["_c"]) & (v["valid_from"] <= orders["order_date"])
             & (v["valid_to"].isNull() | (orders["order_date"] < v["valid_to"])))
     j = orders.join(v, cond, "left")

@@ -1,13 +1,12 @@
 """Warehouse layer: customer and product dimensions, the calendar and the sales fact.
 
 The fact joins each order line to the latest version of its order and to its
-product. Lines are shuffled once, by ``order_id``: the same partitioning serves
-the repeat removal and the join with the current orders (whose version window is
-also keyed by ``order_id``). Orders with very many lines, found on a sample, are
-salted so that their lines spread over several tasks. The product side is
-broadcast after a row-count check, so the joined lines are not shuffled again by
-product and the hot product is no single join group; beyond the bound it is a
-sort-merge join whose hot product partition adaptive execution splits.
+product. Repeated lines are removed on (order, line), which spreads an order with
+very many lines over the tasks; the join then shuffles the lines by order, where
+adaptive execution splits a hot order. The product side is broadcast after a
+size check, so the joined lines are not shuffled again by product and the hot
+product is no single join group; beyond the bound it is a sort-merge join whose
+hot product partition adaptive execution splits.
 """
 
 from __future__ import annotations
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 from retail_spark.functions.labels import price_tier, stock_status, tenure_segment
 from retail_spark.functions.money import amount
 from retail_spark.operators.joins import broadcast_if_small, rows_upper_bound
-from retail_spark.operators.skew import hot_keys, salt_large, salt_small
 from retail_spark.operators.versions import distinct_by_key
 from retail_spark.plans.sqltext import FACT_CTE, percent_ratio
 from retail_spark.plans.staging import current_orders, stage_customers, stage_products
@@ -36,6 +34,13 @@ FACT_COLUMNS = [
     "order_date", "created_at",
 ]
 
+# The stored fact: its columns and the month it is partitioned by.
+STORED_FACT = """
+    sales_key long, order_id long, customer_id long, product_id long, date_key date, order_status string,
+    payment_method string, quantity int, unit_price decimal(10,2), discount decimal(10,2),
+    discounted_price decimal(18,2), gross_amount decimal(10,2), cost_amount decimal(18,2),
+    profit_amount decimal(18,2), order_date timestamp_ntz, created_at timestamp_ntz, order_month string"""
+
 
 def customer_dimension(customers: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """One row per customer with days since registration and a tenure segment."""
@@ -88,13 +93,11 @@ def calendar(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date
 
 
 def sales_fact(items: DataFrame, orders: DataFrame, products: DataFrame,
-               order_extra: tuple[str, ...] = (), product_extra: tuple[str, ...] = (),
-               hot_order_rows: int = 2_000_000) -> DataFrame:
+               order_extra: tuple[str, ...] = (), product_extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct order line whose order and product exist; every status kept.
 
     ``orders`` is the raw order extract (all versions); the latest version of
-    each order is used. Orders estimated to hold at least ``hot_order_rows``
-    lines are salted across several join tasks. ``order_extra`` and ``product_extra`` name further order
+    each order is used. ``order_extra`` and ``product_extra`` name further order
     and product columns to carry along (appended after the fact columns), so
     reports need no second join on the same keys.
     """
@@ -104,18 +107,8 @@ def sales_fact(items: DataFrame, orders: DataFrame, products: DataFrame,
     # Products are few next to lines: broadcast them when their count allows, so the joined
     # lines keep their order_id partitioning and the hot product is not one join group.
     prods = broadcast_if_small(prods, rows_upper_bound(products))
-    hot = hot_keys(items, "order_id", rows_upper_bound(items), hot_order_rows)
-    if hot is None:
-        # Lines are shuffled once by order_id; repeated lines are dropped on that partitioning.
-        lines = items.repartition("order_id").dropDuplicates(["order_id", "order_item_id"])
-        joined = lines.join(current, "order_id")
-    else:
-        # An order with very many lines is spread over several salts; copies of a line share
-        # a salt, so repeats still meet in one task and are dropped before the join.
-        lines = (salt_large(items, "order_id", hot, "order_item_id").repartition("order_id", "_salt")
-                 .dropDuplicates(["order_id", "_salt", "order_item_id"]))
-        joined = lines.join(salt_small(current, "order_id", hot), ["order_id", "_salt"]).drop("_salt")
-    joined = joined.join(prods, "product_id")
+    lines = items.dropDuplicates(["order_id", "order_item_id"])
+    joined = lines.join(current, "order_id").join(prods, "product_id")
     cost_amount = F.col("cost") * F.col("quantity")
     return joined.select(
         F.col("order_item_id").alias("sales_key"), "order_id", "customer_id", "product_id",

@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retail_spark.session import checkpoint_root
 from retail_spark.sources import versioned
 
 
@@ -55,7 +56,8 @@ def apply_run(spark: SparkSession, base: str, name: str,
 
     Returns the whole history after the run.
     """
-    state = step(read_open(spark, base, name))
+    checkpoint_root(spark)
+    state = step(read_open(spark, base, name)).checkpoint()  # written in two parts, computed once
     version = versioned.new_version_name()
     versioned.write_version(state.filter(F.col("valid_to").isNotNull()), base, f"{name}/closed", version=version)
     versioned.write_version(state.filter(F.col("valid_to").isNull()), base, f"{name}/open", version=version)

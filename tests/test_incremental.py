@@ -118,3 +118,33 @@ def test_latest_stored_date_reads_the_newest_month(spark, sf0001, tmp_dir):
     incremental.store_batch(spark, store, fact)
     assert incremental.stored_latest_order_date(spark, store) == fact.agg(F.max("order_date")).first()[0]
     assert incremental.stored_latest_order_date(spark, os.path.join(tmp_dir, "none")) is None
+
+
+def test_a_stopped_append_leaves_the_store_as_it_was(spark, sf0001, tmp_dir):
+    fact = fact_from_raw(Raw(spark, sf0001))
+    store = os.path.join(tmp_dir, "s")
+    early = fact.filter(F.col("order_date") < F.lit(dt.datetime(2025, 1, 1)))
+    late = fact.filter(F.col("order_date") >= F.lit(dt.datetime(2025, 1, 1)))
+    incremental.store_batch(spark, store, early)
+    # Half a batch without its success marker, as a run that was stopped leaves it.
+    part = os.path.join(store, "fact_sales", versioned.new_version_name(added=True))
+    late.limit(50).withColumn("order_month", F.lit("2026-06")).write.partitionBy("order_month").parquet(part)
+    os.remove(os.path.join(part, "_SUCCESS"))
+    assert incremental.read_store(spark, store).count() == early.count()
+    assert incremental.store_batch(spark, store, late) == "appended"
+    assert Counter(rows_of_spark(incremental.read_store(spark, store))) == Counter(rows_of_spark(fact))
+
+
+def test_repair_corrects_the_store_once(spark, sf0001, tmp_dir):
+    fact = fact_from_raw(Raw(spark, sf0001))
+    store = os.path.join(tmp_dir, "s")
+    status = F.when(F.col("sales_key") % 7 == 0, "lost").otherwise(F.col("order_status"))
+    drifted = fact.filter("sales_key % 5 != 0").withColumn("order_status", status)
+    extra = fact.limit(1).withColumn("sales_key", F.lit(-1).cast("long"))
+    incremental.store_batch(spark, store, drifted.unionByName(extra))
+    months = incremental.audit(incremental.read_store(spark, store), fact)
+    fixes = incremental.repair(spark, store, fact)
+    assert {r.action for r in fixes.select("action").distinct().collect()} == {"added", "changed", "removed"}
+    assert months.agg(F.sum("differing_keys")).first()[0] == fixes.count()
+    assert Counter(rows_of_spark(incremental.read_store(spark, store))) == Counter(rows_of_spark(fact))
+    assert incremental.repair(spark, store, fact).count() == 0

@@ -75,7 +75,7 @@ def test_hot_customer_join_is_split(spark, skewed):
         from retail_spark.sources.raw import Raw
         raw = Raw(spark, skewed)
         # Force the shuffled join that large version tables get.
-        df = history.segment_sales(fact_from_raw(raw), history.customer_history(raw.customer_feed), broadcast_rows=0)
+        df = history.segment_sales(fact_from_raw(raw), history.customer_history(raw.customer_feed), broadcast_bytes=0)
         df.collect()
         plan = df._jdf.queryExecution().executedPlan().toString()
     finally:
@@ -87,15 +87,10 @@ def test_hot_customer_join_is_split(spark, skewed):
     assert "SortMergeJoin(skew=true)" in plan and "AQEShuffleRead skewed" in plan, plan
 
 
-def test_salted_fact_equals_plain_fact(spark, skewed):
-    from collections import Counter
-
+def test_hot_order_and_repeated_lines_count_once(spark, skewed):
     from retail_spark.plans.warehouse import sales_fact
     from retail_spark.sources.raw import Raw
-    from tests.oracle import rows_of_spark
     raw = Raw(spark, skewed)
-    salted = sales_fact(raw.order_items, raw.order_headers, raw.products, hot_order_rows=500)
-    plain = sales_fact(raw.order_items, raw.order_headers, raw.products)
-    plan = salted._jdf.queryExecution().executedPlan().toString()
-    assert "_salt" in plan
-    assert Counter(rows_of_spark(salted)) == Counter(rows_of_spark(plain))
+    repeated = raw.order_items.unionByName(raw.order_items.filter("order_id = 3000"))
+    fact = sales_fact(repeated, raw.order_headers, raw.products)
+    assert fact.count() == raw.order_items.count() == fact.select("sales_key").distinct().count()
