@@ -67,9 +67,9 @@ def main(argv: list[str] | None = None) -> None:
         run_ts = dt.datetime.fromisoformat(args.run_ts) if args.run_ts else dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         report = freshness(Raw(spark, args.data), run_ts)
     else:
-        from retail_spark.plans.quality import check_results
+        from retail_spark.plans.quality import RAW_CHECKS, check_results
         from retail_spark.sources.raw import Raw
-        report = check_results(Raw(spark, args.data))
+        report = check_results(Raw(spark, args.data).table, RAW_CHECKS)
     report.show(200, truncate=False)
 
 

@@ -7,13 +7,17 @@ must hold a value, are restricted to a domain or must point to a parent row.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_spark.functions.money import amount
-from retail_spark.operators.checks import as_text, duplicates, null_counts, orphans, unaccepted
+from retail_spark.operators.checks import (
+    as_text, duplicates, missing_parents, null_counts, orphans, unaccepted, value_checks,
+)
 from retail_spark.operators.versions import distinct_by_key
 from retail_spark.plans.sqltext import CURRENT_ORDERS_CTE, FACT_CTE
 from retail_spark.plans.staging import current_orders
@@ -49,6 +53,19 @@ RELATIONSHIPS = [
     ("order_items", "product_id", "products", "product_id"),
 ]
 
+
+
+class Checks(NamedTuple):
+    """Declared checks: unique columns, required columns, closed domains and foreign keys."""
+
+    unique: list[tuple[str, str]]
+    not_null: dict[str, list[str]]
+    accepted: list[tuple[str, str, list]]
+    relationships: list[tuple[str, str, str, str]]
+
+
+RAW_CHECKS = Checks(UNIQUE, NOT_NULL, ACCEPTED, RELATIONSHIPS)
+
 # Freshness limits in hours (warn above, error above) for the tables that have a rule.
 FRESHNESS = [("customers", 24, 48), ("products", 24, 48), ("order_headers", 12, 24)]
 
@@ -87,24 +104,26 @@ def relationship_violations(raw: Raw) -> DataFrame:
                    for ct, cc, pt, pc in RELATIONSHIPS])
 
 
-def check_results(raw: Raw) -> DataFrame:
-    """One row per declared check with its failure count and pass flag."""
-    parts = []
-    for t, c in UNIQUE:
-        parts.append(duplicates(raw.table(t), c).agg(F.count(F.lit(1)).alias("failures"))
-                     .select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
-                             F.lit("unique").alias("check_name"), "failures"))
-    parts.append(not_null_failures(raw).select("table_name", "column_name", F.lit("not_null").alias("check_name"),
-                                               "failures"))
-    for t, c, vals in ACCEPTED:
-        parts.append(unaccepted(raw.table(t), c, vals).agg(F.count(F.lit(1)).alias("failures"))
-                     .select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
-                             F.lit("accepted_values").alias("check_name"), "failures"))
-    for ct, cc, pt, pc in RELATIONSHIPS:
-        parts.append(orphans(raw.table(ct), cc, raw.table(pt), pc)
-                     .agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("failures"))
-                     .select(F.lit(ct).alias("table_name"), F.lit(cc).alias("column_name"),
-                             F.lit("relationships").alias("check_name"), "failures"))
+def check_results(table: Callable[[str], DataFrame], checks: Checks) -> DataFrame:
+    """One row per declared check with its failure count and pass flag; ``table`` gives a table by its name.
+
+    Each table is read once for all its required columns and domains, once for
+    all its foreign keys and once for each unique column.
+    """
+    parts = [duplicates(table(t), c).agg(F.count(F.lit(1)).alias("failures"))
+             .select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.lit("unique").alias("check_name"),
+                     "failures") for t, c in checks.unique]
+    domains = {t: {c: values for owner, c, values in checks.accepted if owner == t} for t, _, _ in checks.accepted}
+    for t in dict.fromkeys([*checks.not_null, *domains]):
+        parts.append(value_checks(table(t), checks.not_null.get(t, []), domains.get(t, {}))
+                     .select(F.lit(t).alias("table_name"), "*"))
+    for t in dict.fromkeys(child for child, _, _, _ in checks.relationships):
+        parents = {c: (table(parent), key) for child, c, parent, key in checks.relationships if child == t}
+        missing = missing_parents(table(t), parents).groupBy().pivot("column_name", list(parents)).sum("rows")
+        parts.append(missing.select(F.inline(F.array(*[
+            F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
+                     F.lit("relationships").alias("check_name"), F.coalesce(F.col(c), F.lit(0)).alias("failures"))
+            for c in parents]))))
     return _union(parts).select("table_name", "column_name", "check_name",
                                 F.col("failures").cast("long").alias("failures"),
                                 (F.col("failures") == 0).alias("passed"))
@@ -113,12 +132,8 @@ def check_results(raw: Raw) -> DataFrame:
 def fact_relationship_violations(fact: DataFrame, customers_dim: DataFrame, products_dim: DataFrame,
                                  dates: DataFrame) -> DataFrame:
     """Fact values missing from their dimension: (column_name, value, rows)."""
-    checks = [("customer_id", customers_dim, "customer_id"), ("product_id", products_dim, "product_id"),
-              ("date_key", F.broadcast(dates), "date_key")]
-    return _union([
-        orphans(fact, col, dim, key).select(F.lit(col).alias("column_name"),
-                                            as_text(F.col("value")).alias("value"), "rows")
-        for col, dim, key in checks])
+    return missing_parents(fact, {"customer_id": (customers_dim, "customer_id"),
+                                  "product_id": (products_dim, "product_id"), "date_key": (dates, "date_key")})
 
 
 def freshness(raw: Raw, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
@@ -185,7 +200,7 @@ def shared_emails(customers: DataFrame) -> DataFrame:
 
 def category_mismatches(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Products whose category name differs from the category table's name for their id (NULLs differ)."""
-    cats = F.broadcast(categories.select(F.col("id").alias("category_id"), F.col("name").alias("expected_name")))
+    cats = categories.select(F.col("id").alias("category_id"), F.col("name").alias("expected_name"))
     j = distinct_by_key(products, "product_id").join(cats, "category_id", "left")
     return (j.filter(~F.coalesce(F.col("category_name") == F.col("expected_name"), F.lit(False)))
             .select("product_id", "category_id", "category_name", "expected_name"))
@@ -215,7 +230,7 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The check suite: one row per declared check with failures and passed."""
-    return check_results(Raw(spark, data_dir))
+    return check_results(Raw(spark, data_dir).table, RAW_CHECKS)
 
 
 def check_fact_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,16 +290,21 @@ CHECK_RELATIONSHIPS_SQL = "\nUNION ALL\n".join(
     f"WHERE {cc} IS NOT NULL AND {cc} NOT IN (SELECT {pc} FROM {pt} WHERE {pc} IS NOT NULL) GROUP BY {cc}"
     for ct, cc, pt, pc in RELATIONSHIPS)
 
-RUN_DATA_TESTS_SQL = "SELECT *, failures = 0 AS passed FROM (\n" + "\nUNION ALL\n".join(
-    [f"SELECT '{t}' AS table_name, '{c}' AS column_name, 'unique' AS check_name, "
-     f"(SELECT count(*) FROM (SELECT {c} FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)) AS failures"
-     for t, c in UNIQUE]
-    + [f"SELECT '{t}', '{c}', 'not_null', (SELECT count(*) FROM {t} WHERE {c} IS NULL)"
-       for t, cols in NOT_NULL.items() for c in cols]
-    + [f"SELECT '{t}', '{c}', 'accepted_values', (SELECT count(DISTINCT {c}) FROM {t} "
-       f"WHERE {c} NOT IN ({', '.join(repr(v) for v in vals)}))" for t, c, vals in ACCEPTED]
-    + [f"SELECT '{ct}', '{cc}', 'relationships', (SELECT count(*) FROM {ct} WHERE {cc} IS NOT NULL AND {cc} NOT IN "
-       f"(SELECT {pc} FROM {pt} WHERE {pc} IS NOT NULL))" for ct, cc, pt, pc in RELATIONSHIPS]) + "\n)"
+def suite_sql(checks: Checks) -> str:
+    """Reference SQL for a suite of checks over tables of the declared names."""
+    parts = [f"SELECT '{t}' AS table_name, '{c}' AS column_name, 'unique' AS check_name, (SELECT count(*) FROM "
+             f"(SELECT {c} FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)) AS failures"
+             for t, c in checks.unique]
+    parts += [f"SELECT '{t}', '{c}', 'not_null', (SELECT count(*) FROM {t} WHERE {c} IS NULL)"
+              for t, cols in checks.not_null.items() for c in cols]
+    parts += [f"SELECT '{t}', '{c}', 'accepted_values', (SELECT count(DISTINCT {c}) FROM {t} "
+              f"WHERE {c} NOT IN ({', '.join(repr(v) for v in vals)}))" for t, c, vals in checks.accepted]
+    parts += [f"SELECT '{ct}', '{cc}', 'relationships', (SELECT count(*) FROM {ct} WHERE {cc} IS NOT NULL AND {cc} "
+              f"NOT IN (SELECT {pc} FROM {pt} WHERE {pc} IS NOT NULL))" for ct, cc, pt, pc in checks.relationships]
+    return "SELECT *, failures = 0 AS passed FROM (\n" + "\nUNION ALL\n".join(parts) + "\n)"
+
+
+RUN_DATA_TESTS_SQL = suite_sql(RAW_CHECKS)
 
 ROW_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}"

@@ -9,45 +9,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_spark.functions.money import amount, ratio
 from retail_spark.operators.versions import latest_version
 from retail_spark.plans.sqltext import percent_ratio
 from retail_spark.sources.raw import Raw
 
 
+def _after(columns: list[str], column: str, expression: str) -> list[str]:
+    """The columns with a derived one placed after ``column``."""
+    pos = columns.index(column) + 1
+    return [*columns[:pos], expression, *columns[pos:]]
+
+
+def _percent(part: str, whole: str) -> str:
+    """``part`` as a percentage of ``whole``, rounded once to 2 places; NULL on a zero or NULL ``whole``."""
+    return (f"CAST(round(try_divide(CAST({part} AS DECIMAL(18,2)) * 100, nullif(CAST({whole} AS DECIMAL(20,2)), 0)), 2)"
+            " AS DECIMAL(18,2))")
+
+
+def staged_columns(table: str, columns: list[str]) -> list[str]:
+    """The staged form of a raw table's columns, as SQL expressions.
+
+    Customers gain a full name (NULL if either part is), products the unit margin
+    and its percentage of the price, orders their calendar day, and order lines
+    the discounted price and the discount as a percentage of the unit price.
+    """
+    if table == "customers":
+        return _after(columns, "last_name", "concat(first_name, ' ', last_name) AS full_name")
+    if table == "products":
+        renamed = ["name AS product_name" if c == "name" else c for c in columns]
+        margin = _after(renamed, "cost", "CAST(price - cost AS DECIMAL(18,2)) AS profit_margin")
+        return _after(margin, margin[margin.index("cost") + 1], f"{_percent('price - cost', 'price')} AS margin_percent")
+    if table == "order_headers":
+        return _after(columns, "order_date", "CAST(order_date AS DATE) AS order_date_day")
+    return [*columns, "CAST(unit_price - discount AS DECIMAL(18,2)) AS discounted_price",
+            f"{_percent('discount', 'unit_price')} AS discount_percent"]
+
+
 def stage_customers(customers: DataFrame) -> DataFrame:
-    """Add ``full_name`` (first, space, last; NULL if either part is NULL) after ``last_name``."""
-    cols = [c for c in customers.columns]
-    pos = cols.index("last_name") + 1
-    full = F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("full_name")
-    return customers.select(*cols[:pos], full, *cols[pos:])
+    """Customers with their full name."""
+    return customers.selectExpr(*staged_columns("customers", customers.columns))
 
 
 def stage_products(products: DataFrame) -> DataFrame:
-    """Rename ``name`` to ``product_name``; add the unit margin and the margin percent of price."""
-    return products.select(
-        "product_id", "sku", F.col("name").alias("product_name"), "description", "category_id",
-        "category_name", "price", "cost",
-        amount(F.col("price") - F.col("cost")).alias("profit_margin"),
-        ratio(F.col("price") - F.col("cost"), F.col("price"), percent=True).alias("margin_percent"),
-        "stock_quantity", "is_active", "created_at", "updated_at",
-    )
+    """Products with ``name`` as ``product_name``, the unit margin and the margin percent of price."""
+    return products.selectExpr(*staged_columns("products", products.columns))
 
 
 def stage_orders(orders: DataFrame) -> DataFrame:
-    """Add ``order_date_day``, the calendar day of ``order_date``, after it."""
-    cols = orders.columns
-    pos = cols.index("order_date") + 1
-    return orders.select(*cols[:pos], F.to_date("order_date").alias("order_date_day"), *cols[pos:])
+    """Orders with ``order_date_day``, the calendar day of ``order_date``."""
+    return orders.selectExpr(*staged_columns("order_headers", orders.columns))
 
 
 def stage_order_items(items: DataFrame) -> DataFrame:
-    """Add the per-unit discounted price and the discount as a percent of the unit price."""
-    return items.select(
-        *items.columns,
-        amount(F.col("unit_price") - F.col("discount")).alias("discounted_price"),
-        ratio(F.col("discount"), F.col("unit_price"), percent=True).alias("discount_percent"),
-    )
+    """Order lines with the discounted unit price and the discount percent."""
+    return items.selectExpr(*staged_columns("order_items", items.columns))
 
 
 def current_orders(orders: DataFrame) -> DataFrame:

@@ -36,3 +36,23 @@ def test_failed_check_skips_dependants(spark, sf0001, tmp_dir):
     assert report["fact_sales"].status == "skipped"
     assert report["mart_product_performance"].status == "skipped"
     assert report["dim_customers"].status == "built"
+
+
+def test_refresh_continues_from_the_built_fact(spark, sf0001, tmp_dir):
+    from retail_spark.plans import incremental
+    raw = Raw(spark, sf0001)
+    report = {r.table_name: r for r in pipeline.build(spark, sf0001, tmp_dir).collect()}
+    assert report["stg_orders"].row_count == raw.order_headers.count()
+    assert incremental.refresh_fact(spark, raw.order_items, raw.order_headers, raw.products, tmp_dir) == "unchanged"
+
+
+def test_published_names_hold_their_models(spark, sf0001):
+    from collections import Counter
+
+    from retail_spark.plans import staging
+    from tests.oracle import rows_of_spark
+    first = pipeline.publish_models(spark, sf0001).collect()
+    assert len(first) == 13 and sorted(pipeline.publish_models(spark, sf0001).collect()) == sorted(first)
+    for name, job in [("stg_products", staging.stg_products), ("stg_order_items", staging.stg_order_items)]:
+        view, job = spark.table(f"staging.{name}"), job(spark, sf0001)
+        assert view.dtypes == job.dtypes and Counter(rows_of_spark(view)) == Counter(rows_of_spark(job))
