@@ -2,7 +2,8 @@
 
 Commands:
   build      checked rebuild of histories, dimensions, fact and marts into a warehouse folder
-  load       checked load of the five raw extracts into a warehouse folder
+  load       checked load of the five raw extracts into a warehouse folder (``--csv`` for headed CSV files)
+  publish    write every model and publish it under its layer's name
   refresh    one run of the incremental sales fact (``--full`` rebuilds it)
   snapshot   apply the customer and product extracts to the stored histories
   compact    fold the histories' closed versions into one base folder each
@@ -21,12 +22,14 @@ from retail_spark.session import build_session
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="retail_spark")
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("build", "load", "refresh", "snapshot", "compact", "freshness", "checks"):
+    for name in ("build", "load", "refresh", "snapshot", "compact", "freshness", "checks", "publish"):
         p = sub.add_parser(name)
         if name != "compact":
             p.add_argument("--data", required=True, help="folder of the raw extracts (<table>.parquet)")
         if name in ("build", "load", "refresh", "snapshot", "compact"):
             p.add_argument("--out", required=True, help="warehouse folder")
+        if name == "load":
+            p.add_argument("--csv", action="store_true", help="the extracts are headed CSV files or folders")
         if name == "refresh":
             p.add_argument("--full", action="store_true", help="rebuild the fact instead of adding newer orders")
         if name == "freshness":
@@ -38,8 +41,11 @@ def main(argv: list[str] | None = None) -> None:
         from retail_spark.plans.pipeline import build
         report = build(spark, args.data, args.out)
     elif args.command == "load":
-        from retail_spark.sources.load import load_tables
-        report = load_tables(spark, args.data, args.out)
+        from retail_spark.sources.load import load_csv_folder, load_tables
+        report = (load_csv_folder if args.csv else load_tables)(spark, args.data, args.out)
+    elif args.command == "publish":
+        from retail_spark.plans.pipeline import publish_models
+        report = publish_models(spark, args.data)
     elif args.command == "refresh":
         from retail_spark.plans.incremental import refresh_fact
         from retail_spark.sources.raw import Raw

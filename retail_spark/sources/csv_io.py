@@ -10,6 +10,7 @@ never reinterpreted.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType
 
 from retail_spark.sources.raw import RAW_TABLES, SCHEMAS, Raw, conform
 
@@ -24,18 +25,27 @@ _OPTIONS = {
 _WRITE_OPTIONS = {**_OPTIONS, "emptyValue": '""'}
 # On reading, an unquoted empty field is NULL and a quoted one is the empty string: the parser
 # reports unquoted empty fields as the null marker, which then maps to NULL.
-_READ_OPTIONS = {**_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
+# Files whose headers differ within one folder are an error, not read by position.
+_READ_OPTIONS = {**_OPTIONS, "nullValue": "\u0000", "emptyValue": "", "enforceSchema": "false"}
+# A file that may hold line breaks inside values is read by one task, so written files stay small.
+ROWS_PER_FILE = 1_000_000
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a folder of headed CSV files (no index column)."""
-    df.write.mode("errorifexists").options(**_WRITE_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**_WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+
+
+def read_text(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Every column of a headed CSV file or folder as text; tables without text are split within files."""
+    has_text = any(isinstance(f.dataType, StringType) for f in SCHEMAS[table].fields)
+    return (spark.read.options(**_READ_OPTIONS).option("multiLine", str(has_text).lower())
+            .option("inferSchema", "false").csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a headed CSV folder written for ``table``, binding by header name and casting to its schema."""
-    text = spark.read.options(**_READ_OPTIONS).option("inferSchema", "false").csv(path)
-    return conform(text, SCHEMAS[table])
+    return conform(read_text(spark, path, table), SCHEMAS[table])
 
 
 def export_tables(spark: SparkSession, data_dir: str, out_dir: str, tables=RAW_TABLES) -> dict[str, str]:

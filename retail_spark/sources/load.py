@@ -4,15 +4,22 @@ A row breaks a table's constraints when its key (first column) is NULL, when its
 key occurs on more than one row (every copy counts), or when a string is longer
 than the column's declared limit. A table with any such row is not written and
 keeps its previous version; a clean table becomes the table's next version.
+
+Extracts that arrive as headed CSV files are read as text first. A column that
+the table does not have, or a value that does not fit its column's type, fails
+the table too, and what was wrong is kept beside it as ``<table>_violations``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import warnings
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from retail_spark.sources import versioned
-from retail_spark.sources.raw import KEYS, LENGTH_LIMITS, RAW_TABLES, Raw
+from retail_spark.sources import csv_io, versioned
+from retail_spark.sources.raw import KEYS, LENGTH_LIMITS, RAW_TABLES, SCHEMAS, Raw, conform
 
 
 def _too_long_columns(table: str):
@@ -42,15 +49,20 @@ def violations(df: DataFrame, table: str) -> DataFrame:
                     F.col("rows").cast("long").alias("rows")))
 
 
-def load_stats(df: DataFrame, table: str) -> DataFrame:
+def load_stats(df: DataFrame, table: str, unfit: Column | None = None) -> DataFrame:
     """One row: rows_read and violating_rows (rows breaking at least one rule, each counted once).
 
+    ``unfit`` marks rows that are violations for a further reason.
+
     Aggregates per key first (map-side combined), so a repeated key is one row
     per task before the shuffle, however many copies it has.
     """
     key = KEYS[table]
+    faulty = F.size(_too_long_columns(table)) > 0
+    if unfit is not None:
+        faulty = faulty | unfit
     per_key = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.size(_too_long_columns(table)) > 0).alias("tl"))
+        F.count(F.lit(1)).alias("n"), F.count_if(faulty).alias("tl"))
     bad = (F.when(F.col(key).isNull(), F.col("n")).when(F.col("n") > 1, F.col("n")).otherwise(F.col("tl")))
     return per_key.agg(F.sum("n").cast("long").alias("rows_read"),
                        F.coalesce(F.sum(bad), F.lit(0)).cast("long").alias("violating_rows"))
@@ -84,6 +96,53 @@ def load_tables(spark: SparkSession, data_dir: str, warehouse_dir: str, tables=R
         report, "table_name string, status string, rows_read long, violating_rows long, row_count long")
 
 
+def typed_columns(text: DataFrame, table: str) -> DataFrame:
+    """A text extract in its declared types, with ``_unfit``: the columns whose value does not fit (and reads NULL)."""
+    fields = [f for f in SCHEMAS[table].fields if f.name in text.columns]
+    unfit = F.array_compact(F.array(*[
+        F.when(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(), F.lit(f.name))
+        for f in fields]))
+    typed = text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields], unfit.alias("_unfit"))
+    return conform(typed, StructType([*SCHEMAS[table].fields, typed.schema["_unfit"]]))
+
+
+def load_csv_folder(spark: SparkSession, folder: str, warehouse_dir: str, tables=RAW_TABLES) -> DataFrame:
+    """Load the headed CSV extracts in ``folder`` (``<table>.csv`` or ``<table>``, a file or a folder of files).
+
+    Columns bind by header name in any order. Only valid tables are replaced;
+    one report row per table.
+    """
+    report = []
+    for table in tables:
+        found = [path for path in (f"{folder.rstrip('/')}/{table}.csv", f"{folder.rstrip('/')}/{table}")
+                 if _exists(spark, path)]
+        status, rows_read, unknown, violating = "missing", 0, [], 0
+        if found:
+            text = csv_io.read_text(spark, found[0], table)
+            unknown = sorted(set(text.columns) - set(SCHEMAS[table].fieldNames()))
+            df = typed_columns(text, table)
+            rows_read, violating = load_stats(df, table, F.size("_unfit") > 0).first()
+            status = "failed" if unknown or violating else "loaded"
+        else:
+            warnings.warn(f"no extract of {table} in {folder}; its table stays as it was", stacklevel=2)
+        if status == "loaded":
+            versioned.write_version(df.drop("_unfit"), warehouse_dir, table)
+        elif status == "failed":
+            unfit = (df.select(F.col(KEYS[table]).cast("string").alias("key_value"),
+                               F.explode("_unfit").alias("column_name"))
+                     .groupBy("column_name", "key_value").agg(F.count(F.lit(1)).alias("rows"))
+                     .select(F.lit(table).alias("table_name"), F.lit("wrong_type").alias("rule"), "column_name",
+                             "key_value", "rows"))
+            columns = spark.createDataFrame([(table, "unknown_column", c, None, rows_read) for c in unknown],
+                                            unfit.schema)
+            versioned.write_version(violations(df.drop("_unfit"), table).unionByName(unfit).unionByName(columns),
+                                    warehouse_dir, f"{table}_violations")
+        stored = versioned.read_current(spark, warehouse_dir, table)
+        report.append((table, status, rows_read or 0, len(unknown), violating, stored.count() if stored else 0))
+    return spark.createDataFrame(report, "table_name string, status string, rows_read long, unknown_columns long, "
+                                         "violating_rows long, row_count long")
+
+
 # Jobs over a folder of raw extracts.
 
 def load_violations(spark: SparkSession, data_dir: str) -> DataFrame:
