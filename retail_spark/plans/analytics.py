@@ -209,6 +209,32 @@ def state_revenue(fact: DataFrame) -> DataFrame:
                                               amount(F.sum("r")).alias("revenue"))
 
 
+def restated_revenue(orders: DataFrame) -> DataFrame:
+    """Revenue by order month and by the month in which it was booked or later revised.
+
+    Every version of an order is worth its subtotal, or nothing once cancelled,
+    returned or without status. The first version books the order; each later
+    one revises it by the difference from the version before.
+    """
+    versions = Window.partitionBy("order_id").orderBy("updated_at")
+    worth = F.when(F.col("status").isNull() | F.col("status").isin("cancelled", "returned"), 0).otherwise(
+        F.coalesce("subtotal", F.lit(0))).cast("decimal(18,2)")
+    whole_order = versions.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    changes = (distinct_by_key(orders.select("order_id", "order_date", "status", "subtotal", "updated_at"),
+                               ["order_id", "updated_at"]).withColumn("worth", worth)
+               .select("order_id", F.date_format(F.last("order_date").over(whole_order), "yyyy-MM").alias("order_month"),
+                       F.date_format("updated_at", "yyyy-MM").alias("booked_month"), "worth",
+                       F.lag("worth").over(versions).alias("before")))
+    first, change = F.col("before").isNull(), F.col("worth") - F.col("before")
+    # One row for each order and month first, so that revised orders can simply be counted.
+    per_order = changes.groupBy("order_id", "order_month", "booked_month").agg(
+        F.count_if(first).alias("new"), F.sum(F.when(first, F.col("worth"))).alias("new_worth"),
+        F.max(F.coalesce(change != 0, F.lit(False)).cast("int")).alias("revised"), F.sum(change).alias("change"))
+    return per_order.groupBy("order_month", "booked_month").agg(
+        F.sum("new").alias("new_orders"), zero_amount(F.sum("new_worth")).alias("new_revenue"),
+        F.sum("revised").alias("revised_orders"), zero_amount(F.sum("change")).alias("revised_revenue"))
+
+
 def revenue_deciles(lifetime: DataFrame) -> DataFrame:
     """Buyers in ten equal-sized groups by lifetime revenue, with each group's revenue share."""
     # Counted and then ranked: stored once, so that the mart runs once.
@@ -329,6 +355,11 @@ def customer_revenue_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_deciles(customer_lifetime(customer_dimension(raw.customers), fact_from_raw(raw), DEFAULT_AS_OF))
 
 
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's revenue changed after it was first booked."""
+    return restated_revenue(Raw(spark, data_dir).order_headers)
+
+
 def days_of_stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days of stock left at the last 28 days' selling rate for each active product."""
     raw = Raw(spark, data_dir)
@@ -341,6 +372,20 @@ def revenue_bridge_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_bridge(raw.order_headers, raw.order_items)
 
 
+REVENUE_RESTATEMENTS_SQL = """
+WITH v AS (SELECT DISTINCT order_id, order_date, updated_at,
+                  CASE WHEN status IS NULL OR status IN ('cancelled', 'returned') THEN 0 ELSE coalesce(subtotal, 0) END AS w
+           FROM order_headers),
+c AS (SELECT order_id, strftime(last_value(order_date) OVER (PARTITION BY order_id ORDER BY updated_at
+               ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING), '%Y-%m') AS order_month,
+             strftime(updated_at, '%Y-%m') AS booked_month, w,
+             lag(w) OVER (PARTITION BY order_id ORDER BY updated_at) AS b FROM v)
+SELECT order_month, booked_month, count(*) FILTER (WHERE b IS NULL) AS new_orders,
+       CAST(coalesce(sum(w) FILTER (WHERE b IS NULL), 0) AS DECIMAL(18,2)) AS new_revenue,
+       count(DISTINCT order_id) FILTER (WHERE w <> b) AS revised_orders,
+       CAST(coalesce(sum(w - b), 0) AS DECIMAL(18,2)) AS revised_revenue
+FROM c GROUP BY order_month, booked_month"""
+
 ORDER_STATUS_TRANSITIONS_SQL = """
 WITH v AS (SELECT DISTINCT order_id, updated_at, status FROM order_headers),
 p AS (SELECT lag(status) OVER w AS from_status, status AS to_status, lag(updated_at) OVER w AS prev

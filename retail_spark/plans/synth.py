@@ -18,6 +18,7 @@ from retail_spark.operators.joins import broadcast_if_small
 from retail_spark.operators.sampling import running_total, uniform, uniform_int, weighted_draws
 from retail_spark.operators.versions import distinct_by_key
 from retail_spark.plans.staging import current_orders
+from retail_spark.session import checkpoint_root
 from retail_spark.sources.raw import MONEY, Raw
 
 DEFAULT_RUN_TS = dt.datetime(2026, 7, 1)
@@ -232,7 +233,8 @@ def shop_dataset(categories: DataFrame, n_customers: int, n_products: int, n_ord
     customers = synth_customer_table(spark, n_customers, seed, run_ts)
     products = synth_product_table(categories, n_products, seed, run_ts)
     orders = synth_order_table(customers, n_orders, seed, run_ts)
-    lines = price_basket_lines(fill_baskets(orders, customers, products, seed), products)
+    checkpoint_root(spark)
+    lines = price_basket_lines(fill_baskets(orders, customers, products, seed), products).checkpoint()  # also totalled
     return {"categories": categories, "customers": customers, "products": products,
             "order_headers": order_totals(orders, lines, seed), "order_items": lines}
 
