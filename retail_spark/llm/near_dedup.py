@@ -142,9 +142,11 @@ def _side_links(pairs: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     b = (100 - percent) / (100 + percent)
     group = pairs.join(labels.withColumnRenamed("node", "doc"), "doc", "left") \
         .withColumn("label", F.coalesce("label", "doc"))
-    mixed = (group.groupBy("pivot").agg(F.min("label").alias("low"), F.max("label").alias("high"),
-                                        F.bool_or(~F.col("linked")).alias("outsiders"))
-             .filter(F.col("outsiders") & (F.col("low") < F.col("high"))).select("pivot"))
+    # What is known of each pivot is stored before it is joined: a join with a stored table can split a large pivot.
+    mixed = stored(group.groupBy("pivot")
+                   .agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("docs"),
+                        F.bool_or(~F.col("linked")).alias("outsiders"))
+                   .filter(F.col("outsiders") & (F.col("low") < F.col("high"))).select("pivot", "docs"), "mixed-pivots")
     own, pivot, diff = F.col("n_doc"), F.col("n_pivot"), F.col("n_diff")
     # The overlap that a link needs at least: with an outsider, and with any document at all.
     with_outsider = F.greatest(F.lit(1), F.ceil((diff - b * own + b * pivot) / 2 - 1e-6))
@@ -152,11 +154,10 @@ def _side_links(pairs: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     group = group.join(mixed, "pivot", "left_semi")
     # At most sixteen times as many as a document has on average.
     common = (group.select("pivot", F.explode("differences").alias("shingle")).groupBy("pivot", "shingle").count()
-              .join(group.groupBy("pivot").agg(F.count(F.lit(1)).alias("docs")), "pivot")
-              .filter(F.col("count") * 16 >= F.col("docs")).groupBy("pivot")
+              .join(mixed, "pivot").filter(F.col("count") * 16 >= F.col("docs")).groupBy("pivot")
               .agg(F.array_sort(F.collect_list(F.struct("count", "shingle"))).alias("common"))
               .select("pivot", F.col("common.shingle").alias("common")))
-    group = (group.join(common, "pivot", "left").withColumn("common", F.coalesce("common", F.array()))
+    group = (group.join(stored(common, "common-differences"), "pivot", "left").withColumn("common", F.coalesce("common", F.array()))
              .withColumn("differences", F.concat(F.array_sort(F.array_except("differences", "common")),
                                                  F.array_intersect("common", "differences")))
              .withColumn("short", (diff - with_outsider + 1).cast("int"))
