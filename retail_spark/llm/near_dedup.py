@@ -202,8 +202,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .filter("pivot < last").drop("last")
     pairs = stored(members.join(pivots, "band").filter("pivot < doc").select("pivot", "doc").distinct(), "band-pairs")
     compared = pairs.select(F.col("pivot").alias("id")).union(pairs.select("doc"))
-    sets = stored(_shingles_of(texts, compared, words), "shingle-sets")
-    pairs = stored(_pivot_differences(pairs, sets.dropDuplicates(["id"]), percent), "pivot-differences")
+    # Repeated ids go before the sets are stored, so that the joins with them can split a large pivot.
+    sets = stored(_shingles_of(texts, compared, words).dropDuplicates(["id"]), "shingle-sets")
+    pairs = stored(_pivot_differences(pairs, sets, percent), "pivot-differences")
 
     links = pairs.filter("linked").select(F.col("pivot").alias("src"), F.col("doc").alias("dst"))
     ends = links.select(F.col("src").alias("node")).union(links.select("dst"))
