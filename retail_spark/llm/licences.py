@@ -1,7 +1,8 @@
 """Find licence notices by comparing normalised text with licence templates.
 
 A text is cut into sentences, lines, paragraphs and the whole, each a list of lower-case
-words without punctuation. The similarity to a template is the Dice coefficient of
+words without punctuation. Sentences are formed within a line and also across the line
+breaks of a paragraph, since notices are often wrapped. The similarity to a template is the Dice coefficient of
 the two sets of word pairs. A template can only reach a similarity of t with a
 piece whose number of pairs is between t / (2 - t) and (2 - t) / t times its own,
 so most pieces are compared with few templates or none.
@@ -64,7 +65,8 @@ TEMPLATES: list[tuple[str, str]] = [
 
 _WORDS = re.compile(r"[^\W_]+").findall
 _SENTENCES = re.compile(r"(?<=[.!?:])\s+").split
-_PARAGRAPHS = re.compile(r"\n[^\S\n]*\n").split
+# Lines without a word, such as a comment sign alone, are between paragraphs.
+_PARAGRAPHS = re.compile(r"\n[\W_]*\n").split
 
 
 class Match(NamedTuple):
@@ -105,32 +107,32 @@ class TemplateIndex:
         return (self.names[-place], score) if score >= self.least else None
 
 
-def find_notices(text: str, index: TemplateIndex) -> list[Match]:
-    """The pieces of a text that match a template. A piece that is all of a larger one is compared once."""
-    found: list[Match] = []
-
-    def compare(parts: list[list[str]], first: int) -> list[str]:
-        """Compare what ``parts`` make up together, unless it is one part that has been compared before."""
-        words = [word for part in parts for word in part]
-        if sum(map(bool, parts)) != 1 and (best := index.best(words)):
-            found.append(Match(*best, first, len(words)))
-        return words
-
-    at, paragraphs = 0, []
+def _pieces(text: str) -> tuple[list[str], list[tuple[int, int]]]:
+    """The words of a text, and where its pieces begin and end among them, each place once and in order."""
+    words: list[str] = []
+    places = set()
     for paragraph in _PARAGRAPHS(text.lower()):
-        start, lines = at, []
+        start = sentence = len(words)
         for line in paragraph.split("\n"):
-            first, sentences = at, []
-            for sentence in _SENTENCES(line):
-                words = _WORDS(sentence)
-                if best := index.best(words):
-                    found.append(Match(*best, at, len(words)))
-                sentences.append(words)
-                at += len(words)
-            lines.append(compare(sentences, first))
-        paragraphs.append(compare(lines, start))
-    compare(paragraphs, 0)
-    return found
+            first = len(words)
+            for part in _SENTENCES(line):
+                at = len(words)
+                words += _WORDS(part)
+                places.add((at, len(words)))
+                if part.rstrip().endswith((".", "!", "?", ":")):
+                    places.add((sentence, len(words)))
+                    sentence = len(words)
+            places.add((first, len(words)))
+        places |= {(sentence, len(words)), (start, len(words))}
+    places.add((0, len(words)))
+    return words, sorted(places)
+
+
+def find_notices(text: str, index: TemplateIndex) -> list[Match]:
+    """The pieces of a text that match a template, in the order of the text."""
+    words, places = _pieces(text)
+    return [Match(*best, start, end - start) for start, end in places
+            if end - start > index.fewest and (best := index.best(words[start:end]))]
 
 
 def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

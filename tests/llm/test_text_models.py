@@ -60,6 +60,22 @@ def test_licence_notices(spark):
     assert found == {1: ["MIT", "CC-BY-NC-4.0", "GPL-2.0"], 2: [], 3: [], 4: []}
 
 
+def test_licence_notices_wrapped_over_lines():
+    index = licences.TemplateIndex(licences.TEMPLATES, 0.8)
+    prose = "The tool sorts large tables by several keys and writes them in parts. It needs no settings. Released under\n" \
+            "the MIT License. More about its options and about what each of them does is in the guide\nto the tool."
+    assert licences.find_notices(prose, index) == [licences.Match("MIT", 1.0, 17, 5)]
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n{0}of this software and "
+           "associated documentation files (the \"Software\"), to deal\n{0}in the Software without restriction, including "
+           "without limitation the rights\n{0}to use, copy, modify, merge, publish, distribute, sublicense, and/or sell\n{0}"
+           "copies of the Software, and to permit persons to whom the Software is\n{0}furnished to do so, subject to the "
+           "following conditions:\n{1}\n{0}The above copyright notice shall be included in all copies.\n")
+    code = "".join(f"row{i} = key{i}\n" for i in range(50))
+    for sign in (" * ", "# ", "// "):
+        source = f"{sign}Sorts tables by several keys\n{sign.rstrip()}\n{sign}{mit.format(sign, sign.rstrip())}{code}"
+        assert [(m.licence, m.similarity) for m in licences.find_notices(source, index)] == [("MIT", 1.0)]
+
+
 def test_size_bounds_lose_no_template():
     index = licences.TemplateIndex(licences.TEMPLATES, 0.8)
     for name, text in licences.TEMPLATES:
