@@ -5,7 +5,10 @@ words without punctuation. Sentences are formed within a line and also across th
 breaks of a paragraph, since notices are often wrapped. The similarity to a template is the Dice coefficient of
 the two sets of word pairs. A template can only reach a similarity of t with a
 piece whose number of pairs is between t / (2 - t) and (2 - t) / t times its own,
-so most pieces are compared with few templates or none.
+so most pieces are compared with few templates or none. Where a piece begins like a
+full licence text, as many words as that text has are compared too.
+
+Versions often differ in a single word, so a notice must have the numbers of its template.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from importlib import resources
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -36,35 +40,53 @@ TEMPLATES: list[tuple[str, str]] = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
                    "in compliance with the License."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the License, "
-                "or (at your option) any later version."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("Apache-1.1", "Licensed under the Apache License, Version 1.1."),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may "
+                "not use this file except in compliance with the License."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
     ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
+    ("BSD-4-Clause", "Released under the BSD 4-Clause License."),
     ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met:"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
             "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International "
-                     "License."),
-    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
-    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
 ]
+for _name, _kind, _version in [("GPL-1.0", "", "1"), ("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"),
+                               ("LGPL-2.0", "Library ", "2"), ("LGPL-2.1", "Lesser ", "2.1"),
+                               ("LGPL-3.0", "Lesser ", "3"), ("AGPL-3.0", "Affero ", "3")]:
+    _free = (f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {_kind}"
+             "General Public License")
+    TEMPLATES += [
+        (_name, f"This work is licensed under the GNU {_kind}General Public License, version {_version}."),
+        (_name, f"{_free} as published by the Free Software Foundation, either version {_version} of the License, or (at "
+                "your option) any later version."),
+        (_name, f"{_free} version {_version} as published by the Free Software Foundation."),
+    ]
+for _version, _scope in [("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic"),
+                         ("1.0", "Generic")]:
+    for _kind, _title in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                          ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                          ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]:
+        TEMPLATES += [
+            (f"CC-{_kind}-{_version}", f"Licensed under CC {_kind} {_version}."),
+            (f"CC-{_kind}-{_version}", f"This work is licensed under a Creative Commons {_title} {_version} {_scope} License."),
+        ]
+
+# The BSD licences begin alike. A clause that follows tells which one it is.
+BSD_OPENING = "redistribution and use in source and binary forms"
+BSD_CLAUSES = [("BSD-4-Clause", "all advertising materials mentioning features"),
+               ("BSD-3-Clause", "endorse or promote products derived from")]
+BSD_WORDS = 200
+FULL_TEXT_WORDS = 100
+OPENING_WORDS = 6
 
 _WORDS = re.compile(r"[^\W_]+").findall
-_SENTENCES = re.compile(r"(?<=[.!?:])\s+").split
+_NUMBERS = re.compile(r"\d+").findall
+# The "v." of a version ends no sentence.
+_SENTENCES = re.compile(r"(?<=[.!?:])(?<!\bv\.)\s+").split
 # Lines without a word, such as a comment sign alone, are between paragraphs.
 _PARAGRAPHS = re.compile(r"\n[\W_]*\n").split
 
@@ -76,17 +98,28 @@ class Match(NamedTuple):
     words: int
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """Whole licences by SPDX identifier."""
+    files = sorted((resources.files(__package__) / "licence_texts").iterdir(), key=lambda f: f.name)
+    return [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in files if f.name.endswith(".txt")]
+
+
 class TemplateIndex:
     """Templates by the word pairs they contain."""
 
     def __init__(self, templates: list[tuple[str, str]], least: float):
         self.least = least
         self.names = [name for name, _ in templates]
-        self.sizes, self.by_pair = [], {}
+        self.sizes, self.numbers, self.by_pair = [], [], {}
+        self.openings: dict[tuple[str, ...], set[int]] = {}
         for number, (_, text) in enumerate(templates):
             words = _WORDS(text.lower())
             pairs = set(zip(words, words[1:]))
             self.sizes.append(len(pairs))
+            full = len(words) >= FULL_TEXT_WORDS
+            self.numbers.append(set() if full else set(_NUMBERS(text)))
+            if full:
+                self.openings.setdefault(tuple(words[:OPENING_WORDS]), set()).add(len(words))
             for pair in pairs:
                 self.by_pair.setdefault(pair, []).append(number)
         self.fewest = min(self.sizes, default=1) * least / (2 - least)
@@ -99,12 +132,23 @@ class TemplateIndex:
         pairs = set(zip(words, words[1:]))
         if not self.fewest <= len(pairs) <= self.most:
             return None
-        shared = Counter(number for pair in pairs if pair in self.by_pair for number in self.by_pair[pair])
+        known = pairs & self.by_pair.keys()
         ratio = (2 - self.least) / self.least
+        if len(known) * ratio < len(pairs) - 1e-6:
+            return None
+        shared = Counter(number for pair in known for number in self.by_pair[pair])
         scores = [(2 * n / (len(pairs) + self.sizes[i]), -i) for i, n in shared.items()
                   if len(pairs) <= ratio * self.sizes[i] and self.sizes[i] <= ratio * len(pairs)]
-        score, place = max(scores, default=(0.0, 0))
-        return (self.names[-place], score) if score >= self.least else None
+        scores = sorted((s for s in scores if s[0] >= self.least), reverse=True)
+        numbers = set(_NUMBERS(" ".join(words))) if scores else set()
+        return next(((self.names[-place], score) for score, place in scores if self.numbers[-place] <= numbers), None)
+
+    def best_full_text(self, words: list[str], start: int) -> tuple[int, tuple[str, float]] | None:
+        """Where a full licence text that begins at ``start`` ends, and the most similar template."""
+        lengths = self.openings.get(tuple(words[start:start + OPENING_WORDS]), ())
+        ends = {min(start + n, len(words)) for n in lengths}
+        found = [(end, best) for end in sorted(ends) if (best := self.best(words[start:end]))]
+        return max(found, key=lambda f: f[1][1], default=None)
 
 
 def _pieces(text: str) -> tuple[list[str], list[tuple[int, int]]]:
@@ -115,11 +159,11 @@ def _pieces(text: str) -> tuple[list[str], list[tuple[int, int]]]:
         start = sentence = len(words)
         for line in paragraph.split("\n"):
             first = len(words)
-            for part in _SENTENCES(line):
+            for part in _SENTENCES(line.rstrip()):
                 at = len(words)
                 words += _WORDS(part)
                 places.add((at, len(words)))
-                if part.rstrip().endswith((".", "!", "?", ":")):
+                if part.endswith((".", "!", "?", ":")) and not part.endswith(" v."):
                     places.add((sentence, len(words)))
                     sentence = len(words)
             places.add((first, len(words)))
@@ -128,11 +172,25 @@ def _pieces(text: str) -> tuple[list[str], list[tuple[int, int]]]:
     return words, sorted(places)
 
 
+def _bsd_licence(words: list[str], start: int, end: int) -> str | None:
+    """The BSD licence with more than two clauses that the piece opens, if it opens one."""
+    piece, after = " ".join(words[start:end]), " ".join(words[end:start + BSD_WORDS])
+    if BSD_OPENING not in piece:
+        return None
+    clauses = f"{piece} {after.split(BSD_OPENING)[0]}"
+    return next((name for name, clause in BSD_CLAUSES if clause in clauses), None)
+
+
 def find_notices(text: str, index: TemplateIndex) -> list[Match]:
     """The pieces of a text that match a template, in the order of the text."""
     words, places = _pieces(text)
-    return [Match(*best, start, end - start) for start, end in places
-            if end - start > index.fewest and (best := index.best(words[start:end]))]
+    found = {(start, end): best for start, end in places
+             if end - start > index.fewest and (best := index.best(words[start:end]))}
+    for start in {start for start, _ in places}:
+        if full := index.best_full_text(words, start):
+            found[start, full[0]] = full[1]
+    return [Match(name.startswith("BSD-") and _bsd_licence(words, start, end) or name, score, start, end - start)
+            for (start, end), (name, score) in sorted(found.items())]
 
 
 def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -142,7 +200,7 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     A notice has its licence, similarity, first word and number of words. NULL and
     empty texts have none.
     """
-    index = TemplateIndex(TEMPLATES if templates is None else templates, least)
+    index = TemplateIndex(TEMPLATES + full_texts() if templates is None else templates, least)
     kind = pa.list_(pa.struct([("licence", pa.string()), ("similarity", pa.float64()), ("first_word", pa.int32()),
                                ("words", pa.int32())]))
 

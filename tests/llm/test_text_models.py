@@ -76,6 +76,28 @@ def test_licence_notices_wrapped_over_lines():
         assert [(m.licence, m.similarity) for m in licences.find_notices(source, index)] == [("MIT", 1.0)]
 
 
+def test_licences_and_their_versions_are_told_apart():
+    texts = dict(licences.full_texts())
+    index = licences.TemplateIndex(licences.TEMPLATES + licences.full_texts(), 0.8)
+    names = lambda text: {m.licence for m in licences.find_notices(text, index)}
+    header = ("This {} is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {}General "
+              "Public\nLicense as published by the Free Software Foundation; either\nversion {} of the License, or (at your "
+              "option) any later version.")
+    for name, *parts in [("GPL-2.0", "program", "", "2"), ("GPL-3.0", "program", "", "3"),
+                         ("LGPL-2.1", "library", "Lesser ", "2.1"), ("LGPL-3.0", "library", "Lesser ", "3"),
+                         ("AGPL-3.0", "program", "Affero ", "3")]:
+        assert names(header.format(*parts)) == {name}
+        assert names(f"This work is licensed under the GNU {parts[1]}General Public License, version {parts[2]}.") == {name}
+    assert names(header.format("program", "", "9")) == set()
+    assert names("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL "
+                 "was not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.") == {"MPL-2.0"}
+    other = "".join(f"row{i} = key{i}\n" for i in range(300))
+    for name, text in texts.items():
+        assert names(text) == names(f"Sorts tables by key.\n\n{text}\n\n{other}") == {name}
+    conditions = texts["BSD-3-Clause"].split("THIS SOFTWARE")[0]
+    assert names(conditions + other) == {"BSD-3-Clause"}
+
+
 def test_size_bounds_lose_no_template():
     index = licences.TemplateIndex(licences.TEMPLATES, 0.8)
     for name, text in licences.TEMPLATES:
