@@ -4,6 +4,9 @@ Counting the n-grams of labelled texts is one pass in which each task keeps one
 array of counts for each language. The resulting matrix of log probabilities has
 a fixed number of rows, so it is broadcast, and a batch of texts is scored by
 looking up its n-grams and adding the rows that belong to one text.
+
+The probability only compares the learned languages with each other. Whether a text
+is in any of them shows in the mean log probability of its n-grams.
 """
 
 from __future__ import annotations
@@ -46,11 +49,15 @@ class LanguageModel:
     languages: list[str]
     weights: np.ndarray  # log probabilities, a row for each bucket and a column for each language
     priors: np.ndarray
+    spreads: np.ndarray  # deviation of the log probability of an n-gram in each language
+
+    def predict(self, texts: list[str | None]) -> tuple[list[str], list[float], list[float]]:
+        """The likeliest language of each text, its probability and fit; ``und`` and 0 for a text without a letter.
 
-    def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
-        """The likeliest language of each text and its probability; ``und`` and 0 for a text without a letter."""
+        The fit is the mean log probability of an n-gram, plus three deviations that chance allows a text of its length.
+        """
         known = [i for i, t in enumerate(texts) if t and self.languages and _LETTER.search(t)]
-        names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
+        names, scores, fits = [UNKNOWN] * len(texts), [0.0] * len(texts), [0.0] * len(texts)
         for i in known:
             grams = gram_buckets(texts[i])
             likely = self.priors.copy()
@@ -58,7 +65,10 @@ class LanguageModel:
                 likely += self.weights[grams[start:start + (1 << 16)]].sum(0, dtype=np.float64)
             best = int(likely.argmax())
             names[i], scores[i] = self.languages[best], float(1 / np.exp(likely - likely[best]).sum())
-        return names, scores
+            # The n-grams that start at one character count as one draw.
+            fits[i] = float((likely[best] - self.priors[best]) / len(grams)
+                            + 3 * self.spreads[best] * np.sqrt(LONGEST_GRAM / len(grams)))
+        return names, scores, fits
 
 
 def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
@@ -77,35 +87,55 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
     sums = summed_arrays(map_batches(rows, count, "lang string, values array<double>"), "lang").orderBy("lang").collect()
     counts = np.array([r["values"] for r in sums]).reshape(len(sums), BUCKETS + 1)
     smooth = counts[:, :-1] + 0.5
-    weights = np.log(smooth / smooth.sum(1, keepdims=True)).T.astype(np.float32)
+    chances = smooth / smooth.sum(1, keepdims=True)
+    logs = np.log(chances)
+    spreads = np.sqrt(np.maximum((chances * logs**2).sum(1) - (chances * logs).sum(1)**2, 0))
+    weights = logs.T.astype(np.float32)
     return LanguageModel([r["lang"] for r in sums], np.ascontiguousarray(weights),
-                         np.log(np.maximum(counts[:, -1], 1) / max(counts[:, -1].sum(), 1)))
+                         np.log(np.maximum(counts[:, -1], 1) / max(counts[:, -1].sum(), 1)), spreads)
 
 
 def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_out: str = "lang_pred",
-                     score_out: str = "score") -> DataFrame:
-    """``docs`` with the predicted language and its probability in two new columns."""
+                     score_out: str = "score", fit_out: str | None = None) -> DataFrame:
+    """``docs`` with the predicted language, its probability and, if ``fit_out`` names it, its fit in new columns."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(texts: list[bytes | None]) -> list[pa.Array]:
-        names, scores = shared.value.predict([None if t is None else t.decode("utf-8", "replace") for t in texts])
-        return [pa.array(names, pa.string()), pa.array(scores, pa.float64())]
+        names, *numbers = shared.value.predict([None if t is None else t.decode("utf-8", "replace") for t in texts])
+        return [pa.array(names, pa.string()), *(pa.array(n, pa.float64()) for n in numbers)][:len(fields)]
+
+    fields = {lang_out: "string", score_out: "double"} | ({fit_out: "double"} if fit_out else {})
+    return with_new_columns(docs, text_col, fields, predict)
 
-    return with_new_columns(docs, text_col, {lang_out: "string", score_out: "double"}, predict)
+
+def least_fits(labelled: DataFrame, model: LanguageModel, text_col: str = "text",
+               lang_col: str = "lang") -> dict[str, float]:
+    """The fit that a text needs to be in each language, from those of the labelled texts.
+
+    It is as far below the fit that 99 of 100 texts reach as that is below the median, so
+    that odd but clean texts pass, and a few wrong labels do not move it.
+    """
+    texts = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
+    found = predict_language(texts, model, fit_out="fit").filter("lang = lang_pred")
+    rows = found.groupBy("lang").agg(F.percentile_approx("fit", [0.01, 0.5], 10_000).alias("fits")).collect()
+    return {r["lang"]: 2 * r["fits"][0] - r["fits"][1] for r in rows}
 
 
 def keep_known_language(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
                         least_score: float = 0.5) -> DataFrame:
-    """``docs`` without the texts that have no letter or no language of at least ``least_score``.
+    """``docs`` without the texts that have no letter, no language of at least ``least_score`` or a poor fit to it.
 
     The model is learned from the rows of ``docs`` that name their language. Where none does, all rows stay.
     """
     model = fit_language_model(docs, text_col, lang_col)
     if not model.languages:
         return docs
-    lang, score = free_name(docs, "lang_pred"), free_name(docs, "lang_score")
-    found = predict_language(docs, model, text_col, lang, score)
-    return found.filter((F.col(lang) != UNKNOWN) & (F.col(score) >= least_score)).select(docs.columns)
+    lang, score, fit = (free_name(docs, name) for name in ("lang_pred", "lang_score", "lang_fit"))
+    found = predict_language(docs, model, text_col, lang, score, fit)
+    poor = F.lit(False)
+    for name, least in least_fits(docs, model, text_col, lang_col).items():
+        poor |= (F.col(lang) == name) & (F.col(fit) < least)
+    return found.filter((F.col(lang) != UNKNOWN) & (F.col(score) >= least_score) & ~poor).select(docs.columns)
 
 
 def document_language(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -51,6 +52,20 @@ def test_language_of_odd_rows(spark):
     assert language.keep_known_language(docs.limit(0)).count() == 0
 
 
+def test_texts_in_no_learned_language_are_dropped(spark):
+    docs = spark.read.parquet(f"{data_root()}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    good = docs.join(spark.read.parquet(f"{data_root()}/sf0.01/labels.parquet").filter("quality = 1"), "doc_id", "left_semi")
+    letters = random.Random(7)
+    other = ["Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+             "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+             "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.", "人人生而自由,在尊严和权利上一律平等。",
+             "".join(letters.choice("abcdefghijklmnopqrstuvwxyz    ") for _ in range(80))]  # made up for the test
+    added = spark.createDataFrame([(-1 - i, f"{t} " * 5, None) for i, t in enumerate(other)], docs.schema)
+    kept = language.keep_known_language(docs.unionByName(added))
+    assert kept.filter("doc_id < 0").count() == 0
+    assert good.join(kept, "doc_id", "left_anti").count() <= 0.005 * good.count()
+
+
 def test_licence_notices(spark):
     text = ("Some words first.\nReleased under the MIT License.\n\nLICENSED!! UNDER!! CC!! BY-NC!! 4.0.\n"
             "This work is licensed under the GNU General Public License, version 2. The licence of a shop for cut flowers and for garden tools.")
