@@ -76,7 +76,8 @@ def mixing_plan(sized: DataFrame, max_epochs: float = MAX_EPOCHS, weights: tuple
                     & (F.col("rest") < F.col("before") + F.col("words")))
             .select("s.source", "slice", "before", "rest"))
     edge = stored(edge, "source-edges")
-    within = Window.partitionBy("d.source").orderBy("draw", "id").rowsBetween(Window.unboundedPreceding, -1)
+    # Up to and with the current row and those of the same draw, which are taken together: only what fits whole is inside.
+    within = Window.partitionBy("d.source").orderBy("draw").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     last = (drawn.alias("d").join(edge.alias("e"), F.col("d.source").eqNullSafe(F.col("e.source"))
                                   & (F.col("d.slice") == F.col("e.slice")))
             .withColumn("so_far", F.col("before") + F.sum("size").over(within))

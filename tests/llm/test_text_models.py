@@ -148,6 +148,18 @@ def test_mix_meets_its_targets_and_repeats_itself(spark):
     assert mixed.agg(F.sum(mixing.word_count("text"))).first()[0] == sum(r["taken"] for r in sums)
 
 
+def test_mix_takes_only_what_fits_whole_before_the_filler(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SLICES", 1)
+    rows = [(i, "ab"[i % 2], 1000 if i % 5 == 0 else 10) for i in range(60)]
+    sized = spark.createDataFrame(rows, "id long, source string, size long")
+    for seed in (1, 2, 3):
+        plan = mixing.mixing_plan(sized, seed=seed)
+        inside = (sized.join(plan, "source").filter(mixing.uniform(seed, "mix", "id") <= F.col("last_draw"))
+                  .groupBy("source").agg(F.sum("size").alias("words"),
+                                         F.first(F.col("target") - F.col("repeats") * F.col("source_size")).alias("rest")))
+        assert inside.count() > 0 and inside.filter("words > rest").count() == 0
+
+
 def test_mix_of_odd_rows(spark):
     docs = spark.createDataFrame(ODD, DOCS).withColumn("copies", F.lit(7))
     assert mixing.mixed_sizes(docs).count() == len(ODD)
