@@ -70,20 +70,22 @@ def fit_lists(vectors: DataFrame, lists: int = LISTS, sample_rows: int = SAMPLE_
     return found
 
 
-def _in_lists(vectors: DataFrame, lists: Lists, count: int, candidates: bool) -> DataFrame:
-    """(grp, id, vector) for each of a vector's ``count`` nearest lists."""
+def _in_lists(vectors: DataFrame, lists: dict[int, Lists], count: int, candidates: bool) -> DataFrame:
+    """(grp, id, vector) for each of a vector's ``count`` nearest lists among those of its number of components."""
     shared = vectors.sparkSession.sparkContext.broadcast(lists)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
         for batch in batches:
-            if batch.num_rows:
-                rows = np.array(batch.column(1).to_pylist())
-                wide = known.extended(rows) if candidates else np.hstack([rows, np.zeros((len(rows), 1))])
-                near = pa.array(list(known.nearest(wide, count).astype(np.int32)), pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([*batch.columns, near], ["id", "vector", "lists"])
-
-    placed = map_batches(vectors.select("id", "vector"), place, "id long, vector array<double>, lists array<int>")
+            sizes = batch.column(1).value_lengths().to_numpy(zero_copy_only=False)
+            for size in np.unique(sizes).tolist():
+                if known := shared.value.get(size):
+                    part = batch.filter(pa.array(sizes == size))
+                    rows = np.array(part.column(1).to_pylist())
+                    wide = known.extended(rows) if candidates else np.hstack([rows, np.zeros((len(rows), 1))])
+                    near = pa.array(list(known.nearest(wide, count) + size * LISTS), pa.list_(pa.int64()))
+                    yield pa.RecordBatch.from_arrays([*part.columns, near], ["id", "vector", "lists"])
+
+    placed = map_batches(vectors.select("id", "vector"), place, "id long, vector array<double>, lists array<long>")
     return placed.select(F.explode("lists").alias("grp"), "id", "vector")
 
 
@@ -126,20 +128,19 @@ class RotatedColumns:
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, probed: int = PROBED_LISTS) -> DataFrame:
     """The ``k`` candidates found with the largest inner product for each query: query_id, rank, vec_id, score.
 
-    Both sides are (id, vector). Vectors of another length than the most common one
-    take no part. Every candidate is in the index; a query does not find itself.
+    Both sides are (id, vector). A query is compared with vectors of its own number of
+    components, which have lists of their own. Every candidate is in the index; a query does not find itself.
     """
-    sizes = vectors.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    same = F.size("vector") == (sizes["n"] if sizes else 0)
-    vectors, queries = stored(vectors.filter(same), "vectors"), queries.filter(same)
-    lists = fit_lists(vectors)
-    if lists is None:
+    vectors = stored(vectors, "vectors")
+    sizes = [r["n"] for r in vectors.select(F.size("vector").alias("n")).distinct().collect()]
+    lists = {n: fit_lists(vectors.filter(F.size("vector") == n)) for n in sizes}
+    if not lists:
         return vectors.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), F.col("id").alias("vec_id"),
                               F.lit(0.0).alias("score"))
 
     def search(ids: np.ndarray, block: np.ndarray, query_ids: np.ndarray,
                asked: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        columns = RotatedColumns(lists.extended(block))
+        columns = RotatedColumns(lists[block.shape[1]].extended(block))
         for query_id, query in zip(query_ids, asked, strict=True):
             rows = columns.near(np.append(query, 0.0), k + np.count_nonzero(ids == query_id))
             yield query_id, ids[rows], np.einsum("ij,j->i", block[rows], query)

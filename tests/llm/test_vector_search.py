@@ -42,6 +42,15 @@ def test_odd_vectors_take_no_part(spark):
         assert search(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_vectors_of_every_length_are_searched(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, rng.normal(size=3 if i % 3 else 5).tolist()) for i in range(90)]
+    df = spark.createDataFrame(rows, "id long, vector array<double>")
+    found = vector_search.nearest_vectors(df, df.filter("id < 12"), 5, vector_search.LISTS)
+    exact = {(q, r, v) for n in (3, 5) for q, r, v, _ in scanned({i: np.array(v) for i, v in rows if len(v) == n}, 1, 5)}
+    assert {(r[0], r[1], r[2]) for r in found.collect()} == {e for e in exact if e[0] < 12}
+
+
 def test_neighbours_found_in_the_embeddings_table(spark):
     data_dir = f"{data_root()}/sf0.1"
     table = spark.read.parquet(f"{data_dir}/embeddings.parquet").select("vec_id", F.col("embedding"))
