@@ -49,7 +49,8 @@ def term_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
                 source_col: str = "source") -> DataFrame:
     """(lang, source, term, n, docs): occurrences and documents of each term in each group.
 
-    Every group also has a row without a term. Tasks add up their counts before they are shuffled.
+    Every group also has a row without a term. Tasks add up their counts before they are shuffled, and all rows
+    of one term in one language are in the same partition.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[tuple, tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
@@ -78,7 +79,8 @@ def term_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
     named = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(a) for c, a in ((lang_col, "lang"), (source_col, "source"))]
     text = F.coalesce(text_bytes(text_col), F.lit(b"")).alias("text")
     parts = map_batches(docs.select(*named, text), count, "lang string, source string, term string, n long, docs long")
-    return parts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    return (parts.repartition("lang", "term").groupBy("lang", "source", "term")
+            .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
 
 
 def share(count: str, words: str, terms: str) -> Column:
@@ -155,12 +157,13 @@ def source_divergence(docs: DataFrame, text_col: str = "text", lang_col: str = "
     terms takes part with equal shares, and a language without terms has divergences of 0. Equal values are in the
     order of their items.
     """
-    counts = stored(term_counts(docs, text_col, lang_col, source_col), "term-counts")
     of_term = Window.partitionBy("lang", "term")
-    kept = stored(counts.filter("term IS NOT NULL")
-                  .withColumns({"common": F.sum("docs").over(of_term), "total": F.sum("n").over(of_term),
-                                "first": (F.row_number().over(of_term.orderBy("source")) == 1).cast("long")})
-                  .filter(F.col("common") >= least_documents).drop("docs", "common"), "common-terms")
+    counts = stored(term_counts(docs, text_col, lang_col, source_col)
+                    .withColumns({"common": F.sum("docs").over(of_term), "total": F.sum("n").over(of_term),
+                                  "first": (F.row_number().over(of_term.orderBy("source")) == 1).cast("long")})
+                    .filter(F.col("term").isNull() | (F.col("common") >= least_documents)).drop("docs", "common"),
+                    "common-terms")
+    kept = counts.filter("term IS NOT NULL")
     sums = kept.groupBy("lang", "source").agg(F.sum("n").alias("words"), F.sum("first").alias("firsts"),
                                               F.count(F.lit(1)).alias("used"))
     in_lang = Window.partitionBy("lang")
