@@ -67,15 +67,25 @@ def daily_sales(fact: DataFrame, dates: DataFrame) -> DataFrame:
     ).orderBy(F.col("date_key").asc_nulls_last()))
 
 
+def sale_totals(fact: DataFrame, key: str) -> DataFrame:
+    """Orders, units, amounts and first and last order time of the kept sales of each customer or product."""
+    per_order = kept_sales(fact).groupBy(key, "order_id").agg(
+        F.min("order_date").alias("first"), F.max("order_date").alias("last"),
+        F.sum("quantity").alias("units"), F.sum("gross_amount").alias("rev"), F.sum("cost_amount").alias("cst"),
+        F.sum("profit_amount").alias("profit"), F.sum("discount").alias("disc"))
+    return per_order.groupBy(key).agg(
+        F.count(F.lit(1)).alias("orders"), F.min("first").alias("first"), F.max("last").alias("last"),
+        *[F.sum(c).alias(c) for c in ("units", "rev", "cst", "profit", "disc")])
+
+
 def customer_lifetime(customers_dim: DataFrame, fact: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Lifetime totals and recency, frequency and value segments for every customer, buyer or not."""
-    per_order = kept_sales(fact).groupBy("customer_id", "order_id").agg(
-        F.min("order_date").alias("od"), F.sum("quantity").alias("units"), F.sum("gross_amount").alias("rev"),
-        F.sum("profit_amount").alias("profit"), F.sum("discount").alias("disc"))
-    totals = per_order.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("orders"), F.min("od").alias("first_order_date"),
-        F.max("od").alias("last_order_date"), F.sum("units").alias("units"), F.sum("rev").alias("rev"),
-        F.sum("profit").alias("profit"), F.sum("disc").alias("disc"))
+    return customer_value(customers_dim, sale_totals(fact, "customer_id"), as_of)
+
+
+def customer_value(customers_dim: DataFrame, totals: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The customer mart from the ``sale_totals`` of customers."""
+    totals = totals.withColumnsRenamed({"first": "first_order_date", "last": "last_order_date"})
     j = customers_dim.join(totals, "customer_id", "left")
     days = F.datediff(F.lit(as_of), F.to_date("last_order_date"))
     revenue = zero_amount("rev")
@@ -96,14 +106,12 @@ def customer_lifetime(customers_dim: DataFrame, fact: DataFrame, as_of: dt.date
 
 def product_performance(products_dim: DataFrame, fact: DataFrame) -> DataFrame:
     """Sales totals, ratios, first and last sale and four ranks for every product, sold or not."""
-    per_order = kept_sales(fact).groupBy("product_id", "order_id").agg(
-        F.min("order_date").alias("first"), F.max("order_date").alias("last"),
-        F.sum("quantity").alias("units"), F.sum("gross_amount").alias("rev"), F.sum("cost_amount").alias("cost"),
-        F.sum("profit_amount").alias("profit"), F.sum("discount").alias("disc"))
-    totals = per_order.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("orders"), F.min("first").alias("first_sale_date"),
-        F.max("last").alias("last_sale_date"), F.sum("units").alias("units"), F.sum("rev").alias("rev"),
-        F.sum("cost").alias("cst"), F.sum("profit").alias("profit"), F.sum("disc").alias("disc"))
+    return product_value(products_dim, sale_totals(fact, "product_id"))
+
+
+def product_value(products_dim: DataFrame, totals: DataFrame) -> DataFrame:
+    """The product mart from the ``sale_totals`` of products."""
+    totals = totals.withColumnsRenamed({"first": "first_sale_date", "last": "last_sale_date"})
     j = products_dim.join(totals, "product_id", "left")
     out = j.select(
         "product_id", "sku", "product_name", "category_id", "category_name", "price", "cost", "price_tier",
