@@ -22,20 +22,25 @@ Search = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], Iterator[tup
 
 
 def usable_vectors(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """(id, vector as array<double>) of rows with an id, and with a vector of finite components only."""
+    """(id, vector as array<double>) of rows with an id, and with a vector of finite components only.
+
+    Rows that repeat an id count as one, the one with the least vector.
+    """
     vector = F.col(vector_col).cast("array<double>")
     odd = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     return (df.select(F.col(id_col).cast("long").alias("id"), vector.alias("vector"))
-            .filter(F.col("id").isNotNull() & (F.size("vector") > 0) & ~odd))
+            .filter(F.col("id").isNotNull() & (F.size("vector") > 0) & ~odd)
+            .groupBy("id").agg(F.min("vector").alias("vector")))
 
 
 def _blocks(vectors: DataFrame, rows: int) -> DataFrame:
     """(grp, block, blocks, ids, components) from (grp, id, vector); ``blocks`` is the number in the group.
 
-    Ids are spread over the blocks by hash, so a block has about ``rows`` rows or fewer.
+    Ids are spread over the blocks by hash, so a block has about ``rows`` rows or fewer. The sizes have one row for
+    each group, so they are sent to the vectors, which stay where they are.
     """
     sizes = vectors.groupBy("grp").agg(F.ceil(F.count(F.lit(1)) / rows).cast("int").alias("blocks"))
-    placed = vectors.join(sizes, "grp").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    placed = vectors.join(F.broadcast(sizes), "grp").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     rows_of = F.collect_list(F.struct("id", "vector"))
     return (placed.groupBy("grp", "block", "blocks").agg(rows_of.alias("rows"))
             .select("grp", "block", "blocks", F.col("rows.id").alias("ids"),

@@ -42,6 +42,14 @@ def test_odd_vectors_take_no_part(spark):
         assert search(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_repeated_rows_are_found_once(spark):
+    rows = [(i, [float(9 - i), 1.0]) for i in range(8)]
+    vectors = usable_vectors(spark.createDataFrame(rows + rows[:1] * 3 + rows[3:4], SCHEMA), "vec_id", "embedding")
+    for search in (impact_search.exact_top_k, vector_search.nearest_vectors):
+        found = search(vectors, vectors.filter("id = 0"), 4).orderBy("rank").collect()
+        assert [(r["rank"], r["vec_id"]) for r in found] == [(1, 1), (2, 2), (3, 3), (4, 4)]
+
+
 def test_vectors_of_every_length_are_searched(spark):
     rng = np.random.default_rng(5)
     rows = [(i, rng.normal(size=3 if i % 3 else 5).tolist()) for i in range(90)]
