@@ -1,13 +1,12 @@
 """Competition rank (1 + the number of rows with a strictly larger value) without a single-task sort.
 
 ``Window.orderBy`` without a partition sorts every row in one task, and a
-partition by a small number of groups does nearly the same. Here the rank is
-computed from the distinct values only: the values are cut into ordered buckets
-at approximate quantiles (a deterministic function of the value, so a re-run
-task lands every value in the same bucket), each (group, bucket) takes running
-counts locally, and per-bucket totals (at most ``buckets`` rows per group)
-supply the offsets. The result equals ``F.rank()`` over a descending order with
-NULLs last: ties share a rank and leave gaps.
+partition by a small number of groups does nearly the same. Here the distinct
+values are dealt to tasks by ranges of the whole order, tie-breaking columns
+included, so that many rows with one value are divided too. Each range takes
+running counts locally, and the totals of the ranges (one row for each range and
+group) supply the offsets. The result equals ``F.rank()`` over a descending order
+with NULLs last: ties share a rank and leave gaps.
 """
 
 from __future__ import annotations
@@ -15,41 +14,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retail_spark.operators.buckets import quantile_bounds, with_bucket
 from retail_spark.session import checkpoint_root
 
 
 def rank_table(df: DataFrame, value: str, out: str, group: str | None = None,
-               then: tuple[str, ...] = (), buckets: int | None = None,
-               rows_per_bucket: int = 1_000_000, rows: int | None = None) -> DataFrame:
+               then: tuple[str, ...] = (), ranges: int | None = None) -> DataFrame:
     """Ranks of the distinct (group, value, then) combinations of ``df``: those columns plus ``out``.
 
     Rows are ordered by ``value`` descending (NULLs last), then by the ``then``
     columns ascending; ``out`` = 1 + the number of rows of the same group ordered
-    strictly before. The number of value ranges grows with the row count (about
-    ``rows_per_bucket`` rows each, at most ``buckets``), so no task sorts more
-    than a bounded slice. ``df`` is read more than once, so pass a stored or
-    checkpointed table; ``rows`` may give its row count when already known.
+    strictly before. Spark chooses the number of ranges by their size unless ``ranges`` gives it.
     """
-    spark = df.sparkSession
-    limit = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(df.sparkSession)
     gcols = [group] if group else []
     tcols = list(then)
-    counts = df.groupBy(*gcols, value, *tcols).agg(F.count(F.lit(1)).alias("_n"))
-    total = df.count() if rows is None else rows
-    n = min(limit, -(-total // rows_per_bucket)) if limit > 1 else 1
     order = [F.col(value).desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in tcols]]
-    if n <= 1:
-        w = Window.partitionBy(*gcols).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return counts.select(*gcols, value, *tcols,
-                             (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("long").alias(out))
-    counts = with_bucket(counts, value, quantile_bounds(counts, value, n), "_b")
+    counts = df.groupBy(*gcols, value, *tcols).agg(F.count(F.lit(1)).alias("_n"))
+    # Stored with the number of its range, so that a lost task cannot deal the rows differently.
+    counts = (counts.repartitionByRange(*([ranges] if ranges else []), *order)
+              .withColumn("_b", F.spark_partition_id()).checkpoint())
 
-    # Rows of the same group in higher buckets (larger values) come first.
     local_w = Window.partitionBy(*gcols, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = counts.withColumn("_before", F.coalesce(F.sum("_n").over(local_w), F.lit(0)))
     totals = counts.groupBy(*gcols, "_b").agg(F.sum("_n").alias("_tot"))
-    off_w = Window.partitionBy(*gcols).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    off_w = Window.partitionBy(*gcols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_tot").over(off_w), F.lit(0))).drop("_tot")
     return (local.join(offsets, _null_safe(local, offsets, [*gcols, "_b"]), "inner")
             .select(*[local[c] for c in gcols], local[value], *[local[c] for c in tcols],
@@ -67,8 +55,7 @@ def join_ranks(df: DataFrame, ranks: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def competition_rank(df: DataFrame, value: str, out: str, group: str | None = None,
-                     then: tuple[str, ...] = (), buckets: int | None = None,
-                     rows_per_bucket: int = 1_000_000) -> DataFrame:
+                     then: tuple[str, ...] = (), ranges: int | None = None) -> DataFrame:
     """Add ``out`` = 1 + the number of rows (within ``group`` when given) ordered strictly before each row.
 
     With ``then`` naming a unique key the rank is a row number. NULL values rank
@@ -77,7 +64,7 @@ def competition_rank(df: DataFrame, value: str, out: str, group: str | None = No
     """
     checkpoint_root(df.sparkSession)
     df = df.checkpoint()
-    ranks = rank_table(df, value, out, group, then, buckets, rows_per_bucket)
+    ranks = rank_table(df, value, out, group, then, ranges)
     return join_ranks(df, ranks, [*([group] if group else []), value, *then])
 
 

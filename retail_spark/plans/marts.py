@@ -126,15 +126,13 @@ def product_value(products_dim: DataFrame, totals: DataFrame) -> DataFrame:
     )
     # One row per product, stored once; the four rank tables are computed from it and joined back.
     checkpoint_root(out.sparkSession)
-    base = out.checkpoint()
-    rows = base.count()
-    out = base
+    base = out = out.checkpoint()
     for value, name, group in [("total_revenue", "revenue_rank_in_category", "category_name"),
                                ("total_units_sold", "units_rank_in_category", "category_name"),
                                ("total_revenue", "overall_revenue_rank", None),
                                ("total_units_sold", "overall_units_rank", None)]:
         keys = [group, value] if group else [value]
-        out = join_ranks(out, rank_table(base, value, name, group, rows=rows), keys)
+        out = join_ranks(out, rank_table(base, value, name, group), keys)
     return out.select(
         "product_id", "sku", "product_name", "category_id", "category_name", "price", "cost", "price_tier",
         "stock_quantity", "stock_status", "is_active", "total_orders", "total_units_sold", "total_revenue",

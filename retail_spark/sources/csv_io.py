@@ -44,8 +44,14 @@ def read_text(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a headed CSV folder written for ``table``, binding by header name and casting to its schema."""
-    return conform(read_text(spark, path, table), SCHEMAS[table])
+    """Read a headed CSV folder written for ``table``, binding by header name and casting to its schema.
+
+    A column that the table doesn't have is an error.
+    """
+    text = read_text(spark, path, table)
+    if unknown := sorted(set(text.columns) - set(SCHEMAS[table].fieldNames())):
+        raise ValueError(f"{path} has columns that {table} lacks: {', '.join(unknown)}")
+    return conform(text, SCHEMAS[table])
 
 
 def export_tables(spark: SparkSession, data_dir: str, out_dir: str, tables=RAW_TABLES) -> dict[str, str]:

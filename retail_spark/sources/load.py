@@ -5,9 +5,10 @@ key occurs on more than one row (every copy counts), or when a string is longer
 than the column's declared limit. A table with any such row is not written and
 keeps its previous version; a clean table becomes the table's next version.
 
-Extracts that arrive as headed CSV files are read as text first. A column that
-the table does not have, or a value that does not fit its column's type, fails
-the table too, and what was wrong is kept beside it as ``<table>_violations``.
+Columns bind by name. A value that its column's declared type can't hold fails the
+table as well, whatever type the extract gives it, and so does a column of a headed
+CSV file that the table does not have. What was wrong is kept beside the table as
+``<table>_violations``. The load then goes on with the next table.
 """
 
 from __future__ import annotations
@@ -16,11 +17,14 @@ import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StringType, StructType
 
 from retail_spark.sources import csv_io, versioned
 from retail_spark.sources.raw import KEYS, LENGTH_LIMITS, RAW_TABLES, SCHEMAS, Raw, conform
 
+# Names under which extracts of a table may arrive.
+FILE_NAMES = {"order_headers": ("order_headers", "orders")}
+
 
 def _too_long_columns(table: str):
     """Array of the names of the columns of a row that exceed their length limit."""
@@ -74,38 +78,70 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def find_extract(spark: SparkSession, folder: str, table: str, endings: tuple[str, ...]) -> str | None:
+    """The file or folder in ``folder`` that holds the extract of ``table``, or None."""
+    names = [f"{folder.rstrip('/')}/{name}{ending}" for name in FILE_NAMES.get(table, (table,)) for ending in endings]
+    return next((path for path in names if _exists(spark, path)), None)
+
+
+def typed_columns(df: DataFrame, table: str) -> DataFrame:
+    """An extract in its declared types, with ``_unfit``: the columns whose value does not fit (and reads NULL).
+
+    A value fits if the declared type holds it unchanged, so a decimal must not lose digits either.
+    """
+    def lost(name: str, kind: DataType) -> Column:
+        value, typed = F.col(name), F.col(name).try_cast(kind)
+        own = df.schema[name].dataType
+        if own == kind:
+            return F.lit(False)
+        # Numbers are compared as they are; text such as 007 or 1.50 is only read.
+        changed = F.lit(False) if isinstance(own, StringType) else ~value.eqNullSafe(typed.try_cast(own))
+        return value.isNotNull() & (typed.isNull() | changed)
+
+    fields = [f for f in SCHEMAS[table].fields if f.name in df.columns]
+    unfit = F.array_compact(F.array(*[F.when(lost(f.name, f.dataType), F.lit(f.name)) for f in fields]))
+    typed = df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields], unfit.alias("_unfit"))
+    return conform(typed, StructType([*SCHEMAS[table].fields, typed.schema["_unfit"]]))
+
+
+def _load_one(spark: SparkSession, df: DataFrame, table: str, warehouse_dir: str,
+              unknown: list[str]) -> tuple[str, int, int]:
+    """Replace a table by ``df`` if it is valid, else store what is wrong; status, rows read and violating rows."""
+    df = typed_columns(df, table)
+    rows_read, violating = load_stats(df, table, F.size("_unfit") > 0).first()
+    if not unknown and not violating:
+        versioned.write_version(df.drop("_unfit"), warehouse_dir, table)
+        return "loaded", rows_read or 0, violating
+    unfit = (df.select(F.col(KEYS[table]).cast("string").alias("key_value"), F.explode("_unfit").alias("column_name"))
+             .groupBy("column_name", "key_value").agg(F.count(F.lit(1)).alias("rows"))
+             .select(F.lit(table).alias("table_name"), F.lit("wrong_type").alias("rule"), "column_name", "key_value",
+                     "rows"))
+    columns = spark.createDataFrame([(table, "unknown_column", c, None, rows_read) for c in unknown], unfit.schema)
+    versioned.write_version(violations(df.drop("_unfit"), table).unionByName(unfit).unionByName(columns), warehouse_dir,
+                            f"{table}_violations")
+    return "failed", rows_read or 0, violating
+
+
+def _stored_rows(spark: SparkSession, warehouse_dir: str, table: str) -> int:
+    stored = versioned.read_current(spark, warehouse_dir, table)
+    return stored.count() if stored is not None else 0
+
+
 def load_tables(spark: SparkSession, data_dir: str, warehouse_dir: str, tables=RAW_TABLES) -> DataFrame:
-    """Load each raw extract into ``warehouse_dir`` if it is clean; report status and counts per table."""
+    """Load each Parquet extract into ``warehouse_dir`` if it is valid; report status and counts per table.
+
+    Columns that the table lacks are left out. A missing extract leaves its table as it was.
+    """
     report = []
     for table in tables:
-        if not _exists(spark, f"{data_dir.rstrip('/')}/{table}.parquet"):
-            # A missing extract leaves its table as it was.
-            stored = versioned.read_current(spark, warehouse_dir, table)
-            report.append((table, "missing", 0, 0, int(stored.count()) if stored is not None else 0))
-            continue
-        df = Raw(spark, data_dir).table(table)
-        stats = load_stats(df, table).first()
-        status = "failed"
-        if stats.violating_rows == 0:
-            versioned.write_version(df, warehouse_dir, table)
-            status = "loaded"
-        stored = versioned.read_current(spark, warehouse_dir, table)
-        row_count = stored.count() if stored is not None else 0
-        report.append((table, status, int(stats.rows_read or 0), int(stats.violating_rows), int(row_count)))
+        path = find_extract(spark, data_dir, table, (".parquet",))
+        status, rows_read, violating = _load_one(spark, spark.read.parquet(path), table, warehouse_dir, []) if path else (
+            "missing", 0, 0)
+        report.append((table, status, rows_read, violating, _stored_rows(spark, warehouse_dir, table)))
     return spark.createDataFrame(
         report, "table_name string, status string, rows_read long, violating_rows long, row_count long")
 
 
-def typed_columns(text: DataFrame, table: str) -> DataFrame:
-    """A text extract in its declared types, with ``_unfit``: the columns whose value does not fit (and reads NULL)."""
-    fields = [f for f in SCHEMAS[table].fields if f.name in text.columns]
-    unfit = F.array_compact(F.array(*[
-        F.when(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(), F.lit(f.name))
-        for f in fields]))
-    typed = text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields], unfit.alias("_unfit"))
-    return conform(typed, StructType([*SCHEMAS[table].fields, typed.schema["_unfit"]]))
-
-
 def load_csv_folder(spark: SparkSession, folder: str, warehouse_dir: str, tables=RAW_TABLES) -> DataFrame:
     """Load the headed CSV extracts in ``folder`` (``<table>.csv`` or ``<table>``, a file or a folder of files).
 
@@ -114,31 +150,15 @@ def load_csv_folder(spark: SparkSession, folder: str, warehouse_dir: str, tables
     """
     report = []
     for table in tables:
-        found = [path for path in (f"{folder.rstrip('/')}/{table}.csv", f"{folder.rstrip('/')}/{table}")
-                 if _exists(spark, path)]
+        path = find_extract(spark, folder, table, (".csv", ""))
         status, rows_read, unknown, violating = "missing", 0, [], 0
-        if found:
-            text = csv_io.read_text(spark, found[0], table)
+        if path:
+            text = csv_io.read_text(spark, path, table)
             unknown = sorted(set(text.columns) - set(SCHEMAS[table].fieldNames()))
-            df = typed_columns(text, table)
-            rows_read, violating = load_stats(df, table, F.size("_unfit") > 0).first()
-            status = "failed" if unknown or violating else "loaded"
+            status, rows_read, violating = _load_one(spark, text, table, warehouse_dir, unknown)
         else:
             warnings.warn(f"no extract of {table} in {folder}; its table stays as it was", stacklevel=2)
-        if status == "loaded":
-            versioned.write_version(df.drop("_unfit"), warehouse_dir, table)
-        elif status == "failed":
-            unfit = (df.select(F.col(KEYS[table]).cast("string").alias("key_value"),
-                               F.explode("_unfit").alias("column_name"))
-                     .groupBy("column_name", "key_value").agg(F.count(F.lit(1)).alias("rows"))
-                     .select(F.lit(table).alias("table_name"), F.lit("wrong_type").alias("rule"), "column_name",
-                             "key_value", "rows"))
-            columns = spark.createDataFrame([(table, "unknown_column", c, None, rows_read) for c in unknown],
-                                            unfit.schema)
-            versioned.write_version(violations(df.drop("_unfit"), table).unionByName(unfit).unionByName(columns),
-                                    warehouse_dir, f"{table}_violations")
-        stored = versioned.read_current(spark, warehouse_dir, table)
-        report.append((table, status, rows_read or 0, len(unknown), violating, stored.count() if stored else 0))
+        report.append((table, status, rows_read, len(unknown), violating, _stored_rows(spark, warehouse_dir, table)))
     return spark.createDataFrame(report, "table_name string, status string, rows_read long, unknown_columns long, "
                                          "violating_rows long, row_count long")
 

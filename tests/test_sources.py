@@ -7,6 +7,8 @@ import os
 from collections import Counter
 from decimal import Decimal
 
+import pytest
+
 from retail_spark.sources import csv_io, jdbc_io, load, versioned
 from retail_spark.sources.raw import CUSTOMERS, Raw
 from tests.oracle import assert_matches_sql, rows_of_spark
@@ -97,3 +99,29 @@ def test_layers_are_created_once(spark, tmp_dir):
     catalog.publish(spark.range(6), "warehouse.tiny", location=os.path.join(tmp_dir, "pub"))
     assert spark.table("warehouse.tiny").count() == 6
     assert len(os.listdir(os.path.join(tmp_dir, "pub", "warehouse.tiny"))) == 2
+
+
+def test_values_that_do_not_fit_fail_only_their_table(spark, tmp_dir):
+    spark.createDataFrame([(1, "Tea", Decimal("123456.00")), (2, "Milk", Decimal("0.10"))],
+                          "id int, name string, margin decimal(12,2)").write.parquet(f"{tmp_dir}/in/categories.parquet")
+    spark.sql("SELECT '7' AS order_id, 'paid' AS status, 2.5D AS total, TIMESTAMP_NTZ '2025-01-02 03:04:05' AS updated_at") \
+        .write.parquet(f"{tmp_dir}/in/orders.parquet")
+    rows = {r.table_name: tuple(r)[1:] for r in load.load_tables(
+        spark, f"{tmp_dir}/in", f"{tmp_dir}/out", ("categories", "order_headers")).collect()}
+    assert rows == {"categories": ("failed", 2, 1, 0), "order_headers": ("loaded", 1, 0, 1)}
+    wrong = versioned.read_current(spark, f"{tmp_dir}/out", "categories_violations").collect()
+    assert [(r.rule, r.column_name, r.key_value) for r in wrong] == [("wrong_type", "margin", "1")]
+    order = versioned.read_current(spark, f"{tmp_dir}/out", "order_headers").first()
+    assert (order.order_id, order.total, order.customer_id) == (7, Decimal("2.50"), None)
+
+
+def test_orders_file_and_unknown_columns(spark, tmp_dir):
+    with open(f"{tmp_dir}/orders.csv", "w") as f:
+        f.write("status,order_id,updated_at\npaid,3,2025-01-02T03:04:05.000000\n")
+    with pytest.warns(UserWarning, match="no extract of customers"):
+        rows = load.load_csv_folder(spark, tmp_dir, f"{tmp_dir}/out", ("order_headers", "customers")).collect()
+    assert [(r.status, r.row_count) for r in rows] == [("loaded", 1), ("missing", 0)]
+    with open(f"{tmp_dir}/categories.csv", "w") as f:
+        f.write("id,name,colour\n1,Tea,red\n")
+    with pytest.raises(ValueError, match="colour"):
+        csv_io.read_csv(spark, f"{tmp_dir}/categories.csv", "categories")
