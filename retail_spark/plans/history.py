@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retail_spark.functions.money import amount
+from retail_spark.operators.asof import as_of_join
 from retail_spark.operators.history import apply_extracts, version_at
 from retail_spark.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small
 from retail_spark.plans.marts import kept_sales
@@ -70,20 +71,12 @@ def attributes_as_of(history: DataFrame, at) -> DataFrame:
 def segment_sales(fact: DataFrame, history: DataFrame, broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Kept revenue and orders by the customer segment valid when each order was placed.
 
-    Lines are first reduced to one row per order; each order then meets only the
-    versions of its own customer (a key-equal join with a time-range condition).
-    The versions are stored once and broadcast when their count allows; beyond
-    that the join shuffles both sides by customer, and adaptive execution splits
-    a hot customer's orders over several tasks.
+    Lines are first reduced to one row per order, which then takes the segment of its customer at that time.
     """
     orders = kept_sales(fact).groupBy("order_id", "customer_id", "order_date").agg(F.sum("gross_amount").alias("g"))
-    checkpoint_root(fact.sparkSession)
-    v = history.select(F.col("customer_id").alias("_c"), "segment", "valid_from", "valid_to").checkpoint()
-    v = broadcast_if_small(v, v.count(), broadcast_bytes)
-    cond = ((orders["customer_id"] == v["_c"]) & (v["valid_from"] <= orders["order_date"])
-            & (v["valid_to"].isNull() | (orders["order_date"] < v["valid_to"])))
-    j = orders.join(v, cond, "left")
-    return j.groupBy("segment").agg(F.count(F.lit(1)).alias("total_orders"), amount(F.sum("g")).alias("gross_revenue"))
+    placed = as_of_join(orders, history, "customer_id", "order_date", ["segment"], max_bytes=broadcast_bytes)
+    return placed.groupBy("segment").agg(F.count(F.lit(1)).alias("total_orders"),
+                                         amount(F.sum("g")).alias("gross_revenue"))
 
 
 def segment_migration(history: DataFrame) -> DataFrame:
@@ -111,28 +104,86 @@ def price_changes(history: DataFrame) -> DataFrame:
 def price_at_order_time(fact: DataFrame, history: DataFrame) -> DataFrame:
     """Sales lines whose unit price differs from the product price valid when the order was placed.
 
-    Each line meets only the versions of its own product (a key-equal join with
-    a time-range condition, so at most one version matches); lines of orders
-    placed before the product's first version, or with a NULL price on either
-    side, are not judged. The product versions are stored once and broadcast when
-    their count allows, so a hot product is no single join group.
+    Lines of orders placed before the product's first version, or with a NULL price on either side, are not judged.
     """
     placed = fact.select(F.col("sales_key").alias("order_item_id"), "order_id", "product_id", "unit_price",
                          "order_date")
-    v = history.select(F.col("product_id").alias("_p"), F.col("price").alias("version_price"), "valid_from",
-                       "valid_to")
-    checkpoint_root(v.sparkSession)
-    v = v.checkpoint()
-    v = broadcast_if_small(v, v.count())
-    cond = ((placed["product_id"] == v["_p"]) & (v["valid_from"] <= placed["order_date"])
-            & (v["valid_to"].isNull() | (placed["order_date"] < v["valid_to"])))
-    return (placed.join(v, cond, "inner")
+    versions = history.select("product_id", F.col("price").alias("version_price"), "valid_from", "valid_to")
+    return (as_of_join(placed, versions, "product_id", "order_date", ["version_price", "valid_from"], "inner")
             .filter(F.col("unit_price").isNotNull() & F.col("version_price").isNotNull()
                     & (F.col("unit_price") != F.col("version_price")))
             .select("order_item_id", "order_id", "product_id", "order_date", "unit_price", "version_price",
                     "valid_from"))
 
 
+def change_effects(fact: DataFrame, history: DataFrame, days: int = 28) -> DataFrame:
+    """Each price change with the product's units and revenue in the ``days`` before and after it.
+
+    The start, middle and end of every change cut a product's time into spans. Each sale is added to the one
+    span that it lies in, and differences of running totals then give the sums for all changes, however many of them a
+    sale is near.
+    """
+    w = Window.partitionBy("product_id").orderBy("valid_from")
+    changes = (history.select("product_id", F.col("valid_from").alias("changed_at"), F.lag("price").over(w).alias("old_price"),
+                              F.col("price").alias("new_price")).filter("old_price != new_price"))
+    checkpoint_root(fact.sparkSession)
+    span = F.expr(f"INTERVAL {days} DAYS")
+    at = F.col("changed_at")
+    edges = changes.select("*", F.explode(F.array(at - span, at, at + span)).alias("valid_from")).checkpoint()
+    cuts = edges.select("product_id", "valid_from").distinct().withColumn("valid_to", F.lead("valid_from").over(w))
+    sales = kept_sales(fact).select("product_id", "order_date", "quantity", "gross_amount")
+    sums = (as_of_join(sales, cuts, "product_id", "order_date", ["valid_from"], "inner")
+            .groupBy("product_id", "valid_from").agg(F.sum("quantity").alias("units"), F.sum("gross_amount").alias("revenue")))
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    running = cuts.join(sums, ["product_id", "valid_from"], "left").select(
+        "product_id", "valid_from", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ("units", "revenue")])
+
+    def between(value: str, low: Column, high: Column) -> Column:
+        until = lambda edge: F.sum(F.when(F.col("valid_from") == edge, F.col(value)))
+        return until(high) - until(low)
+
+    return (edges.join(running, ["product_id", "valid_from"]).groupBy("product_id", "changed_at", "old_price", "new_price")
+            .agg(between("units", at - span, at).cast("long").alias("units_before"),
+                 amount(between("revenue", at - span, at)).alias("revenue_before"),
+                 between("units", at, at + span).cast("long").alias("units_after"),
+                 amount(between("revenue", at, at + span)).alias("revenue_after")))
+
+
+def backfill(spark: SparkSession, late: DataFrame, applied: DataFrame, base: str, name: str, key: str, build) -> DataFrame:
+    """Work extracts that arrived ``late`` into the stored history; the versions that this added, changed or removed.
+
+    ``applied`` holds the extracts that the history was made from. They are needed because one that opened no version may
+    open one now, if a late extract just before it differs. Only keys in the late extracts are replayed, from their first late
+    row on. With nothing to correct, the stored history stays as it is.
+    """
+    checkpoint_root(spark)
+    history = history_store.read_history(spark, base, name)
+    first = late.groupBy(F.col(key).alias("_key")).agg(F.min("extracted_at").alias("_late")).checkpoint()
+    first = broadcast_if_small(first, first.count())
+    stored = history.join(first, F.col(key) == F.col("_key")).drop("_key").checkpoint()
+    still_open = F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("_late"))
+    before = (stored.filter(F.col("valid_from") < F.col("_late"))
+              .withColumn("valid_to", F.when(~still_open, F.col("valid_to"))).drop("_late"))
+    replayed = (applied.unionByName(late).join(first, F.col(key) == F.col("_key"))
+                .filter(F.col("extracted_at") >= F.col("_late")).drop("_key", "_late"))
+    corrected = build(replayed, before).checkpoint()
+
+    sides = (stored.select(key, "valid_from", F.struct(*corrected.columns).alias("s"))
+             .join(corrected.select(key, "valid_from", F.struct(*corrected.columns).alias("r")), [key, "valid_from"], "full"))
+    action = F.when(F.col("s").isNull(), "added").when(F.col("r").isNull(), "removed").otherwise("changed")
+    changes = (sides.filter(F.col("s").isNull() | F.col("r").isNull() | ~F.col("s.valid_to").eqNullSafe(F.col("r.valid_to")))
+               .select(action.alias("action"), F.coalesce("r", "s").alias("row")).select("action", "row.*").checkpoint())
+    if not changes.isEmpty():
+        others = history.join(first, F.col(key) == F.col("_key"), "left_anti")
+        history_store.replace(spark, base, name, others.unionByName(corrected))
+    return changes
+
+
+def backfill_products(spark: SparkSession, late: DataFrame, applied: DataFrame, base: str) -> DataFrame:
+    """Work late product extracts into the stored product history; the versions that this changed."""
+    return backfill(spark, late, applied, base, "snap_products", "product_id", product_history)
+
+
 # Jobs over a folder of raw extracts.
 
 def snapshot_customers(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
@@ -173,6 +224,12 @@ def price_at_order_time_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_at_order_time(fact_from_raw(raw), product_history(raw.product_feed))
 
 
+def price_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and revenue in the four weeks before and after each price change of each product."""
+    raw = Raw(spark, data_dir)
+    return change_effects(fact_from_raw(raw), product_history(raw.product_feed))
+
+
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price changes per product from the product history."""
     return price_changes(product_history(Raw(spark, data_dir).product_feed))
@@ -244,3 +301,18 @@ JOIN (SELECT DISTINCT product_id FROM products) p ON l.product_id = p.product_id
 JOIN h ON l.product_id = h.product_id AND h.valid_from <= co.order_date
       AND (h.valid_to IS NULL OR co.order_date < h.valid_to)
 WHERE l.unit_price <> h.price"""
+
+
+PRICE_CHANGE_EFFECT_SQL = f"""
+WITH {FACT_CTE}, h AS (SELECT * FROM {PRODUCT_HISTORY_SQL}),
+c AS (SELECT product_id, valid_from AS changed_at, lag(price) OVER (PARTITION BY product_id ORDER BY valid_from) AS old_price,
+             price AS new_price FROM h),
+s AS (SELECT * FROM fact WHERE order_status NOT IN ('cancelled', 'returned'))
+SELECT c.product_id, changed_at, old_price, new_price,
+       CAST(coalesce(sum(quantity) FILTER (WHERE order_date < changed_at), 0) AS BIGINT) AS units_before,
+       CAST(coalesce(sum(gross_amount) FILTER (WHERE order_date < changed_at), 0) AS DECIMAL(18,2)) AS revenue_before,
+       CAST(coalesce(sum(quantity) FILTER (WHERE order_date >= changed_at), 0) AS BIGINT) AS units_after,
+       CAST(coalesce(sum(gross_amount) FILTER (WHERE order_date >= changed_at), 0) AS DECIMAL(18,2)) AS revenue_after
+FROM c LEFT JOIN s ON c.product_id = s.product_id AND order_date >= changed_at - INTERVAL 28 DAY
+     AND order_date < changed_at + INTERVAL 28 DAY
+WHERE old_price <> new_price GROUP BY ALL"""

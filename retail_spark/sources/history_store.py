@@ -64,18 +64,19 @@ def apply_run(spark: SparkSession, base: str, name: str,
     return read_history(spark, base, name)
 
 
-def compact(spark: SparkSession, base: str, name: str) -> DataFrame | None:
-    """Fold all closed rows into one compacted base folder; the history's rows do not change.
+def replace(spark: SparkSession, base: str, name: str, history: DataFrame) -> DataFrame:
+    """Store ``history`` as the whole history, with its closed versions in one base folder.
 
-    The base and a copy of the open versions are written under one new version
-    name, and the open copy commits it, so readers switch from the many run
-    folders to the single base at once (an interrupted compaction changes nothing).
+    The base and the open versions are written under one new version name, and the
+    open part commits it, so readers switch at once (an interrupted write changes nothing).
     """
-    history = read_history(spark, base, name)
-    if history is None:
-        return None
     version = versioned.new_version_name()
-    versioned.write_version(history.filter(F.col("valid_to").isNotNull()), base, f"{name}/closed_base",
-                            version=version)
-    versioned.write_version(read_open(spark, base, name), base, f"{name}/open", version=version)
+    versioned.write_version(history.filter(F.col("valid_to").isNotNull()), base, f"{name}/closed_base", version=version)
+    versioned.write_version(history.filter(F.col("valid_to").isNull()), base, f"{name}/open", version=version)
     return read_history(spark, base, name)
+
+
+def compact(spark: SparkSession, base: str, name: str) -> DataFrame | None:
+    """Fold the closed rows of many runs into one base folder; the history's rows do not change."""
+    history = read_history(spark, base, name)
+    return None if history is None else replace(spark, base, name, history)
