@@ -20,22 +20,19 @@ from pyspark.sql.types import StructType
 
 from retail_spark.functions.money import amount
 from retail_spark.operators.joins import broadcast_if_small
-from retail_spark.plans.incremental import fact_of_orders, side_by_side
+from retail_spark.plans.incremental import FACT_SCHEMA, fact_of_orders, order_month, side_by_side
 from retail_spark.plans.marts import customer_value, daily_sales, kept_sales, product_value, sale_totals
 from retail_spark.plans.staging import current_orders
-from retail_spark.plans.warehouse import (
-    DEFAULT_AS_OF, STORED_FACT, calendar, customer_dimension, product_dimension, sales_fact,
-)
+from retail_spark.plans.warehouse import DEFAULT_AS_OF, calendar, customer_dimension, product_dimension, sales_fact
 from retail_spark.session import checkpoint_root
 from retail_spark.sources.raw import ORDER_HEADERS
-from retail_spark.sources.sliced import SlicedTables
+from retail_spark.sources.sliced import SlicedTables, slices_of
 
 ORDERS, FACT, DAILY = "current_orders", "fact_sales", "mart_sales_daily"
 CUSTOMERS, PRODUCTS = "mart_customer_lifetime", "mart_product_performance"
 TOTALS = {"customer_id": "customer_totals", "product_id": "product_totals"}
 ORDER_SCHEMA = StructType([ORDER_HEADERS[c] for c in (
     "order_id", "customer_id", "order_date", "status", "payment_method", "created_at", "updated_at")])
-FACT_SCHEMA = STORED_FACT.rpartition(",")[0]  # without its month
 ORDERS_PER_SLICE = 5_000_000
 SUMS = ("orders", "units", "rev", "cst", "profit", "disc")
 RANKS = ("revenue_rank_in_category", "units_rank_in_category", "overall_revenue_rank", "overall_units_rank")
@@ -47,23 +44,13 @@ def order_slice() -> Column:
     return F.floor(F.col("order_id") / ORDERS_PER_SLICE).cast("string")
 
 
-def month(date: Column | str = "order_date") -> Column:
-    """The slice of the fact that holds an order of this date."""
-    return F.coalesce(F.date_format(date, "yyyy-MM"), F.lit("undated"))
-
-
-def _values(df: DataFrame, value: Column) -> list[str]:
-    """The distinct slices that the rows of ``df`` belong to."""
-    return [r[0] for r in df.select(value).distinct().collect()]
-
-
 def build(spark: SparkSession, base: str, orders: DataFrame, items: DataFrame, products: DataFrame, customers: DataFrame,
           as_of: dt.date = DEFAULT_AS_OF) -> None:
     """Build every table of the store from all order versions."""
     tables = SlicedTables(spark, base)
     tables.parts = []
     tables.add(ORDERS, current_orders(orders).select(*ORDER_SCHEMA.names), order_slice())
-    tables.add(FACT, sales_fact(items, orders, products), month())
+    tables.add(FACT, sales_fact(items, orders, products), order_month())
     fact = tables.read(FACT, FACT_SCHEMA)
     tables.replace(DAILY, daily_sales(fact, calendar(spark)))
     totals = {key: tables.replace(name, sale_totals(fact, key)) for key, name in TOTALS.items()}
@@ -79,7 +66,7 @@ def fresh_orders(tables: SlicedTables, arrived: DataFrame) -> DataFrame:
     """
     batch = current_orders(arrived).select(*ORDER_SCHEMA.names).checkpoint()
     ids = broadcast_if_small(batch.select("order_id"), batch.count())
-    known = (tables.read(ORDERS, ORDER_SCHEMA, _values(batch, order_slice())).join(ids, "order_id", "left_semi")
+    known = (tables.read(ORDERS, ORDER_SCHEMA, slices_of(batch, order_slice())).join(ids, "order_id", "left_semi")
              .select("order_id", F.col("order_date").alias("known_date"), F.col("updated_at").alias("known_at")))
     return (batch.join(known, "order_id", "left")
             .filter(F.col("known_at").isNull() | (F.col("updated_at") > F.col("known_at"))).checkpoint())
@@ -146,20 +133,20 @@ def apply_orders(spark: SparkSession, base: str, arrived: DataFrame, items: Data
     known = fresh.filter("known_at IS NOT NULL")
     ids = broadcast_if_small(fresh.select("order_id"), fresh.count())
 
-    before = (tables.read(FACT, FACT_SCHEMA, _values(known, month("known_date")))
+    before = (tables.read(FACT, FACT_SCHEMA, slices_of(known, order_month("known_date")))
               .join(ids, "order_id", "left_semi").checkpoint())
     after = fact_of_orders(fresh.select(*ORDER_SCHEMA.names), items, products).checkpoint()
     changed = side_by_side(before, after).filter("differs").checkpoint()
     lost, won = changed.filter("s IS NOT NULL").select("s.*"), changed.filter("r IS NOT NULL").select("r.*")
     keys = broadcast_if_small(lost.select("sales_key"), lost.count())
-    tables.revise(FACT, FACT_SCHEMA, month(), _values(lost, month()), keys, "sales_key", won)
-    tables.revise(ORDERS, ORDER_SCHEMA, order_slice(), _values(known, order_slice()), ids, "order_id", fresh)
+    tables.revise(FACT, FACT_SCHEMA, order_month(), slices_of(lost, order_month()), keys, "sales_key", won)
+    tables.revise(ORDERS, ORDER_SCHEMA, order_slice(), slices_of(known, order_slice()), ids, "order_id", fresh)
     fact = tables.read(FACT, FACT_SCHEMA)
 
     # One row for each day that the arrived orders touch.
     days = lost.unionByName(won).select(F.col("date_key").alias("day")).distinct().checkpoint()
     touched = F.col("date_key").eqNullSafe(F.col("day"))
-    sold = tables.read(FACT, FACT_SCHEMA, _values(days, month("day"))).join(F.broadcast(days), touched, "left_semi")
+    sold = tables.read(FACT, FACT_SCHEMA, slices_of(days, order_month("day"))).join(F.broadcast(days), touched, "left_semi")
     daily = tables.read_whole(DAILY)
     counted = daily_sales(sold, calendar(spark)).checkpoint()
     report = _report(changed.withColumn("key", F.col("sales_key")), FACT, "gross_amount").unionByName(

@@ -20,6 +20,11 @@ LIST = "current_parts"
 SLICE = "slice"
 
 
+def slices_of(df: DataFrame, by: Column) -> list[str]:
+    """The slices that the rows of ``df`` belong to."""
+    return [r[0] for r in df.select(by).distinct().collect()]
+
+
 class Part(NamedTuple):
     table: str
     slice: str | None
@@ -32,6 +37,7 @@ class SlicedTables:
     def __init__(self, spark: SparkSession, base: str):
         self.spark, self.base = spark, base.rstrip("/")
         listed = versioned.read_current(spark, self.base, LIST)
+        self.exists = listed is not None
         self.parts = [Part(*row) for row in listed.select(*Part._fields).collect()] if listed is not None else []
 
     def parts_of(self, table: str, slices: Iterable[str] | None = None) -> list[Part]:

@@ -6,10 +6,6 @@ version folders ``base/name/v=<sequence>``; a version counts once its write
 has committed (Spark's ``_SUCCESS`` marker), and the newest committed version
 is the table. A failed or interrupted write leaves the previous version
 current, and rerunning the write simply adds a new version.
-
-Rows can also be added to a table without writing it anew: an added part is a
-folder of its own, committed in the same way, and the table is its newest full
-version with the parts added since.
 """
 
 from __future__ import annotations
@@ -19,9 +15,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-ADDED = "-added"
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -42,22 +35,15 @@ def committed_versions(spark: SparkSession, base: str, name: str) -> list[str]:
     return sorted(out, key=lambda s: s.rsplit("v=", 1)[1])
 
 
-def current_parts(spark: SparkSession, base: str, name: str) -> list[str]:
-    """The newest full version of a table, then the parts added to it since (empty before the first write)."""
-    versions = committed_versions(spark, base, name)
-    full = [i for i, path in enumerate(versions) if not path.endswith(ADDED)]
-    return versions[full[-1]:] if full else []
-
-
 def current_version(spark: SparkSession, base: str, name: str) -> str | None:
-    """The newest full version of a table."""
-    parts = current_parts(spark, base, name)
-    return parts[0] if parts else None
+    """The newest committed version of a table."""
+    versions = committed_versions(spark, base, name)
+    return versions[-1] if versions else None
 
 
-def new_version_name(added: bool = False) -> str:
-    """A folder name for a full version or an added part that sorts after every earlier one."""
-    return f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}{ADDED if added else ''}"
+def new_version_name() -> str:
+    """A folder name that sorts after every earlier one."""
+    return f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def new_version_path(base: str, name: str, version: str | None = None) -> str:

@@ -13,6 +13,7 @@ from retail_spark.plans import incremental
 from retail_spark.plans.warehouse import fact_from_raw, sales_fact
 from retail_spark.sources import versioned
 from retail_spark.sources.raw import Raw
+from retail_spark.sources.sliced import SlicedTables
 from tests.oracle import rows_of_spark
 
 
@@ -103,13 +104,29 @@ def test_replaced_key_moves_to_its_new_month(spark, sf0001, tmp_dir):
     fact = fact_from_raw(Raw(spark, sf0001)).filter(F.col("order_date") < F.lit(dt.datetime(2025, 1, 1)))
     store = os.path.join(tmp_dir, "s")
     incremental.store_batch(spark, store, fact)
-    key = fact.orderBy("sales_key").first().sales_key
+    key, before = fact.orderBy("sales_key").first().sales_key, SlicedTables(spark, store).parts
     moved = fact.filter(F.col("sales_key") == key).withColumn("order_date", F.lit(dt.datetime(2026, 3, 1)))
     assert incremental.store_batch(spark, store, moved) == "replaced"
-    path = versioned.current_version(spark, store, "fact_sales")
-    rows = spark.read.parquet(path).filter(F.col("sales_key") == key).collect()
-    assert len(rows) == 1 and rows[0].order_month == "2026-03"
-    assert spark.read.parquet(path).count() == fact.count()
+    after = SlicedTables(spark, store)
+    rows = after.read("fact_sales", incremental.FACT_SCHEMA, ["2026-03"]).collect()
+    assert [r.sales_key for r in rows] == [key]
+    assert incremental.read_store(spark, store).count() == fact.count()
+    # Only the month that lost the row and the one that got it are written.
+    written = {p.slice for p in after.parts if p not in before and p.table == "fact_sales"}
+    assert written == {fact.filter(F.col("sales_key") == key).first().order_date.strftime("%Y-%m"), "2026-03"}
+
+
+def test_a_batch_reads_only_parts_that_can_hold_its_keys(spark, sf0001, tmp_dir, monkeypatch):
+    monkeypatch.setattr(incremental, "KEYS_PER_SLICE", 5000)
+    fact = fact_from_raw(Raw(spark, sf0001)).filter("order_date IS NOT NULL").checkpoint()
+    incremental.store_batch(spark, tmp_dir, fact)
+    newest, read, parts_of = fact.agg(F.max("sales_key")).first()[0], [], SlicedTables.parts_of
+    monkeypatch.setattr(SlicedTables, "parts_of", lambda self, table, slices=None: (
+        found := parts_of(self, table, slices), read.extend(found))[0])
+    new = fact.filter(F.col("sales_key") == newest).withColumn("sales_key", F.col("sales_key") + 1_000_000)
+    assert incremental.store_batch(spark, tmp_dir, new) == "appended" and not read
+    assert incremental.store_batch(spark, tmp_dir, fact.filter(F.col("sales_key") == newest)) == "replaced"
+    assert {(p.table) for p in read} == {"fact_keys", "fact_sales"} and len(set(read)) <= 3
 
 
 def test_latest_stored_date_reads_the_newest_month(spark, sf0001, tmp_dir):
@@ -127,8 +144,8 @@ def test_a_stopped_append_leaves_the_store_as_it_was(spark, sf0001, tmp_dir):
     late = fact.filter(F.col("order_date") >= F.lit(dt.datetime(2025, 1, 1)))
     incremental.store_batch(spark, store, early)
     # Half a batch without its success marker, as a run that was stopped leaves it.
-    part = os.path.join(store, "fact_sales", versioned.new_version_name(added=True))
-    late.limit(50).withColumn("order_month", F.lit("2026-06")).write.partitionBy("order_month").parquet(part)
+    part = os.path.join(store, "fact_sales", versioned.new_version_name())
+    late.limit(50).withColumn("slice", F.lit("2026-06")).write.partitionBy("slice").parquet(part)
     os.remove(os.path.join(part, "_SUCCESS"))
     assert incremental.read_store(spark, store).count() == early.count()
     assert incremental.store_batch(spark, store, late) == "appended"
