@@ -22,12 +22,14 @@ from retail_spark.session import build_session
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="retail_spark")
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("build", "load", "refresh", "snapshot", "compact", "freshness", "checks", "publish"):
+    for name in ("build", "load", "refresh", "snapshot", "compact", "freshness", "checks", "publish", "finance"):
         p = sub.add_parser(name)
         if name != "compact":
             p.add_argument("--data", required=True, help="folder of the raw extracts (<table>.parquet)")
         if name in ("build", "load", "refresh", "snapshot", "compact"):
             p.add_argument("--out", required=True, help="warehouse folder")
+        if name == "finance":
+            p.add_argument("--out", required=True, help="new folder for the extract")
         if name == "load":
             p.add_argument("--csv", action="store_true", help="the extracts are headed CSV files or folders")
         if name == "refresh":
@@ -46,6 +48,9 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "publish":
         from retail_spark.plans.pipeline import publish_models
         report = publish_models(spark, args.data)
+    elif args.command == "finance":
+        from retail_spark.plans.finance import finance_revenue_extract
+        report = finance_revenue_extract(spark, args.data, args.out)
     elif args.command == "refresh":
         from retail_spark.plans.incremental import refresh_fact
         from retail_spark.sources.raw import Raw

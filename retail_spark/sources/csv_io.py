@@ -10,7 +10,7 @@ never reinterpreted.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from retail_spark.sources.raw import RAW_TABLES, SCHEMAS, Raw, conform
 
@@ -54,6 +54,11 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     return conform(text, SCHEMAS[table])
 
 
+def read_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a folder that ``write_csv`` wrote, with the columns and types of ``schema``."""
+    return conform(spark.read.options(**_READ_OPTIONS).option("inferSchema", "false").csv(path), schema)
+
+
 def export_tables(spark: SparkSession, data_dir: str, out_dir: str, tables=RAW_TABLES) -> dict[str, str]:
     """Write each raw table to ``out_dir/<table>`` as headed CSV; returns the folders."""
     raw = Raw(spark, data_dir)
