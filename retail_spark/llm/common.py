@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 from retail_spark.session import scratch_path
 
 ARROW_ROWS = 1000
+# Hadoop's names for storage that pyarrow knows by another name.
+SCHEMES = {"s3a": "s3", "s3n": "s3"}
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
@@ -112,16 +114,29 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
         return f.read()
 
 
+def file_uri(path: str) -> str:
+    """A path as Spark names it, with the scheme that pyarrow has for the same storage."""
+    scheme, mark, rest = path.partition("://")
+    return f"{SCHEMES.get(scheme, scheme)}{mark}{rest}"
+
+
+def _open_store(path: str) -> tuple[fs.FileSystem, str]:
+    try:
+        return fs.FileSystem.from_uri(file_uri(path))
+    except pa.ArrowInvalid as error:
+        raise ValueError(f"tasks can't open {path}: use a mounted path, file:, s3a://, s3://, gs:// or hdfs://") from error
+
+
 def create_file(path: str) -> pa.NativeFile:
     """Open a new file in shared storage for writing; its folder is made if it is missing."""
-    store, inner = fs.FileSystem.from_uri(path)
+    store, inner = _open_store(path)
     store.create_dir(posixpath.dirname(inner), recursive=True)
     return store.open_output_stream(inner, compression=None)
 
 
 def open_file(path: str) -> pa.NativeFile:
     """Open a file in shared storage for reading at any position."""
-    store, inner = fs.FileSystem.from_uri(path)
+    store, inner = _open_store(path)
     return store.open_input_file(inner)
 
 
