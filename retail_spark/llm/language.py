@@ -25,6 +25,7 @@ from retail_spark.llm.common import free_name, map_batches, summed_arrays, table
 BUCKETS = 1 << 15
 LONGEST_GRAM = 3
 UNKNOWN = "und"
+BATCH_GRAMS = 1 << 18
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 _LETTER = regex.compile(r"\p{L}")
 
@@ -56,20 +57,46 @@ class LanguageModel:
 
         The fit is the mean log probability of an n-gram, plus three deviations that chance allows a text of its length.
         """
-        known = [i for i, t in enumerate(texts) if t and self.languages and _LETTER.search(t)]
         names, scores, fits = [UNKNOWN] * len(texts), [0.0] * len(texts), [0.0] * len(texts)
-        for i in known:
-            grams = gram_buckets(texts[i])
-            likely = self.priors.copy()
-            for start in range(0, len(grams), 1 << 16):
-                likely += self.weights[grams[start:start + (1 << 16)]].sum(0, dtype=np.float64)
-            best = int(likely.argmax())
-            names[i], scores[i] = self.languages[best], float(1 / np.exp(likely - likely[best]).sum())
+        for places, grams in self._batches(texts):
+            sizes = np.array([len(g) for g in grams])
+            likely = self._sums(np.concatenate(grams), sizes)
+            total = likely + self.priors
+            best = total.argmax(1)
+            rows = np.arange(len(best))
+            chances = 1 / np.exp(total - total[rows, best][:, None]).sum(1)
             # The n-grams that start at one character count as one draw.
-            fits[i] = float((likely[best] - self.priors[best]) / len(grams)
-                            + 3 * self.spreads[best] * np.sqrt(LONGEST_GRAM / len(grams)))
+            close = likely[rows, best] / sizes + 3 * self.spreads[best] * np.sqrt(LONGEST_GRAM / sizes)
+            for i, lang, chance, fit in zip(places, best.tolist(), chances.tolist(), close.tolist(), strict=True):
+                names[i], scores[i], fits[i] = self.languages[lang], chance, fit
         return names, scores, fits
 
+    def _batches(self, texts: list[str | None]) -> Iterator[tuple[list[int], list[np.ndarray]]]:
+        """Places and n-grams of the texts with a letter, a batch ending once it has ``BATCH_GRAMS`` n-grams."""
+        places, grams, size = [], [], 0
+        for i, text in enumerate(texts if self.languages else []):
+            if text and _LETTER.search(text):
+                places.append(i)
+                grams.append(gram_buckets(text))
+                size += len(grams[-1])
+                if size >= BATCH_GRAMS:
+                    yield places, grams
+                    places, grams, size = [], [], 0
+        if places:
+            yield places, grams
+
+    def _sums(self, grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The log probabilities of each text's n-grams added up, from the n-grams of all texts one after another."""
+        sums = np.zeros((len(sizes), len(self.languages)))
+        ends = np.cumsum(sizes)
+        for start in range(0, len(grams), BATCH_GRAMS):
+            rows = self.weights[grams[start:start + BATCH_GRAMS]]
+            first = np.searchsorted(ends, start, "right")
+            last = np.searchsorted(ends, start + len(rows), "left")
+            edges = np.maximum(ends[first:last + 1] - sizes[first:last + 1] - start, 0)
+            sums[first:last + 1] += np.add.reduceat(rows, edges, axis=0, dtype=np.float64)
+        return sums
+
 
 def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Count the n-grams of every row with a text and a language; counts start at one half."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from retail_spark.llm import language, licences, mixing, quality
@@ -52,6 +53,26 @@ def test_language_of_odd_rows(spark):
     assert language.keep_known_language(docs.limit(0)).count() == 0
 
 
+def test_languages_of_a_batch_are_those_of_each_text_alone(monkeypatch):
+    chances = np.random.default_rng(3).dirichlet(np.ones(language.BUCKETS), 3)
+    model = language.LanguageModel(["de", "en", "fr"], np.log(chances).T.astype(np.float32), np.log([0.2, 0.3, 0.5]),
+                                   np.array([1.0, 2.0, 3.0]))
+    texts = ["a", None, "word " * 500, "", "12", "Übung", "one more text", "x" * 997, "b"]
+    monkeypatch.setattr(language, "BATCH_GRAMS", 64)
+    names, scores, fits = model.predict(texts)
+    for i, text in enumerate(texts):
+        if not text or text == "12":
+            assert (names[i], scores[i], fits[i]) == ("und", 0, 0)
+            continue
+        grams = language.gram_buckets(text)
+        likely = np.array([sum(float(model.weights[g, k]) for g in grams) for k in range(3)]) + model.priors
+        best = int(likely.argmax())
+        assert names[i] == model.languages[best]
+        assert abs(scores[i] - 1 / np.exp(likely - likely[best]).sum()) < 1e-6
+        assert abs(fits[i] - (likely[best] - model.priors[best]) / len(grams)
+                   - 3 * model.spreads[best] * np.sqrt(3 / len(grams))) < 1e-6
+
+
 def test_texts_in_no_learned_language_are_dropped(spark):
     docs = spark.read.parquet(f"{data_root()}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
     good = docs.join(spark.read.parquet(f"{data_root()}/sf0.01/labels.parquet").filter("quality = 1"), "doc_id", "left_semi")
@@ -113,15 +134,31 @@ def test_licences_and_their_versions_are_told_apart():
     assert names(conditions + other) == {"BSD-3-Clause"}
 
 
+def test_each_notice_is_found_once_and_in_its_short_forms():
+    index = licences.TemplateIndex(licences.TEMPLATES + licences.full_texts(), 0.8)
+    names = lambda text: [m.licence for m in licences.find_notices(text, index)]
+    for text, licence in [
+            ("Released under the MIT License. Thanks.", "MIT"), ("License: MIT", "MIT"), ("Distributed under MIT.", "MIT"),
+            ("Released under the GNU General Public License, version 3.", "GPL-3.0"), ("Licensed under the GPLv2.", "GPL-2.0"),
+            ("// SPDX-License-Identifier: Apache-2.0", "Apache-2.0"), ("SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"),
+            ("This software is licensed under the 3-Clause BSD License.", "BSD-3-Clause"),
+            ("SPDX-License-Identifier: CC-BY-NC-SA-4.0", "CC-BY-NC-SA-4.0"), *[(t, n) for n, t in licences.full_texts()]]:
+        assert names(text) == [licence], text[:80]
+    assert names("Released under the MIT License.\nIt sorts.\n\nLicense: MIT\n") == ["MIT", "MIT"]
+    for text in ("Released under the new schedule.", "License: see below", "Licensed under the Acme License, version 3.",
+                 "The museum is open under the new licence of the town."):
+        assert names(text) == []
+
+
 def test_size_bounds_lose_no_template():
     index = licences.TemplateIndex(licences.TEMPLATES, 0.8)
+    other = [(t, set(zip(w, w[1:]))) for t, w in
+             ((t, re.findall(r"[^\W_]+", x.lower())) for t, x in licences.TEMPLATES)]
     for name, text in licences.TEMPLATES:
         words = re.findall(r"[^\W_]+", text.lower())
         for cut in range(len(words) // 4):
             piece = words[cut:]
             pairs = set(zip(piece, piece[1:]))
-            other = [(t, set(zip(w, w[1:]))) for t, w in
-                     ((t, re.findall(r"[^\W_]+", x.lower())) for t, x in licences.TEMPLATES)]
             best = max(2 * len(pairs & o) / (len(pairs) + len(o)) for _, o in other)
             found = index.best(piece)
             assert (found[1] if found else None) == (best if best >= 0.8 else None)
