@@ -7,13 +7,18 @@ each one, a hypothesis test drops the candidates whose partial distance already
 shows that they are too far away. Those that reach the last column are scored on
 their original vectors.
 
+There are about as many lists as the square root of the number of vectors. How many of them
+a query needs is measured on a sample, whose neighbours are known. Vectors without much
+structure would need most lists; they get fewer and larger ones, so that a query is not copied too often.
+
 The largest inner product is the smallest distance once each candidate has one
 more component that brings it to the length of the longest vector.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,8 +31,12 @@ from retail_spark.llm.vectors import search_blocks, usable_vectors
 from retail_spark.operators.sampling import uniform
 
 LISTS = 64
-PROBED_LISTS = 46
+MOST_LISTS = 1000
+# Beyond this many lists for each query, fewer and larger lists are tried, down to LISTS.
+MOST_PROBED = 48
+LISTS_RECALL = 0.98
 SAMPLE_ROWS = 20_000
+SAMPLE_QUERIES = 500
 COLUMN_BLOCKS = 4
 CONFIDENCE = 2.1
 
@@ -38,6 +47,8 @@ class Lists:
 
     centroids: np.ndarray
     longest: float
+    probed: int = 1
+    sizes: np.ndarray | None = None  # the number of candidates in each list
 
     def extended(self, vectors: np.ndarray) -> np.ndarray:
         rest = np.maximum(self.longest**2 - np.einsum("ij,ij->i", vectors, vectors), 0)
@@ -48,30 +59,63 @@ class Lists:
         far = np.einsum("ij,ij->i", self.centroids, self.centroids) - 2 * vectors @ self.centroids.T
         return np.argsort(far, axis=1, kind="stable")[:, :count]
 
+    def fit(self, rows: np.ndarray, count: int) -> None:
+        """K-means of extended rows."""
+        self.centroids = rows[np.random.default_rng(9).permutation(len(rows))[:count]].copy()
+        for _ in range(10):
+            own = self.nearest(rows, 1)[:, 0]
+            for i in range(len(self.centroids)):
+                if (own == i).any():
+                    self.centroids[i] = rows[own == i].mean(0)
+
+    def lists_needed(self, rows: np.ndarray, k: int) -> int:
+        """How many lists hold ``LISTS_RECALL`` of the ``k`` nearest among ``rows`` of some of them.
 
-def fit_lists(vectors: DataFrame, lists: int = LISTS, sample_rows: int = SAMPLE_ROWS) -> Lists | None:
-    """K-means on a sample of about ``sample_rows`` rows; None if there are no vectors."""
+        The nearest of a sample are farther away than those of all rows, so all rows need no more lists.
+        """
+        if len(rows) < 2:
+            return 1
+        picked = np.random.default_rng(10).permutation(len(rows))[:SAMPLE_QUERIES]
+        asked = rows[picked].copy()
+        asked[:, -1] = 0
+        scores = asked @ rows.T
+        scores[np.arange(len(picked)), picked] = -np.inf
+        near = np.argsort(-scores, axis=1)[:, :min(k, len(rows) - 1)]
+        place = np.argsort(self.nearest(asked, len(self.centroids)), axis=1)
+        needed = np.take_along_axis(place, self.nearest(rows, 1)[:, 0][near], 1) + 1
+        return int(np.quantile(needed, LISTS_RECALL, method="higher"))
+
+    def searched(self, queries: np.ndarray, k: int, probed: int | None) -> list[np.ndarray]:
+        """The lists to search for each query: ``probed`` or those needed, and more until ``k`` others are in them."""
+        order = self.nearest(queries, len(self.centroids))
+        enough = (np.cumsum(self.sizes[order], axis=1) <= k).sum(1) + 1
+        return [row[:n] for row, n in zip(order, np.maximum(enough, probed or self.probed), strict=True)]
+
+
+def fit_lists(vectors: DataFrame, k: int = 20, sample_rows: int = SAMPLE_ROWS) -> Lists | None:
+    """Lists fitted to a sample of about ``sample_rows`` rows, for ``k`` neighbours; None if there are no vectors."""
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     count, longest = vectors.agg(F.count(F.lit(1)), F.max(norm)).first()
     if not count:
         return None
-    picked = vectors.filter(uniform(9, "lists", "id") < max(sample_rows, lists) / count).limit(2 * sample_rows)
+    picked = vectors.filter(uniform(9, "lists", "id") < sample_rows / count).limit(2 * sample_rows)
     rows = np.array([r["vector"] for r in picked.orderBy("id").select("vector").collect()])
     if not len(rows):
         rows = np.array([vectors.first()["vector"]])
     found = Lists(np.empty(0), longest)
     rows = found.extended(rows)
-    found.centroids = rows[np.random.default_rng(9).permutation(len(rows))[:lists]].copy()
-    for _ in range(10):
-        own = found.nearest(rows, 1)[:, 0]
-        for i in range(len(found.centroids)):
-            if (own == i).any():
-                found.centroids[i] = rows[own == i].mean(0)
-    return found
-
-
-def _in_lists(vectors: DataFrame, lists: dict[int, Lists], count: int, candidates: bool) -> DataFrame:
-    """(grp, id, vector) for each of a vector's ``count`` nearest lists among those of its number of components."""
+    lists = min(max(LISTS, math.isqrt(count)), MOST_LISTS)
+    while True:
+        found.fit(rows, lists)
+        found.probed = found.lists_needed(rows, k)
+        if found.probed <= MOST_PROBED or lists == LISTS:
+            return found
+        lists = max(lists // 2, LISTS)
+
+
+def _in_lists(vectors: DataFrame, lists: dict[int, Lists],
+              choose: Callable[[Lists, np.ndarray], list[np.ndarray]]) -> DataFrame:
+    """(grp, id, vector) for each list that ``choose`` names for a vector, among those of its number of components."""
     shared = vectors.sparkSession.sparkContext.broadcast(lists)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,9 +124,8 @@ def _in_lists(vectors: DataFrame, lists: dict[int, Lists], count: int, candidate
             for size in np.unique(sizes).tolist():
                 if known := shared.value.get(size):
                     part = batch.filter(pa.array(sizes == size))
-                    rows = np.array(part.column(1).to_pylist())
-                    wide = known.extended(rows) if candidates else np.hstack([rows, np.zeros((len(rows), 1))])
-                    near = pa.array(list(known.nearest(wide, count) + size * LISTS), pa.list_(pa.int64()))
+                    chosen = choose(known, np.array(part.column(1).to_pylist()))
+                    near = pa.array([c + size * MOST_LISTS for c in chosen], pa.list_(pa.int64()))
                     yield pa.RecordBatch.from_arrays([*part.columns, near], ["id", "vector", "lists"])
 
     placed = map_batches(vectors.select("id", "vector"), place, "id long, vector array<double>, lists array<long>")
@@ -125,19 +168,27 @@ class RotatedColumns:
         return np.concatenate(kept) if kept else np.empty(0, int)
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, probed: int = PROBED_LISTS) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, probed: int | None = None) -> DataFrame:
     """The ``k`` candidates found with the largest inner product for each query: query_id, rank, vec_id, score.
 
     Both sides are (id, vector). A query is compared with vectors of its own number of
     components, which have lists of their own. Every candidate is in the index; a query does not find itself.
+    ``probed`` sets the number of lists to search, which is measured otherwise. A query finds all candidates
+    where there are no more than ``k``.
     """
     vectors = stored(vectors, "vectors")
     sizes = [r["n"] for r in vectors.select(F.size("vector").alias("n")).distinct().collect()]
-    lists = {n: fit_lists(vectors.filter(F.size("vector") == n)) for n in sizes}
+    lists = {n: fit_lists(vectors.filter(F.size("vector") == n), k) for n in sizes}
     if not lists:
         return vectors.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), F.col("id").alias("vec_id"),
                               F.lit(0.0).alias("score"))
 
+    placed = stored(_in_lists(vectors, lists, lambda own, rows: list(own.nearest(own.extended(rows), 1))), "lists")
+    # One number for each list.
+    counts = dict(placed.groupBy("grp").count().collect())
+    for n, own in lists.items():
+        own.sizes = np.array([counts.get(n * MOST_LISTS + i, 0) for i in range(len(own.centroids))])
+
     def search(ids: np.ndarray, block: np.ndarray, query_ids: np.ndarray,
                asked: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         columns = RotatedColumns(lists[block.shape[1]].extended(block))
@@ -145,8 +196,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, probed:
             rows = columns.near(np.append(query, 0.0), k + np.count_nonzero(ids == query_id))
             yield query_id, ids[rows], np.einsum("ij,j->i", block[rows], query)
 
-    return search_blocks(_in_lists(vectors, lists, 1, True), _in_lists(queries, lists, probed, False), search, k,
-                         "double")
+    asked = _in_lists(queries, lists, lambda own, rows: own.searched(np.hstack([rows, np.zeros((len(rows), 1))]), k, probed))
+    return search_blocks(placed, asked, search, k, "double")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

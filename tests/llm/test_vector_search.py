@@ -59,6 +59,25 @@ def test_vectors_of_every_length_are_searched(spark):
     assert {(r[0], r[1], r[2]) for r in found.collect()} == {e for e in exact if e[0] < 12}
 
 
+def test_lists_follow_the_data(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "LISTS", 8)
+    monkeypatch.setattr(vector_search, "MOST_PROBED", 6)
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(40, 16)) * 8
+    near = lambda i: centres[i % 40] + rng.normal(size=16)
+    # The last vectors are far from all others, and too few to fill a result alone.
+    vectors = {i: near(i) for i in range(2000)} | {i: -90 * np.ones(16) + rng.normal(size=16) for i in range(2000, 2003)}
+    frame = lambda rows: spark.createDataFrame([(i, v.tolist()) for i, v in rows.items()], "id long, vector array<double>")
+    df = frame(vectors)
+    lists = vector_search.fit_lists(df)
+    assert len(lists.centroids) == 44 and lists.probed <= 6
+    found = {(r[0], r[2]) for r in vector_search.nearest_vectors(df, df.filter("id % 20 = 0")).collect()}
+    truth = {(q, v) for q, _, v, _ in scanned(vectors, 20, 20)}
+    assert len(found) == len(truth) and len(found & truth) >= 0.9 * len(truth)
+    # Without structure, lists are fewer.
+    assert len(vector_search.fit_lists(frame({i: rng.normal(size=16) for i in range(2000)})).centroids) == 8
+
+
 def test_neighbours_found_in_the_embeddings_table(spark):
     data_dir = f"{data_root()}/sf0.1"
     table = spark.read.parquet(f"{data_dir}/embeddings.parquet").select("vec_id", F.col("embedding"))
@@ -66,5 +85,6 @@ def test_neighbours_found_in_the_embeddings_table(spark):
     found = {(r[0], r[2]): r[3] for r in map(tuple, vector_search.nearest_embeddings(spark, data_dir).collect())}
     truth = {(q, v): s for q, _, v, s in scanned(vectors, 20, 20)}
     assert len(found) == len(truth)
+    print("recall", len(found.keys() & truth.keys()) / len(truth))
     assert len(found.keys() & truth.keys()) >= 0.9 * len(truth)
     assert all(abs(s - vectors[q] @ vectors[v]) < 1e-12 for (q, v), s in found.items())
