@@ -39,6 +39,8 @@ SAMPLE_ROWS = 20_000
 SAMPLE_QUERIES = 500
 COLUMN_BLOCKS = 4
 CONFIDENCE = 2.1
+# Queries times candidates whose distances a task holds at once.
+PAIRS = 1 << 19
 
 
 @dataclass
@@ -132,40 +134,67 @@ def _in_lists(vectors: DataFrame, lists: dict[int, Lists],
     return placed.select(F.explode("lists").alias("grp"), "id", "vector")
 
 
+def _distances(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Squared distances of every query to every row."""
+    lengths = np.einsum("ij,ij->i", queries, queries)[:, None] + np.einsum("ij,ij->i", rows, rows)
+    return lengths - 2 * queries @ rows.T
+
+
 class RotatedColumns:
     """A block of candidates, rotated and cut into blocks of columns."""
 
     def __init__(self, vectors: np.ndarray):
         size = vectors.shape[1]
         self.rotation = np.linalg.qr(np.random.default_rng(size).normal(size=(size, size)))[0]
-        self.edges = np.linspace(0, size, min(COLUMN_BLOCKS, size) + 1).astype(int)
-        turned = vectors @ self.rotation
-        self.blocks = [np.ascontiguousarray(turned[:, a:b]) for a, b in zip(self.edges, self.edges[1:])]
+        self.edges = np.linspace(0, size, min(COLUMN_BLOCKS, size) + 1).astype(int)[1:]
+        self.turned = vectors @ self.rotation
+        # Distances are differences of squared lengths, so they are only as exact as those.
+        self.rounding = 1e-12 * np.einsum("ij,ij->i", vectors, vectors).max(initial=0)
+
+    def near(self, queries: np.ndarray, k: int) -> Iterator[np.ndarray]:
+        """For each query, the rows that are not shown to be farther away than its k-th nearest.
 
-    def near(self, query: np.ndarray, k: int) -> np.ndarray:
-        """Rows that are not shown to be farther from ``query`` than the k-th nearest of the rows scanned before.
+        Rows are scanned in steps, each against the k-th nearest of the steps before, for many queries at once.
+        """
+        step = max(8 * k, len(self.turned) // 8)
+        many = max(PAIRS // step, 1)
+        for start in range(0, len(queries), many):
+            yield from self._scan(queries[start:start + many] @ self.rotation, k, step)
+
+    def _scan(self, queries: np.ndarray, k: int, step: int) -> list[np.ndarray]:
+        best = np.full((len(queries), k), np.inf)
+        found = []
+        for start in range(0, len(self.turned), step):
+            rows, limits = self.turned[start:start + step], best.max(1)
+            # The first rows have nothing to be tested against.
+            edges = self.edges if start else self.edges[-1:]
+            partial = _distances(queries[:, :edges[0]], rows[:, :edges[0]])
+            query, row = np.nonzero(partial <= self._allowed(limits, edges[0])[:, None])
+            partial = partial[query, row]
+            for begin, end in zip(edges, edges[1:]):
+                gap = rows[row, begin:end] - queries[query, begin:end]
+                partial += np.einsum("ij,ij->i", gap, gap)
+                stay = partial <= self._allowed(limits, end)[query]
+                query, row, partial = query[stay], row[stay], partial[stay]
+            whole = np.full((len(queries), len(rows)), np.inf)
+            whole[query, row] = partial
+            best = np.partition(np.hstack([best, whole]), k - 1, axis=1)[:, :k]
+            found.append((query, row + start, partial))
+        query, row, distance = (np.concatenate(part) for part in zip(*found))
+        stay = distance <= self._allowed(best.max(1), self.edges[-1])[query]
+        query, row = query[stay], row[stay]
+        order = np.argsort(query, kind="stable")
+        return np.split(row[order], np.cumsum(np.bincount(query, minlength=len(queries)))[:-1])
+
+    def _allowed(self, limits: np.ndarray, columns: int) -> np.ndarray:
+        """The largest partial distance over ``columns`` columns with which a row can still be within ``limits``.
 
         A partial distance over d of D columns, scaled to D, stands for the whole one. Its
         deviation falls with the square root of d, and ``CONFIDENCE`` deviations are allowed for.
         """
-        turned, size, count = query @ self.rotation, self.edges[-1], len(self.blocks[0])
-        kept, limit = [], np.inf
-        best = np.empty(0)
-        start, step = 0, max(8 * k, count // 8)
-        while start < count:
-            rows = np.arange(start, min(start + step, count))
-            partial = np.zeros(len(rows))
-            for block, end, begin in zip(self.blocks, self.edges[1:], self.edges):
-                gap = block[rows] - turned[begin:end]
-                partial += np.einsum("ij,ij->i", gap, gap)
-                allowed = limit * (1 + CONFIDENCE / np.sqrt(end))**2 * end / size if end < size else limit
-                stay = partial <= allowed
-                rows, partial = rows[stay], partial[stay]
-            kept.append(rows)
-            best = np.sort(np.concatenate([best, partial]))[:k]
-            limit = best[-1] * (1 + 1e-9) if len(best) == k else np.inf
-            start += step
-        return np.concatenate(kept) if kept else np.empty(0, int)
+        size = self.edges[-1]
+        share = (1 + CONFIDENCE / np.sqrt(columns))**2 * columns / size if columns < size else 1
+        return limits * share * (1 + 1e-9) + self.rounding
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, probed: int | None = None) -> DataFrame:
@@ -192,8 +221,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, probed:
     def search(ids: np.ndarray, block: np.ndarray, query_ids: np.ndarray,
                asked: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         columns = RotatedColumns(lists[block.shape[1]].extended(block))
-        for query_id, query in zip(query_ids, asked, strict=True):
-            rows = columns.near(np.append(query, 0.0), k + np.count_nonzero(ids == query_id))
+        # One more than k, as a query is among its own nearest.
+        near = columns.near(np.hstack([asked, np.zeros((len(asked), 1))]), k + 1)
+        for query_id, query, rows in zip(query_ids, asked, near, strict=True):
             yield query_id, ids[rows], np.einsum("ij,j->i", block[rows], query)
 
     asked = _in_lists(queries, lists, lambda own, rows: own.searched(np.hstack([rows, np.zeros((len(rows), 1))]), k, probed))
