@@ -9,6 +9,7 @@ Commands:
   compact    fold the histories' closed versions into one base folder each
   freshness  freshness of the raw sources at a run time
   checks     the declared data checks on the raw extracts
+  finance    write the daily extract for the finance system into a new folder
 """
 
 from __future__ import annotations

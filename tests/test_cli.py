@@ -20,3 +20,10 @@ def test_refresh_and_snapshot_commands(spark, sf0001, tmp_dir, capsys):
     text = capsys.readouterr().out
     assert "rebuilt" in text and "unchanged" in text and "order_headers" in text
     assert history_store.read_history(spark, out, "snap_customers").count() > 0
+
+
+def test_finance_command_writes_the_extract(spark, sf0001, tmp_dir, capsys):
+    out = os.path.join(tmp_dir, "finance")
+    main(["finance", "--data", sf0001, "--out", out])
+    assert "booked_revenue" in capsys.readouterr().out
+    assert spark.read.option("header", True).csv(out).count() > 0
