@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from retail_spark.plans import analytics, history, marts, quality, staging, warehouse
+from retail_spark.sources.raw import Raw
 
 JOBS = [
     staging.current_orders_job, warehouse.dim_customers, warehouse.dim_products, marts.mart_sales_daily,
@@ -39,3 +40,15 @@ def test_fact_plan_is_code_generated(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "*(" in plan
+
+
+def test_fact_shuffles_its_lines_once_and_by_order(spark, sf0001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(warehouse.fact_from_raw(Raw(spark, sf0001)))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(order_" in line]
+    assert len(shuffles) == 2 and not any("order_item_id" in line for line in shuffles), plan
