@@ -52,3 +52,14 @@ def test_fact_shuffles_its_lines_once_and_by_order(spark, sf0001):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(order_" in line]
     assert len(shuffles) == 2 and not any("order_item_id" in line for line in shuffles), plan
+
+
+def test_repeated_lines_leave_without_sorting_joined_rows(spark, sf0001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(warehouse.fact_from_raw(Raw(spark, sf0001)).select("sales_key", "order_status", "order_date"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortAggregate(key=[order_id" not in plan, plan
