@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from retail_spark.session import scratch_path
+from retail_spark.session import stored as stored
 
 ARROW_ROWS = 1000
 # Hadoop's names for storage that pyarrow knows by another name.
@@ -25,17 +25,6 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` below the shared checkpoint folder and read it back.
-
-    Later readers start from the files, so a lost executor never recomputes the
-    steps before, and the planner knows the table's true size.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def map_batches(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                 schema: str | StructType, rows: int = ARROW_ROWS) -> DataFrame:
     """``mapInArrow`` in slices of at most ``rows`` rows, so that what a task makes of very long texts stays small.

@@ -165,3 +165,25 @@ def test_repair_corrects_the_store_once(spark, sf0001, tmp_dir):
     assert months.agg(F.sum("differing_keys")).first()[0] == fixes.count()
     assert Counter(rows_of_spark(incremental.read_store(spark, store))) == Counter(rows_of_spark(fact))
     assert incremental.repair(spark, store, fact).count() == 0
+
+
+def test_only_orders_that_differ_are_compared_row_by_row(spark, sf0001, monkeypatch):
+    fact = fact_from_raw(Raw(spark, sf0001)).filter("order_id <= 400").checkpoint()
+    one, moved, gone = (r.sales_key for r in fact.orderBy("sales_key").select("sales_key").limit(3).collect())
+    # The same value in another column, a row under another order, and a missing row.
+    swapped = {"unit_price": F.when(F.col("sales_key") != one, F.col("unit_price")),
+               "discount": F.when(F.col("sales_key") == one, F.col("unit_price")).otherwise(F.col("discount")),
+               "order_id": F.when(F.col("sales_key") == moved, F.lit(-1)).otherwise(F.col("order_id"))}
+    other = fact.withColumns(swapped).filter(F.col("sales_key") != gone)
+    compared, whole = [], incremental.side_by_side
+
+    def watched(current, rebuilt):
+        compared.append(current.count())
+        return whole(current, rebuilt)
+
+    monkeypatch.setattr(incremental, "side_by_side", watched)
+    found = {r.sales_key: (r.s is None, r.r is None)
+             for r in incremental.differences(fact, other).select(
+                 F.coalesce("s.sales_key", "r.sales_key").alias("sales_key"), "s", "r").collect()}
+    assert found == {one: (False, False), moved: (False, False), gone: (False, True)}
+    assert compared[0] < fact.count() / 10
