@@ -187,3 +187,14 @@ def test_only_orders_that_differ_are_compared_row_by_row(spark, sf0001, monkeypa
                  F.coalesce("s.sales_key", "r.sales_key").alias("sales_key"), "s", "r").collect()}
     assert found == {one: (False, False), moved: (False, False), gone: (False, True)}
     assert compared[0] < fact.count() / 10
+
+
+def test_audit_compares_no_rows_of_equal_orders(spark, sf0001, monkeypatch):
+    fact = fact_from_raw(Raw(spark, sf0001)).filter("order_id <= 400").checkpoint()
+    late = fact.agg(F.max("order_id")).first()[0]
+    compared, whole = [], incremental.side_by_side
+    monkeypatch.setattr(incremental, "side_by_side", lambda a, b: compared.append(b.count()) or whole(a, b))
+    rows = incremental.audit(fact.filter(F.col("order_id") != late), fact).collect()
+    lines = fact.filter(F.col("order_id") == late).count()
+    assert sum(r.differing_keys for r in rows) == sum(r.rebuilt_rows - r.stored_rows for r in rows) == lines
+    assert compared == [lines]
