@@ -138,9 +138,10 @@ def apply_orders(spark: SparkSession, base: str, arrived: DataFrame, items: Data
     after = fact_of_orders(fresh.select(*ORDER_SCHEMA.names), items, products).checkpoint()
     changed = side_by_side(before, after).filter("differs").checkpoint()
     lost, won = changed.filter("s IS NOT NULL").select("s.*"), changed.filter("r IS NOT NULL").select("r.*")
-    keys = broadcast_if_small(lost.select("sales_key"), lost.count())
-    tables.revise(FACT, FACT_SCHEMA, order_month(), slices_of(lost, order_month()), keys, "sales_key", won)
-    tables.revise(ORDERS, ORDER_SCHEMA, order_slice(), slices_of(known, order_slice()), ids, "order_id", fresh)
+    tables.revise(FACT, FACT_SCHEMA, order_month(), slices_of(lost, order_month()), lost.select("sales_key"), lost.count(),
+                  "sales_key", won)
+    tables.revise(ORDERS, ORDER_SCHEMA, order_slice(), slices_of(known, order_slice()), known.select("order_id"),
+                  known.count(), "order_id", fresh.select(*ORDER_SCHEMA.names))
     fact = tables.read(FACT, FACT_SCHEMA)
 
     # One row for each day that the arrived orders touch.

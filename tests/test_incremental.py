@@ -129,6 +129,16 @@ def test_a_batch_reads_only_parts_that_can_hold_its_keys(spark, sf0001, tmp_dir,
     assert {(p.table) for p in read} == {"fact_keys", "fact_sales"} and len(set(read)) <= 3
 
 
+def test_a_batch_is_written_only_where_it_stays(spark, sf0001, tmp_dir, monkeypatch):
+    fact = fact_from_raw(Raw(spark, sf0001))
+    cut, aside, stored = F.lit(dt.datetime(2025, 1, 1)), [], incremental.stored
+    incremental.store_batch(spark, tmp_dir, fact.filter(F.col("order_date") < cut))
+    monkeypatch.setattr(incremental, "stored", lambda df, name: aside.extend(df.columns) or stored(df, name))
+    assert incremental.store_batch(spark, tmp_dir, fact.filter(F.col("order_date") >= cut)) == "appended"
+    assert "gross_amount" not in aside
+    assert Counter(rows_of_spark(incremental.read_store(spark, tmp_dir))) == Counter(rows_of_spark(fact))
+
+
 def test_latest_stored_date_reads_the_newest_month(spark, sf0001, tmp_dir):
     fact = fact_from_raw(Raw(spark, sf0001)).filter(F.col("order_date") < F.lit(dt.datetime(2025, 3, 1)))
     store = os.path.join(tmp_dir, "s")
