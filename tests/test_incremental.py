@@ -139,6 +139,14 @@ def test_a_batch_is_written_only_where_it_stays(spark, sf0001, tmp_dir, monkeypa
     assert Counter(rows_of_spark(incremental.read_store(spark, tmp_dir))) == Counter(rows_of_spark(fact))
 
 
+def test_a_first_run_joins_only_lines_of_its_orders(spark, sf0001, tmp_dir, monkeypatch):
+    raw, lines, whole = Raw(spark, sf0001), [], incremental.sales_fact
+    monkeypatch.setattr(incremental, "sales_fact", lambda items, *rest: lines.append(items.count()) or whole(items, *rest))
+    orders = raw.order_headers.filter("order_id % 10 = 0")
+    assert incremental.refresh_fact(spark, raw.order_items, orders, raw.products, tmp_dir) == "rebuilt"
+    assert lines == [raw.order_items.join(orders, "order_id", "left_semi").count()]
+
+
 def test_latest_stored_date_reads_the_newest_month(spark, sf0001, tmp_dir):
     fact = fact_from_raw(Raw(spark, sf0001)).filter(F.col("order_date") < F.lit(dt.datetime(2025, 3, 1)))
     store = os.path.join(tmp_dir, "s")
