@@ -50,7 +50,7 @@ def build(spark: SparkSession, base: str, orders: DataFrame, items: DataFrame, p
     tables = SlicedTables(spark, base)
     tables.parts = []
     tables.add(ORDERS, current_orders(orders).select(*ORDER_SCHEMA.names), order_slice())
-    tables.add(FACT, sales_fact(items, orders, products), order_month())
+    tables.add(FACT, sales_fact(items, tables.read(ORDERS, ORDER_SCHEMA), products), order_month())
     fact = tables.read(FACT, FACT_SCHEMA)
     tables.replace(DAILY, daily_sales(fact, calendar(spark)))
     totals = {key: tables.replace(name, sale_totals(fact, key)) for key, name in TOTALS.items()}

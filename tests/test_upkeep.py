@@ -89,6 +89,15 @@ def test_one_order_reads_and_writes_one_month(spark, shop, tmp_dir, monkeypatch)
     assert sorted(p.slice for p in changed if p.table == upkeep.ORDERS) == ["0", "5"]
 
 
+def test_a_build_joins_each_order_once(spark, shop, tmp_dir, monkeypatch):
+    versions = rows(spark, ORDER_HEADERS, [order(o, v, 1, o) for o in range(9) for v in range(3)])
+    joined, whole = [], upkeep.sales_fact
+    monkeypatch.setattr(upkeep, "sales_fact", lambda items, orders, *rest: (
+        joined.append(orders.count()), whole(items, orders, *rest))[1])
+    upkeep.build(spark, tmp_dir, versions, *shop)
+    assert joined == [9]
+
+
 def test_a_run_that_stops_changes_nothing(spark, shop, tmp_dir, monkeypatch):
     upkeep.build(spark, tmp_dir, rows(spark, ORDER_HEADERS, [order(o, 0, 1, o) for o in range(9)]), *shop)
     before, late = contents(spark, tmp_dir), rows(spark, ORDER_HEADERS, [order(3, 1, 2, 3)])
