@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
+from retail_spark.session import stored
 from retail_spark.sources import csv_io, versioned
 from retail_spark.sources.raw import KEYS, LENGTH_LIMITS, RAW_TABLES, SCHEMAS, Raw, conform
 
@@ -90,7 +91,7 @@ def typed_columns(df: DataFrame, table: str) -> DataFrame:
     A value fits if the declared type holds it unchanged, so a decimal must not lose digits either.
     """
     def lost(name: str, kind: DataType) -> Column:
-        value, typed = F.col(name), F.col(name).try_cast(kind)
+        value, typed = F.col(name), F.col(f"_typed_{name}")
         own = df.schema[name].dataType
         if own == kind:
             return F.lit(False)
@@ -99,15 +100,19 @@ def typed_columns(df: DataFrame, table: str) -> DataFrame:
         return value.isNotNull() & (typed.isNull() | changed)
 
     fields = [f for f in SCHEMAS[table].fields if f.name in df.columns]
+    # Casts stand in a step of their own, so that each value is cast once for both its result and its check.
+    both = df.select("*", *[F.col(f.name).try_cast(f.dataType).alias(f"_typed_{f.name}") for f in fields])
     unfit = F.array_compact(F.array(*[F.when(lost(f.name, f.dataType), F.lit(f.name)) for f in fields]))
-    typed = df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields], unfit.alias("_unfit"))
+    typed = both.select(*[F.col(f"_typed_{f.name}").alias(f.name) for f in fields], unfit.alias("_unfit"))
     return conform(typed, StructType([*SCHEMAS[table].fields, typed.schema["_unfit"]]))
 
 
 def _load_one(spark: SparkSession, df: DataFrame, table: str, warehouse_dir: str,
               unknown: list[str]) -> tuple[str, int, int]:
-    """Replace a table by ``df`` if it is valid, else store what is wrong; status, rows read and violating rows."""
-    df = typed_columns(df, table)
+    """Replace a table by ``df`` if it is valid, else store what is wrong; status, rows read and violating rows.
+
+    ``df`` comes from ``typed_columns``.
+    """
     rows_read, violating = load_stats(df, table, F.size("_unfit") > 0).first()
     if not unknown and not violating:
         versioned.write_version(df.drop("_unfit"), warehouse_dir, table)
@@ -135,8 +140,8 @@ def load_tables(spark: SparkSession, data_dir: str, warehouse_dir: str, tables=R
     report = []
     for table in tables:
         path = find_extract(spark, data_dir, table, (".parquet",))
-        status, rows_read, violating = _load_one(spark, spark.read.parquet(path), table, warehouse_dir, []) if path else (
-            "missing", 0, 0)
+        status, rows_read, violating = _load_one(
+            spark, typed_columns(spark.read.parquet(path), table), table, warehouse_dir, []) if path else ("missing", 0, 0)
         report.append((table, status, rows_read, violating, _stored_rows(spark, warehouse_dir, table)))
     return spark.createDataFrame(
         report, "table_name string, status string, rows_read long, violating_rows long, row_count long")
@@ -155,7 +160,9 @@ def load_csv_folder(spark: SparkSession, folder: str, warehouse_dir: str, tables
         if path:
             text = csv_io.read_text(spark, path, table)
             unknown = sorted(set(text.columns) - set(SCHEMAS[table].fieldNames()))
-            status, rows_read, violating = _load_one(spark, text, table, warehouse_dir, unknown)
+            # Parsing text takes longer than the checks and the load, which all start from the typed rows.
+            typed = stored(typed_columns(text, table), f"typed-{table}")
+            status, rows_read, violating = _load_one(spark, typed, table, warehouse_dir, unknown)
         else:
             warnings.warn(f"no extract of {table} in {folder}; its table stays as it was", stacklevel=2)
         report.append((table, status, rows_read, len(unknown), violating, _stored_rows(spark, warehouse_dir, table)))

@@ -8,6 +8,7 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from retail_spark.sources import csv_io, jdbc_io, load, versioned
 from retail_spark.sources.raw import CUSTOMERS, Raw
@@ -125,3 +126,23 @@ def test_orders_file_and_unknown_columns(spark, tmp_dir):
         f.write("id,name,colour\n1,Tea,red\n")
     with pytest.raises(ValueError, match="colour"):
         csv_io.read_csv(spark, f"{tmp_dir}/categories.csv", "categories")
+
+
+def test_text_is_parsed_once_for_checks_and_load(spark, tmp_dir, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def count(value):
+        parsed.add(1)
+        return value
+
+    read_text = csv_io.read_text
+    monkeypatch.setattr(csv_io, "read_text", lambda *args: read_text(*args).withColumn(
+        "id", F.udf(count).asNondeterministic()("id")))
+    for rows, status in (("1,Tea,0.10\n2,Milk,0.20\n", "loaded"), ("1,Tea,much\n2,Milk,0.20\n", "failed")):
+        folder = os.path.join(tmp_dir, status)
+        os.makedirs(folder)
+        with open(f"{folder}/categories.csv", "w") as f:
+            f.write(f"id,name,margin\n{rows}")
+        before = parsed.value
+        row = load.load_csv_folder(spark, folder, f"{tmp_dir}/out", ("categories",)).first()
+        assert (row.status, row.rows_read, row.row_count, parsed.value - before) == (status, 2, 2, 2)
